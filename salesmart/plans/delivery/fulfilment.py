@@ -9,7 +9,7 @@ from salesmart.functions.text import code
 from salesmart.operators.calendar import on_every_day
 from salesmart.operators.percentiles import exact_percentiles
 from salesmart.plans.mart.dimensions import calendar_span, with_customer
-from salesmart.plans.mart.orders import reviews_by_order, unique_orders
+from salesmart.plans.mart.orders import summed_by_order, unique_orders
 from salesmart.sources.staging import Staging
 
 # The funnel after the purchase: each stage, the step that leads to it, and when it is reached.
@@ -105,7 +105,7 @@ def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     delays = unique_orders(staging).select("order_id", delay.alias("delay_days"))
     return (
         delays.where("delay_days IS NOT NULL")
-        .join(reviews_by_order(staging).where(score.between(1, 5)), "order_id")
+        .join(summed_by_order(staging, "order_reviews").where(score.between(1, 5)), "order_id")
         .groupBy("delay_days")
         .agg(
             row_count().alias("orders"),

@@ -7,7 +7,7 @@ from salesmart.functions.columns import or_zero, row_count, true_rate
 from salesmart.operators.effects import two_way_effects
 from salesmart.operators.joins import skew_join
 from salesmart.plans.mart.dimensions import with_customer
-from salesmart.plans.mart.orders import PERSON, reviews_by_order, unique_orders
+from salesmart.plans.mart.orders import PERSON, summed_by_order, unique_orders
 from salesmart.sources.staging import Staging
 
 
@@ -19,8 +19,9 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     person, then per seller, so the largest seller's rows never meet in one task.
     """
     staging = Staging(spark, data_dir)
-    orders = unique_orders(staging).join(reviews_by_order(staging), "order_id", "left")
-    sold = skew_join(staging.typed("order_items"), with_customer(orders, staging, PERSON), "order_id")
+    reviews = summed_by_order(staging, "order_reviews")
+    orders = with_customer(unique_orders(staging).join(reviews, "order_id", "left"), staging, PERSON)
+    sold = skew_join(staging.typed("order_items"), orders, "order_id")
 
     copies = F.col("copies")
     handed_over_late = F.col("order_delivered_carrier_ts") > F.col("shipping_limit_ts")

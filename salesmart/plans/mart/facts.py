@@ -103,9 +103,9 @@ def fact_sums_by_order(staging: Staging) -> DataFrame:
     )
 
 
-def build_fact_order(staging: Staging) -> DataFrame:
-    """One row per order, also without items, with its buyer, totals and delivery outcome."""
-    measures = gather(
+def order_totals(staging: Staging) -> DataFrame:
+    """Per order id: its items, sellers, price, freight, payments and mean review score."""
+    return gather(
         "order_id",
         staging.typed("order_items").withColumn("item_row", F.lit(1)),
         staging.typed("order_payments"),
@@ -118,7 +118,11 @@ def build_fact_order(staging: Staging) -> DataFrame:
         payment_total(),
         review_score_avg(),
     )
-    orders = unique_orders(staging).join(measures, "order_id", "left")
+
+
+def build_fact_order(staging: Staging) -> DataFrame:
+    """One row per order, also without items, with its buyer, totals and delivery outcome."""
+    orders = unique_orders(staging).join(order_totals(staging), "order_id", "left")
     return with_customer(orders, staging, PERSON, "customer_state").select(
         "order_id",
         PERSON,

@@ -11,6 +11,14 @@ from salesmart.sources.staging import Staging
 
 PERSON = "customer_unique_id"
 
+_PAYMENT_TOTAL = "sum(payment_value) AS payment_total"
+_REVIEW_SCORE_AVG = "avg(review_score) AS review_score_avg"
+# The aggregates that reduce a typed table to one row per order, for DataFrames and views alike.
+ORDER_SUMMARIES = {
+    "order_payments": (_PAYMENT_TOTAL, "count(1) AS payment_rows"),
+    "order_reviews": (_REVIEW_SCORE_AVG, "min(review_creation_ts) AS first_review_created_ts"),
+}
+
 
 def unique_orders(staging: Staging) -> DataFrame:
     """Each typed order once, with the measures that reports share.
@@ -49,33 +57,24 @@ def of_known_persons(orders: DataFrame, staging: Staging, *customer_columns: str
 
 def payment_total() -> Column:
     """Aggregate over an order's payment rows: their sum, null if no amount is readable."""
-    return F.sum("payment_value").alias("payment_total")
+    return F.expr(_PAYMENT_TOTAL)
 
 
 def review_score_avg() -> Column:
     """Aggregate over an order's review rows: their mean score, out-of-range ones included."""
-    return F.avg("review_score").alias("review_score_avg")
-
+    return F.expr(_REVIEW_SCORE_AVG)
 
-def payments_by_order(staging: Staging) -> DataFrame:
-    """``payment_total`` and ``payment_rows`` per order id."""
-    payments = staging.typed("order_payments").groupBy("order_id")
-    return payments.agg(payment_total(), row_count().alias("payment_rows"))
 
-
-def reviews_by_order(staging: Staging) -> DataFrame:
-    """``review_score_avg`` and ``first_review_created_ts`` per order id."""
-    reviews = staging.typed("order_reviews").groupBy("order_id")
-    return reviews.agg(
-        review_score_avg(), F.min("review_creation_ts").alias("first_review_created_ts")
-    )
+def summed_by_order(staging: Staging, table: str) -> DataFrame:
+    """One of :data:`ORDER_SUMMARIES`: a table's measures for each of its order ids."""
+    return staging.typed(table).groupBy("order_id").agg(*map(F.expr, ORDER_SUMMARIES[table]))
 
 
 def order_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the payments of each order id, whether or not the order exists."""
-    return payments_by_order(Staging(spark, data_dir))
+    return summed_by_order(Staging(spark, data_dir), "order_payments")
 
 
 def order_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the reviews of each order id: mean score and first review time."""
-    return reviews_by_order(Staging(spark, data_dir))
+    return summed_by_order(Staging(spark, data_dir), "order_reviews")

@@ -29,7 +29,7 @@ def write_table(
         # A session set to dynamic overwrites would keep partitions that the new rows lack.
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.parquet(path)
-    marker = {"schema": frame.schema.jsonValue(), "run_id": run_id}
+    marker = {"schema": frame.schema.jsonValue(), "partition_by": partition_by, "run_id": run_id}
     files.write_text(frame.sparkSession, f"{path}/{MARKER}", json.dumps(marker))
 
 
@@ -43,6 +43,11 @@ def written_by(spark: SparkSession, path: str) -> str | None:
     return _marker(spark, path)["run_id"] if is_complete(spark, path) else None
 
 
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns by which a complete table is split into folders."""
+    return _marker(spark, path)["partition_by"]
+
+
 def read_tables(spark: SparkSession, *paths: str) -> DataFrame:
     """The rows of one or more complete tables of the same schema."""
     schema = StructType.fromJson(_marker(spark, paths[0])["schema"])

@@ -107,6 +107,14 @@ class Warehouse:
             if partition_by:
                 catalog.recoverPartitions(name)
 
+    def register_stored(self) -> None:
+        """Publish every stored table, for a session whose catalog does not know them yet."""
+        for marker in files.matching(self.spark, f"{self.root}/*/*/{tables.MARKER}"):
+            table = ".".join(marker.split("/")[-3:-1])
+            path = self.path(table)
+            partition_by = tables.partition_columns(self.spark, path)
+            self.register(table, path, self.read(table).schema, partition_by)
+
     def publish_view(self, view: str, select: str) -> DataFrame:
         """Create or replace a catalog view and return it."""
         with self._catalog_lock:
