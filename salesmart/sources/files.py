@@ -49,10 +49,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     if not system.rename(draft, location):
-        # HDFS and object stores replace an existing file only when asked to.
+        # Most file systems replace an existing file only when asked to.
         overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         overwrite[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileUtil.rename(system, draft, location, overwrite)
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(draft, location, overwrite)
 
 
 class OwnFolder:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.sources import files
 from salesmart.sources.schemas import EXPORTS, RAW_SCHEMAS
-from salesmart.sources.warehouse import Warehouse
+from salesmart.sources.warehouse import MissingTableError, Warehouse
 
 STAGING_LAYER = "stg"
 
@@ -27,7 +27,10 @@ class Staging:
         if self._is_loaded and name in EXPORTS:
             self._warehouse.require(f"{STAGING_LAYER}.{name}")
             return self._warehouse.path(f"{STAGING_LAYER}.{name}")
-        return f"{self._warehouse.root}/raw_{name}.parquet"
+        path = f"{self._warehouse.root}/raw_{name}.parquet"
+        if not files.exists(self.spark, path):
+            raise MissingTableError(f"The {name} table is neither loaded nor at {path}.")
+        return path
 
     def raw(self, name: str) -> DataFrame:
         """An export or feed exactly as it was staged."""
@@ -46,10 +49,7 @@ class Staging:
 
         A micro-batch takes whole files up to ``batch_bytes``, and always at least one.
         """
-        path = self.path(name)
-        if not files.exists(self.spark, path):
-            raise FileNotFoundError(f"There is no table to stream at {path}.")
         reader = self.spark.readStream.schema(RAW_SCHEMAS[name])
         # The file source takes a single file only as a pattern; braces make one of any name.
-        folder, _, leaf = path.rpartition("/")
+        folder, _, leaf = self.path(name).rpartition("/")
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{folder}/{{{leaf}}}")

@@ -84,7 +84,8 @@ def split_uploads(uploads: DataFrame, columns: Sequence[str]) -> tuple[DataFrame
         entries.alias("entries"),
     ).select("file_id", "header", "status", "rejected_file", F.inline_outer("entries"))
     reason = F.when(is_accepted, _defect(F.col("record"), F.col("fields")))
-    judged = records.withColumn("reason", reason.otherwise(F.col("status")))
+    is_header_only = is_accepted & F.col("record").isNull()
+    judged = records.where(~is_header_only).withColumn("reason", reason.otherwise(F.col("status")))
 
     def value(name: str) -> Column:
         position = F.array_position("header", name).cast("int") - 1

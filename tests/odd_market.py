@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 
 from salesmart.sources.schemas import EXPORTS
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 START = datetime(2015, 12, 20)
 BAD_TIMES = [None, " ", "n/a", "2018-03", "2018-02-30 10:00:00", "07/03/2018 10:15"]
 # The first lies in an hour that the tests' time zone skips.
@@ -112,7 +113,8 @@ def odd_market(seed: int = 0) -> dict[str, list[dict]]:
             fields = [record.get(name) for name in header]
             writer.writerow(spoiled(fields, [[], fields[:-1]], [[*fields, "surplus"]]))
         whole = text.getvalue()
-        variants = [whole, whole, "﻿" + whole, "\n" + whole, whole + 'r1,"cut\noff', "", None]
+        cut_off = whole + 'r1,"cut\noff'
+        variants = [whole, whole, BYTE_ORDER_MARK + whole, "\n" + whole, cut_off, "", None]
         return {
             "file_id": n,
             "file_name": "reviews.csv",
