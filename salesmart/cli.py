@@ -8,13 +8,15 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.jobs import JOBS, JOBS_BY_SUBJECT
 from salesmart.plans.kpis.charts import write_chart_data
 from salesmart.plans.kpis.columns import NoUsableColumnError
+from salesmart.plans.mart.facts import FACT
 from salesmart.plans.mart.layout import ArrangedFact, time_rollup
-from salesmart.plans.mart.star import FACT, open_mart
+from salesmart.plans.mart.star import open_mart
 from salesmart.plans.quality import mart_tests
 from salesmart.plans.refresh import publish_views, refresh
 from salesmart.session import build_session
@@ -22,8 +24,9 @@ from salesmart.sources.csv_exports import HeaderError
 from salesmart.sources.scratch import scratch_scope
 from salesmart.sources.warehouse import MissingTableError, Warehouse
 
-TESTS_FAILED = 1
+# Exit codes. Python itself exits with 1 on a crash, which a scheduler may want to retry.
 BAD_INPUT = 2
+TESTS_FAILED = 3
 
 # The kinds of job parameter that can be given on the command line, and how each is read.
 _PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
@@ -42,7 +45,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _test(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run the data tests on a stored mart, and exit with 1 if any fails."""
+    """Run the data tests on a stored mart, and exit with 3 if any fails."""
     warehouse = Warehouse(spark, args.warehouse)
     results = mart_tests.store_test_results(open_mart(warehouse), warehouse)
     mart_tests.as_report(results).orderBy("report_order").show(truncate=False)
@@ -91,7 +94,8 @@ def _job_parameters(job: Callable, given: dict[str, str]) -> dict[str, object]:
     try:
         return {name: parsers[name](text) for name, text in given.items()}
     except (KeyError, ValueError) as error:
-        raise ParameterError(f"{job.__name__} takes {list(parsers)}; cannot use {error}.") from error
+        complaint = f"{job.__name__} takes {list(parsers)}; cannot use {error}."
+        raise ParameterError(complaint) from error
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
@@ -153,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit code is 1 if data tests fail and 2 if the input is unusable."""
+    """Run a command. The exit code is 2 if the input is unusable and 3 if data tests fail."""
     args = _parser().parse_args(arguments)
     if args.handler is None:
         print(_job_list())
@@ -172,3 +176,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (ParameterError, *unusable) as error:
         print(error, file=sys.stderr)
         return BAD_INPUT
+    except AnalysisException as error:
+        # The first line names the mistake; the rest is the query plan.
+        print(str(error).strip().splitlines()[0], file=sys.stderr)
+        return BAD_INPUT

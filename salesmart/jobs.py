@@ -1,13 +1,13 @@
 """Every job and report that runs on a session and a data folder, for the command line."""
 
 from salesmart.models import delivery, forecast, imputation, recommendations, review_risk, segments
-from salesmart.plans.changes import history, restatement, upsert
-from salesmart.plans.customers import activity, value
+from salesmart.plans.changes import audit, history, restatement, upsert
+from salesmart.plans.customers import activity, growth, value
 from salesmart.plans.delivery import fulfilment, places, sellers, transit
 from salesmart.plans.kpis import categories, charts, dashboard, retention, revenue
 from salesmart.plans.mart import dimensions, facts, layout, orders, sample, star
-from salesmart.plans.quality import anomalies, mart_tests, quarantine, reconciliation
-from salesmart.plans.sales import baskets, cube, payments, products
+from salesmart.plans.quality import anomalies, mart_tests, quarantine, reconciliation, repairs
+from salesmart.plans.sales import baskets, bridge, cube, payments, products
 from salesmart.plans.staging import load, review_files, typed
 from salesmart.streaming import items, order_changes, reviews, totals
 
@@ -55,6 +55,9 @@ JOBS_BY_SUBJECT = {
         reconciliation.payment_reconciliation,
         anomalies.order_timeline_violations,
         anomalies.price_outliers,
+        anomalies.daily_volume_anomalies,
+        repairs.qa_repairable_keys,
+        repairs.qa_duplicate_conflicts,
     ),
     "KPIs, charts and the dashboard": (
         revenue.year_month_rollup,
@@ -74,6 +77,7 @@ JOBS_BY_SUBJECT = {
         cube.sales_cube,
         payments.revenue_to_date,
         payments.payment_mix,
+        bridge.revenue_bridge,
         products.top_products_per_category,
         products.product_revenue_pareto,
         products.approx_heavy_hitters,
@@ -84,6 +88,8 @@ JOBS_BY_SUBJECT = {
     "Customers": (
         value.customer_rfm,
         value.cohort_lifetime_value,
+        growth.customer_growth,
+        growth.repurchase_curve,
         activity.rolling_active_customers,
         activity.approx_active_customers,
     ),
@@ -104,6 +110,7 @@ JOBS_BY_SUBJECT = {
         upsert.orders_upsert,
         upsert.fact_incremental_merge,
         restatement.revenue_restatement,
+        audit.order_change_audit,
         history.order_status_history,
         history.customer_address_history,
     ),

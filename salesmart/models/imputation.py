@@ -79,7 +79,8 @@ def category_imputation(spark: SparkSession, data_dir: str, folds: int = 10) ->
     the label is an honest measure of accuracy. The others are predicted from all labels.
     """
     staging = Staging(spark, data_dir)
-    products = translated(staging.typed("products").distinct(), staging.typed("category_translation"))
+    products = staging.typed("products").distinct()
+    products = translated(products, staging.typed("category_translation"))
     products = products.withColumn("category", label("category_en"))
     is_labelled = F.col("category") != UNKNOWN
     # Unlabelled products form a last fold that holds no training data.

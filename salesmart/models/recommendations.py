@@ -1,8 +1,10 @@
-"""Recommending products from what similar buyers bought.
+"""Recommending products from what buyers bought just before or after the ones a person owns.
 
-A product's score for a person is the strongest suggestion for it from anything they own: the
-share of that product's buyers who also bought this one. General popularity is one more source
-of suggestions, which everybody receives, so every list is full.
+The model is a first-order chain over each person's products, in the order in which they first
+bought them. A product suggests another by the share of its buyers for whom the two are
+neighbours, so every purchase adds one link and a reseller costs no more than its purchases.
+General popularity is one more source of suggestions, which everybody receives, so every list is
+full. A product's score for a person is the strongest suggestion for it from any of their sources.
 """
 
 from datetime import date
@@ -11,68 +13,113 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import row_count
-from salesmart.functions.dates import date_of
 from salesmart.models import DEFAULT_CUTOFF
 from salesmart.operators.frames import overall, stack
 from salesmart.operators.joins import skew_join
-from salesmart.operators.ordered import OrderedGroups, running_sum
-from salesmart.operators.pairs import repeated_pairs
-from salesmart.plans.mart.dimensions import with_customer
-from salesmart.plans.mart.orders import PERSON
+from salesmart.operators.ordered import OrderedGroups, following, group_sum, running_sum
+from salesmart.plans.mart.orders import PERSON, of_known_persons, unique_orders
 from salesmart.sources.scratch import materialize
 from salesmart.sources.staging import Staging
 
 # Imagined further buyers of each product, so that two out of two is not taken for certainty.
 PRIOR_BUYERS = 20
 
+# Up to this many products, all that can reach a person's list is merged within one row.
+_FEW_PRODUCTS = 32
 
-def _suggestions(purchases: DataFrame) -> DataFrame:
-    """Every ``item`` that a ``source`` product suggests, with its ``score`` and ``place``.
+
+def recommend(purchases: DataFrame, top: int) -> DataFrame:
+    """The ``top`` items that each person lacks, as ``person``, ``rank``, ``item`` and ``score``.
+
+    ``purchases`` holds each ``person`` and ``item`` once, with ``bought_at``. Someone who owns n
+    products can rule out only n of a source's suggestions, so its first ``top + n``, the
+    person's ``depth``, are all that can reach their list. Fetching just those gives the same
+    lists as scoring every product.
+    """
+    ordered = OrderedGroups.of(purchases, ["person"], ["bought_at", "item"])
+    linked = ordered.with_columns(next_item=following("item"), owned=group_sum(F.lit(1)))
+    chains = materialize(linked.rows).withColumn("depth", F.col("owned") + top)
+    suggestions = _suggestions(chains)
+    owns_few = F.col("owned") <= _FEW_PRODUCTS
+    return _merge_in_rows(chains.where(owns_few), suggestions, top).unionByName(
+        _merge_across_tasks(chains.where(~owns_few), suggestions, top)
+    )
+
+
+def _suggestions(chains: DataFrame) -> DataFrame:
+    """Every ``item`` that a ``source`` suggests, with its ``negated_score`` and its ``place``.
 
     A null source stands for popularity.
     """
-    buyers = purchases.groupBy("item").agg(row_count().alias("buyers"))
+    buyers = chains.groupBy("item").agg(row_count().alias("buyers"))
     both_ways = F.array(
-        F.struct(F.col("item_a").alias("source"), F.col("item_b").alias("item")),
-        F.struct(F.col("item_b").alias("source"), F.col("item_a").alias("item")),
+        F.struct(F.col("item").alias("source"), F.col("next_item").alias("item")),
+        F.struct(F.col("next_item").alias("source"), "item"),
     )
-    pairs = repeated_pairs(purchases).select(F.inline(both_ways), "baskets")
-    related = skew_join(pairs, buyers.toDF("source", "buyers"), "source").select(
-        "source", "item", (F.col("baskets") / (F.col("buyers") + PRIOR_BUYERS)).alias("score")
+    links = chains.where("next_item IS NOT NULL").select(F.inline(both_ways))
+    counted = links.groupBy("source", "item").agg(row_count().alias("buyers"))
+    related = skew_join(counted, buyers.toDF("source", "out_of"), "source")
+    # Every person's chain has exactly one last product.
+    persons = overall(chains, F.count_if(F.col("next_item").isNull()))
+
+    negated_score = -F.col("buyers") / (F.col("out_of") + PRIOR_BUYERS)
+    scored = stack([related, buyers.withColumn("out_of", persons)]).select(
+        "source", "item", negated_score.alias("negated_score")
     )
-    persons = overall(purchases, F.count_distinct("basket"))
-    popular = buyers.select("item", (F.col("buyers") / (persons + PRIOR_BUYERS)).alias("score"))
-
-    scored = stack([related, popular]).withColumn("falling", -F.col("score"))
-    ordered = OrderedGroups.of(scored, ["source"], ["falling", "item"])
+    ordered = OrderedGroups.of(scored, ["source"], ["negated_score", "item"])
     return ordered.with_columns(place=running_sum(F.lit(1))).rows
 
 
+def _merge_in_rows(chains: DataFrame, suggestions: DataFrame, top: int) -> DataFrame:
+    """The lists of persons with few products, from short arrays of each source's best."""
+    leading = suggestions.where(F.col("place") <= top + _FEW_PRODUCTS)
+    best_first = F.sort_array(F.collect_list(F.struct("negated_score", "item")))
+    heads = leading.groupBy("source").agg(best_first).toDF("item", "head")
+    popular = overall(leading.where("source IS NULL"), best_first)
+
+    depth = F.col("depth").cast("int")
+    persons = skew_join(chains, heads, "item", "left").groupBy("person", "depth")
+    gathered = persons.agg(
+        F.collect_list("item").alias("items"),
+        F.flatten(F.collect_list(F.slice("head", 1, depth))).alias("related"),
+    )
+    merged = F.sort_array(F.concat("related", F.slice(popular, 1, depth)))
+    offers = gathered.withColumn("offers", merged).withColumn("offered", F.col("offers.item"))
+    # array_except keeps each item's first, and so strongest, offer in its place.
+    chosen = F.slice(F.array_except("offered", "items"), 1, top)
+    strongest = F.element_at("offers", F.array_position("offered", F.col("item")).cast("int"))
+    return offers.select("*", F.posexplode(chosen).alias("position", "item")).select(
+        "person",
+        (F.col("position") + 1).alias("rank"),
+        "item",
+        (-strongest["negated_score"]).alias("score"),
+    )
+
+
 def _tier(place: str) -> Column:
     """Places 1 to 16 are tier 0, and each further tier is twice as long as the one before."""
     return F.greatest(F.ceil(F.log2(place)) - 4, F.lit(0))
 
 
-def recommend(purchases: DataFrame, top: int) -> DataFrame:
-    """The ``top`` items that each ``basket`` of a stored table lacks, with rank and score.
+def _merge_across_tasks(chains: DataFrame, suggestions: DataFrame, top: int) -> DataFrame:
+    """The lists of persons with any number of products, with one row per offer.
 
-    Someone who owns n products can rule out only n of a source's suggestions, so its first
-    ``top + n`` are all that can reach their list. Fetching just those, in tiers of places, gives
-    the exact top list without matching a bestseller's buyers with all of its suggestions.
+    Suggestions are fetched in tiers of places, so a bestseller's buyers are not matched with
+    all that it suggests.
     """
-    owners = purchases.groupBy("basket").agg((row_count() + top).alias("depth"))
-    owned = skew_join(purchases.withColumnRenamed("item", "source"), owners, "basket")
-    requests = stack([owned, owners]).withColumn(
+    owned = chains.select("person", "depth", F.col("item").alias("source"))
+    for_popularity = chains.where("next_item IS NULL").select("person", "depth")
+    requests = stack([owned, for_popularity]).withColumn(
         "tier", F.explode(F.sequence(F.lit(0), _tier("depth")))
     )
-    suggestions = _suggestions(purchases).withColumn("tier", _tier("place"))
-    offers = skew_join(requests, suggestions, ["source", "tier"], null_safe=True)
-    scores = offers.where("place <= depth").groupBy("basket", "item").agg(F.max("score").alias("score"))
+    tiers = suggestions.withColumn("tier", _tier("place"))
+    offers = skew_join(requests, tiers, ["source", "tier"], null_safe=True).where("place <= depth")
+    scores = offers.groupBy("person", "item").agg((-F.min("negated_score")).alias("score"))
 
     # Spark applies the rank limit in every task before the shuffle.
-    best_first = Window.partitionBy("basket").orderBy(F.desc("score"), "item")
-    ranked = scores.join(purchases, ["basket", "item"], "left_anti").select(
-        "basket", F.row_number().over(best_first).alias("rank"), "item", "score"
+    best_first = Window.partitionBy("person").orderBy(F.desc("score"), "item")
+    ranked = scores.join(chains, ["person", "item"], "left_anti").select(
+        "person", F.row_number().over(best_first).alias("rank"), "item", "score"
     )
     return ranked.where(F.col("rank") <= top)
 
@@ -82,9 +129,9 @@ def product_recommendations(
 ) -> DataFrame:
     """Recommend new products to every person, from all purchases made before ``cutoff``."""
     staging = Staging(spark, data_dir)
-    earlier = staging.typed("orders").where(date_of("order_purchase_ts") < cutoff)
-    buyers = with_customer(earlier, staging, PERSON).select("order_id", PERSON).distinct()
-    bought = skew_join(staging.raw("order_items"), buyers, "order_id")
-    purchases = bought.select(F.col(PERSON).alias("basket"), F.col("product_id").alias("item"))
-    lists = recommend(materialize(purchases.dropna().distinct()), top)
+    earlier = unique_orders(staging).where(F.col("purchase_date_key") < cutoff)
+    items = staging.raw("order_items").where("product_id IS NOT NULL")
+    bought = skew_join(items, of_known_persons(earlier, staging), "order_id")
+    purchases = bought.groupBy(PERSON, "product_id").agg(F.min("order_purchase_ts"))
+    lists = recommend(purchases.toDF("person", "item", "bought_at"), top)
     return lists.toDF(PERSON, "recommendation_rank", "product_id", "score")

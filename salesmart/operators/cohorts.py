@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import or_zero, row_count
 from salesmart.functions.dates import month_boundaries, month_of
+from salesmart.operators.frames import in_order
 
 
 def cohort_activity(
@@ -37,4 +38,5 @@ def activity_rows(activity: DataFrame, max_offset: int) -> DataFrame:
         or_zero(F.max(F.when(F.col("month_offset") == offset, F.col("active"))))
         for offset in range(max_offset + 1)
     ]
-    return activity.groupBy("cohort_month").agg(F.array(*cells).alias("active"))
+    rows = activity.groupBy("cohort_month").agg(F.array(*cells).alias("active"))
+    return in_order(rows, "cohort_month")

@@ -30,3 +30,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> D
 def overall(frame: DataFrame, aggregate: Column) -> Column:
     """One aggregate of a whole frame, as a scalar subquery for use beside any other rows."""
     return frame.agg(aggregate).scalar()
+
+
+def in_order(report: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a finished report whose size does not grow with the data, such as one row per month.
+
+    One task merges the last partial aggregates and sorts them, which saves the sampling job and
+    the shuffle of ``orderBy``.
+    """
+    return report.coalesce(1).sortWithinPartitions(*order)

@@ -1,9 +1,10 @@
 """Running sums and neighbouring values within groups of any size.
 
 A window function sorts each group in a single task, so a group with a third of all rows, or a
-ranking with no groups at all, runs on one core. Here the rows are range-partitioned by group
-and order into *slices* of even size. Windows run within slices, and what a slice needs from the
-others, a sum or a neighbouring value, reaches it through a table of a few rows per slice.
+ranking with no groups at all, runs on one core. Here the rows of large groups are
+range-partitioned into *slices* of even size. Windows run within slices, and what a slice needs
+from the others, a sum or a neighbouring value, reaches it through a table of a few rows per
+slice. Small groups stay whole and cost no more than a plain window.
 
     ranked = OrderedGroups.of(sales, ["shop"], ["day"]).with_columns(
         to_date=running_sum("amount"), day_before=previous("amount")
@@ -17,10 +18,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName, as_column, or_zero
+from salesmart.operators.groups import split_by_size
 from salesmart.operators.joins import null_safe_join
 from salesmart.sources.scratch import materialize
 
 _SLICE = "_slice"
+_WHOLE_GROUP = -1
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -81,7 +84,10 @@ def _neighbour(value: ColumnOrName, at_edge: Callable, shift: Callable) -> Scan:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys``, in ascending ``order`` within each group, and cut into slices."""
+    """Rows grouped by ``keys``, in ascending ``order`` within each group.
+
+    No two rows of a group may be equal in all ``order`` columns.
+    """
 
     sliced: DataFrame
     keys: tuple[str, ...]
@@ -90,7 +96,19 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Slice a frame. No two rows of a group may be equal in all ``order`` columns.
+        """Store a frame, and slice those of its groups that are too large for one task."""
+        small, large = split_by_size(materialize(frame), keys)
+        whole = small.withColumn(_SLICE, F.lit(_WHOLE_GROUP))
+        if large is None:
+            return cls(whole, tuple(keys), tuple(order), is_split=False)
+        cut = cls.all_sliced(large, keys, order)
+        return replace(cut, sliced=whole.unionByName(cut.sliced))
+
+    @classmethod
+    def all_sliced(
+        cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> "OrderedGroups":
+        """Slice a frame without measuring its groups, which saves a pass if they are large.
 
         Range boundaries come from a sample and could differ on a retry, so the sliced rows are
         written once and every later step reads that copy.
@@ -125,7 +143,7 @@ class OrderedGroups:
 
     def _carry(self, scans: dict[str, Scan]) -> DataFrame:
         """What each part of a group that spans several slices needs from its other parts."""
-        spanning = self.sliced
+        spanning = self.sliced.where(F.col(_SLICE) != _WHOLE_GROUP)
         if self.keys:
             # A group that continues into another slice is that slice's first group.
             firsts = spanning.groupBy(_SLICE).agg(F.min(F.struct(*self.keys)).alias("first"))

@@ -1,9 +1,10 @@
-"""Pairs of items that share several baskets, found without listing every pair of a basket."""
+"""Pairs of items that share several baskets, counted exactly however large a basket is."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import or_zero, row_count
+from salesmart.operators.groups import split_by_size
 from salesmart.operators.joins import skew_join
 from salesmart.sources.scratch import materialize
 
@@ -14,39 +15,39 @@ def repeated_pairs(members: DataFrame, min_baskets: int = 2, tile_size: int = 25
     ``members`` holds distinct, non-null ``basket`` and ``item`` values and is read several
     times, so pass a stored table.
 
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Baskets are ordered by size,
-    and every item is withheld from the largest basket it lies in. Two items that share two or
-    more baskets still meet in all of them except perhaps the last, and one lookup settles that
-    last one. The largest basket of all is thus emptied, and any other keeps only items that also
-    lie in a larger basket. A bulk order produces candidates only as far as it overlaps other
-    bulk orders, where the pairs belong to the result.
+    A basket of at most ``tile_size`` items is matched with itself, at a bounded cost per item.
+    Larger ones go through prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): they are ordered
+    by size, and every item is withheld from the largest one that it lies in. Two items that
+    share several baskets still meet in all of them except perhaps the last, and one lookup
+    settles that last one. The largest basket of all is thus emptied, and any other bulk order
+    keeps only the items that also lie in a larger one.
     """
     if min_baskets < 2:
         raise ValueError("min_baskets must be at least 2.")
-    sizes = members.groupBy("basket").agg(row_count().alias("size")).where("size > 1")
-    placed = skew_join(members, sizes, "basket")
-    largest = placed.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"))
-    remaining = skew_join(placed, largest, "item").where("basket != largest.basket")
-
-    meetings = _meetings(materialize(remaining.drop("size")), tile_size)
-    # Of the two withheld baskets, only the smaller can hold the other item as well.
-    a_first = F.col("largest_a") < F.col("largest_b")
-    candidates = meetings.groupBy(
-        "item_a",
-        "item_b",
-        F.least("largest_a", "largest_b")["basket"].alias("basket"),
-        F.when(a_first, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
-    ).agg(row_count().alias("met"))
-    settled = skew_join(candidates, members.withColumn("also", F.lit(1)), ["basket", "item"], "left")
-    pairs = settled.select("item_a", "item_b", (F.col("met") + or_zero("also")).alias("baskets"))
+    small, bulk = split_by_size(members.select("basket", "item"), ["basket"], tile_size)
+    meetings = small.toDF("basket", "item_a").join(small.toDF("basket", "item_b"), "basket")
+    if bulk is None:
+        pairs = _counted(meetings)
+    else:
+        sized = skew_join(bulk, bulk.groupBy("basket").agg(row_count().alias("size")), "basket")
+        largest = F.max(F.struct("size", "basket")).alias("largest")
+        withheld = materialize(sized.groupBy("item").agg(largest))
+        remaining = skew_join(bulk, withheld, "item").where("basket != largest.basket")
+        tiled = _tiled_meetings(materialize(remaining.drop("largest")), tile_size)
+        pairs = _with_withheld(_counted(meetings.unionByName(tiled)), withheld, bulk)
     return pairs.where(F.col("baskets") >= min_baskets)
 
 
-def _meetings(members: DataFrame, tile_size: int) -> DataFrame:
-    """Match the items that remain in each basket.
+def _counted(meetings: DataFrame) -> DataFrame:
+    ordered = meetings.where("item_a < item_b")
+    return ordered.groupBy("item_a", "item_b").agg(row_count().alias("baskets"))
+
+
+def _tiled_meetings(members: DataFrame, tile_size: int) -> DataFrame:
+    """Match the items that remain in each large basket.
 
-    A large basket is hashed into tiles of about ``tile_size`` items and joined tile against
-    tile, so its work is spread over many join keys of bounded size.
+    The basket is hashed into tiles of about ``tile_size`` items and joined tile against tile,
+    so its work is spread over many join keys of bounded size.
     """
     tiles = members.groupBy("basket").agg(F.ceil(row_count() / tile_size).alias("tiles"))
     tiled = skew_join(members, tiles, "basket")
@@ -55,11 +56,27 @@ def _meetings(members: DataFrame, tile_size: int) -> DataFrame:
         return tiled.select(
             "basket",
             F.col("item").alias(f"item_{this}"),
-            F.col("largest").alias(f"largest_{this}"),
             F.pmod(F.xxhash64("item"), "tiles").alias(f"tile_{this}"),
             F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(f"tile_{other}"),
         )
 
     # A broadcast would leave all tiles of a basket in the task that read it.
     matched = side("a", "b").join(side("b", "a").hint("merge"), ["basket", "tile_a", "tile_b"])
-    return matched.where("item_a < item_b")
+    return matched.drop("tile_a", "tile_b")
+
+
+def _with_withheld(pairs: DataFrame, withheld: DataFrame, bulk: DataFrame) -> DataFrame:
+    """Count one more basket for each pair that was kept from meeting in it."""
+    for side in ("a", "b"):
+        largest = withheld.toDF(f"item_{side}", f"largest_{side}")
+        pairs = skew_join(pairs, largest, f"item_{side}", "left")
+    # Of the two withheld baskets, only the smaller can hold the other item as well.
+    a_first = F.col("largest_a") < F.col("largest_b")
+    asked = pairs.withColumns(
+        {
+            "basket": F.least("largest_a", "largest_b")["basket"],
+            "item": F.when(a_first, F.col("item_b")).when(~a_first, F.col("item_a")),
+        }
+    )
+    settled = skew_join(asked, bulk.withColumn("also", F.lit(1)), ["basket", "item"], "left")
+    return settled.select("item_a", "item_b", (F.col("baskets") + or_zero("also")).alias("baskets"))

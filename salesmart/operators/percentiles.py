@@ -1,41 +1,88 @@
-"""Exact percentiles of groups of any size."""
+"""Exact percentiles of groups of any size.
 
-from collections.abc import Sequence
+Spark's ``percentile`` holds all of a group's values in the memory of one task. Here only groups
+that were counted and found small are sorted in one place. The values of larger groups are
+ranked slice by slice, so no task ever holds such a group.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import row_count
+from salesmart.operators.groups import split_by_size
+from salesmart.operators.joins import null_safe_join
 from salesmart.operators.ordered import OrderedGroups, group_sum, running_sum
+from salesmart.sources.scratch import materialize
+
+
+class Percentile(NamedTuple):
+    """The value at rank ``fraction * (n - 1)`` among a double column's n non-null values.
+
+    Ranks count from 0, and a rank between two values is interpolated linearly.
+    """
+
+    column: str
+    fraction: float
+
+
+def median(column: str) -> Percentile:
+    """The middle value, or the mean of the middle two."""
+    return Percentile(column, 0.5)
 
 
 def exact_percentiles(
-    frame: DataFrame, keys: Sequence[str], value: str, *summed: str, **fractions: float
+    frame: DataFrame, keys: Sequence[str], *aggregates: Column, **wanted: Percentile
 ) -> DataFrame:
-    """One row per group: its ``keys``, its number of non-null ``values`` and each percentile.
+    """One row per group: its ``keys``, its ``rows``, any other ``aggregates``, and percentiles.
 
-    The percentile ``p`` is interpolated linearly at rank ``p * (values - 1)``, counted from 0.
-    Spark's ``percentile`` holds all of a group's values in the memory of one task. Here equal
-    values are counted first and then ranked slice by slice, so no task ever holds a group.
-    The columns in ``summed`` are totalled on the way, which saves a second pass over the frame.
+    The frame is stored, so give it only the columns that are needed.
     """
-    totals = [F.sum(name).alias(name) for name in summed]
-    present = frame.where(F.col(value).isNotNull())
-    counts = present.groupBy(*keys, value).agg(row_count().alias("_rows"), *totals)
-    ranked = OrderedGroups.of(counts, keys, [value]).with_columns(
-        _rank_after=running_sum("_rows"), values=group_sum("_rows")
-    )
+    aggregates = (row_count().alias("rows"), *aggregates)
+    small, large = split_by_size(materialize(frame), keys)
+    # Lists do not shrink on the map side, so the rows are shuffled as they are.
+    groups = small.repartition(*keys).groupBy(*keys)
+    result = groups.agg(*aggregates, *(_from_list(*wanted[name]).alias(name) for name in wanted))
+    if large is None:
+        return result
+    totals = large.groupBy(*keys).agg(*aggregates)
+    ranked = _from_ranks(large, keys, wanted)
+    return result.unionByName(null_safe_join(totals, ranked, keys, "left"))
+
+
+def _interpolated(below: Column, above: Column, rank: Column) -> Column:
+    weight = rank - F.floor(rank)
+    return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
+
 
-    def value_at(rank: Column) -> Column:
-        covers = (F.col("_rank_after") - F.col("_rows") <= rank) & (rank < F.col("_rank_after"))
-        return F.max(F.when(covers, F.col(value)))
+def _from_list(column: str, fraction: float) -> Column:
+    """Aggregate: a percentile of a group that fits in one task."""
+    values = F.sort_array(F.collect_list(column))
+    rank = (F.count(column) - 1) * float(fraction)
+    below, above = (F.get(values, whole(rank).cast("int")) for whole in (F.floor, F.ceil))
+    return _interpolated(below, above, rank)
 
-    def percentile(fraction: float) -> Column:
-        rank = (F.col("values") - 1) * float(fraction)
-        below, above = value_at(F.floor(rank)), value_at(F.ceil(rank))
-        weight = rank - F.floor(rank)
-        return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
 
-    return ranked.rows.groupBy(*keys, "values").agg(
-        *(percentile(fraction).alias(name) for name, fraction in fractions.items()), *totals
+def _from_ranks(
+    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Percentile]
+) -> DataFrame:
+    """Percentiles of large groups: equal values are counted, and the counts accumulated."""
+    columns = sorted({percentile.column for percentile in wanted.values()})
+    values = rows.unpivot(list(keys), columns, "_column", "_value").where("_value IS NOT NULL")
+    counts = values.groupBy(*values.columns).agg(row_count().alias("_rows"))
+    ranked = OrderedGroups.all_sliced(counts, [*keys, "_column"], ["_value"]).with_columns(
+        _through=running_sum("_rows"), _total=group_sum("_rows")
     )
+
+    def percentile(column: str, fraction: float) -> Column:
+        rank = F.when(F.col("_column") == column, (F.col("_total") - 1) * float(fraction))
+        below, above = (
+            F.min(F.when(F.col("_through") > whole(rank), F.col("_value")))
+            for whole in (F.floor, F.ceil)
+        )
+        return _interpolated(below, above, F.max(rank))
+
+    groups = ranked.rows.groupBy(*keys)
+    return groups.agg(*(percentile(*wanted[name]).alias(name) for name in wanted))

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import or_zero, row_count
-from salesmart.functions.dates import date_of, year_month
+from salesmart.functions.dates import year_month
 from salesmart.plans.mart.dimensions import build_dim_date
 from salesmart.plans.mart.facts import MART_LAYER
-from salesmart.plans.mart.orders import PERSON, of_known_persons, unique_orders
+from salesmart.plans.mart.orders import PERSON, of_known_persons, purchase_days, unique_orders
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
 
@@ -25,10 +25,9 @@ def rolling_active_customers(
     calendar gives the exact counts. No purchase is copied onto the 90 days that it affects.
     """
     staging = Staging(spark, data_dir)
-    orders = staging.typed("orders").withColumn("purchase_date_key", date_of("order_purchase_ts"))
     day = F.col("purchase_date_key")
     # One row per person and day bounds the window by the calendar, even for a reseller.
-    purchases = of_known_persons(orders, staging).select(PERSON, day).distinct()
+    purchases = purchase_days(staging).distinct()
     in_time = Window.partitionBy(PERSON).orderBy(day)
     stretches = purchases.select(
         day,

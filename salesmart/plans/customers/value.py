@@ -42,7 +42,7 @@ def with_quantile_scores(frame: DataFrame, grades: int, **merits: Column) -> Dat
         for name, merit in merits.items()
     ]
     counts = frame.select(F.inline(F.array(*entries))).groupBy("score", "merit").count()
-    ranked = OrderedGroups.of(counts, ["score"], ["merit"]).with_columns(
+    ranked = OrderedGroups.all_sliced(counts, ["score"], ["merit"]).with_columns(
         through=running_sum("count"), total=group_sum("count")
     )
     worse = F.col("through") - F.col("count")

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import or_zero, row_count, true_rate
+from salesmart.functions.columns import row_count, true_rate
 from salesmart.functions.dates import date_of, hours_between, year_month
 from salesmart.functions.text import code
 from salesmart.operators.calendar import on_every_day
-from salesmart.operators.percentiles import exact_percentiles
+from salesmart.operators.percentiles import exact_percentiles, median
 from salesmart.plans.mart.dimensions import calendar_span, with_customer
 from salesmart.plans.mart.orders import summed_by_order, unique_orders
 from salesmart.sources.staging import Staging
@@ -26,29 +26,26 @@ def fulfilment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     An order reaches a stage only if it reached the one before and its times do not run
     backwards, so the counts never rise.
     """
-    hours_to = {"purchased": F.lit(0.0)}
-    reached, since = F.lit(True), "order_purchase_ts"
-    for stage, _, time in _STAGES:
+    hours, reached, since = [], F.lit(True), "order_purchase_ts"
+    for _, step, time in _STAGES:
         reached = reached & (F.col(time) >= F.col(since))
-        hours_to[stage] = F.when(reached, hours_between(since, time))
+        hours.append(F.when(reached, hours_between(since, time)).alias(step))
         since = time
 
     orders = unique_orders(Staging(spark, data_dir)).where("purchase_date_key IS NOT NULL")
     steps = orders.select(
         year_month("purchase_date_key").alias("year_month"),
-        (code("order_status") == "canceled").cast("int").alias("canceled"),
-        *(hours.alias(stage) for stage, hours in hours_to.items()),
-    ).unpivot(["year_month", "canceled"], list(hours_to), "stage", "hours")
-    stages = exact_percentiles(steps, ["year_month", "stage"], "hours", "canceled", median=0.5)
-
-    def at(stage: str, measure: str) -> Column:
-        return F.max(F.when(F.col("stage") == stage, F.col(measure)))
-
-    return stages.groupBy("year_month").agg(
-        *(or_zero(at(stage, "values")).alias(stage) for stage in hours_to),
-        at("purchased", "canceled").alias("canceled"),
-        *(at(stage, "median").alias(step) for stage, step, _ in _STAGES),
+        (code("order_status") == "canceled").alias("is_canceled"),
+        *hours,
+    )
+    months = exact_percentiles(
+        steps,
+        ["year_month"],
+        *(F.count(step).alias(stage) for stage, step, _ in _STAGES),
+        F.count_if("is_canceled").alias("canceled"),
+        **{step: median(step) for _, step, _ in _STAGES},
     )
+    return months.withColumnRenamed("rows", "purchased")
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from salesmart.functions.geo import is_position
 from salesmart.functions.text import plain_form
 from salesmart.operators.components import connected_components
 from salesmart.operators.joins import skew_join
-from salesmart.operators.percentiles import exact_percentiles
+from salesmart.operators.percentiles import exact_percentiles, median
 from salesmart.sources.scratch import materialize
 from salesmart.sources.staging import Staging
 
@@ -25,15 +25,8 @@ def build_zip_centroids(staging: Staging) -> DataFrame:
         F.col("zip_code_prefix").isNotNull() & is_position("lat", "lng")
     )
     points = usable.select("zip_code_prefix", "lat", "lng").distinct()
-    degrees = points.unpivot("zip_code_prefix", ["lat", "lng"], "axis", "degrees")
-    medians = exact_percentiles(degrees, ["zip_code_prefix", "axis"], "degrees", median=0.5)
-
-    def along(axis: str) -> Column:
-        return F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis)
-
-    return medians.groupBy("zip_code_prefix").agg(
-        F.max("values").alias("points"), along("lat"), along("lng")
-    )
+    centroids = exact_percentiles(points, ["zip_code_prefix"], lat=median("lat"), lng=median("lng"))
+    return centroids.withColumnRenamed("rows", "points")
 
 
 def with_position(rows: DataFrame, centroids: DataFrame, party: str) -> DataFrame:

@@ -20,7 +20,8 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staging = Staging(spark, data_dir)
     reviews = summed_by_order(staging, "order_reviews")
-    orders = with_customer(unique_orders(staging).join(reviews, "order_id", "left"), staging, PERSON)
+    reviewed = unique_orders(staging).join(reviews, "order_id", "left")
+    orders = with_customer(reviewed, staging, PERSON)
     sold = skew_join(staging.typed("order_items"), orders, "order_id")
 
     copies = F.col("copies")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import row_count
+from salesmart.functions.columns import row_count, true_rate
 from salesmart.functions.dates import days_between
 from salesmart.functions.geo import distance_km
 from salesmart.operators.joins import skew_join
-from salesmart.operators.percentiles import exact_percentiles
+from salesmart.operators.percentiles import Percentile, exact_percentiles, median
 from salesmart.plans.delivery.places import build_zip_centroids, with_position
 from salesmart.plans.mart.dimensions import with_customer, with_seller
 from salesmart.plans.mart.orders import unique_orders
@@ -31,23 +31,16 @@ def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     items = with_seller(staging.raw("order_items"), staging, "seller_state")
     origins = items.where("seller_state IS NOT NULL").select("order_id", "seller_state").distinct()
     orders = _delivered_orders(staging).where("customer_state IS NOT NULL")
-    trips = skew_join(origins, orders, "order_id").withColumns(
-        {
-            "days": F.col("delivery_days"),
-            "late": F.col("is_late").cast("int"),
-            "promised": F.col("is_late").isNotNull().cast("int"),
-        }
-    )
     lanes = exact_percentiles(
-        trips, lane, "delivery_days", "days", "late", "promised", median_days=0.5, p90_days=0.9
+        skew_join(origins, orders, "order_id").select(*lane, "delivery_days", "is_late"),
+        lane,
+        F.avg("delivery_days").alias("mean_days"),
+        true_rate("is_late").alias("late_rate"),
+        median_days=median("delivery_days"),
+        p90_days=Percentile("delivery_days", 0.9),
     )
     return lanes.select(
-        *lane,
-        F.col("values").alias("orders"),
-        (F.col("days") / F.col("values")).alias("mean_days"),
-        "median_days",
-        "p90_days",
-        F.try_divide("late", "promised").alias("late_rate"),
+        *lane, F.col("rows").alias("orders"), "mean_days", "median_days", "p90_days", "late_rate"
     )
 
 
@@ -60,7 +53,8 @@ def approx_delivery_percentiles(
     estimate's rank is off by at most ``rank_error`` of the group's orders.
     """
     fractions = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
-    estimates = F.percentile_approx("delivery_days", list(fractions.values()), round(1 / rank_error))
+    accuracy = round(1 / rank_error)
+    estimates = F.percentile_approx("delivery_days", list(fractions.values()), accuracy)
     groups = _delivered_orders(Staging(spark, data_dir)).rollup("customer_state")
     summary = groups.agg(
         F.when(F.grouping("customer_state") == 1, "all").otherwise("state").alias("level"),

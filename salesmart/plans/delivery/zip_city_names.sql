@@ -5,7 +5,8 @@ FROM (
     SELECT *, count(*) OVER (PARTITION BY zip_code_prefix, city_key) AS form_rows,
            count(*) OVER (PARTITION BY zip_code_prefix, city_name) AS spelling_rows
     FROM (SELECT geolocation_zip_code_prefix AS zip_code_prefix, geolocation_city AS city_name,
-                 trim(regexp_replace(lower(strip_accents(city_name)), '[[:space:]]+', ' ', 'g'), ' ')
+                 trim(regexp_replace(lower(strip_accents(city_name)),
+                                     '[[:space:]]+', ' ', 'g'), ' ')
                      AS city_key
           FROM raw_geolocation)
     WHERE zip_code_prefix IS NOT NULL AND city_key != ''

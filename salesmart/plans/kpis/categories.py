@@ -8,7 +8,7 @@ from salesmart.functions.money import currency_label
 from salesmart.functions.text import label
 from salesmart.operators.joins import skew_join
 from salesmart.plans.mart.dimensions import build_dim_product
-from salesmart.plans.mart.facts import build_fact
+from salesmart.plans.mart.facts import read_fact
 from salesmart.sources.staging import Staging
 
 
@@ -38,7 +38,7 @@ def rank_categories(
 def top_categories(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
     """Rank the categories with most revenue, each with a short currency label for charts."""
     staging = Staging(spark, data_dir)
-    ranked = rank_categories(build_fact(staging, reviews=False), build_dim_product(staging), top)
+    ranked = rank_categories(read_fact(staging, reviews=False), build_dim_product(staging), top)
     return ranked.withColumn("revenue_label", currency_label("revenue"))
 
 
@@ -47,6 +47,6 @@ def top_category_names(
 ) -> DataFrame:
     """List the leading category names for the dashboard's filter, by one of the fact's amounts."""
     staging = Staging(spark, data_dir)
-    fact = build_fact(staging, payments=measure == "payment_total", reviews=False)
+    fact = read_fact(staging, payments=measure == "payment_total", reviews=False)
     ranked = rank_categories(fact, build_dim_product(staging), top, measure)
     return ranked.select(F.col("revenue_rank").alias("category_rank"), "category")

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import year_month
 from salesmart.functions.money import currency_label
 from salesmart.operators.cohorts import activity_rows, cohort_activity
-from salesmart.operators.frames import stack
+from salesmart.operators.frames import in_order, stack
 from salesmart.plans.kpis.categories import rank_categories
 from salesmart.plans.kpis.columns import choose_columns, dated_fact
 from salesmart.plans.kpis.retention import MAX_OFFSET
 from salesmart.plans.kpis.revenue import revenue_by_month
 from salesmart.plans.mart.dimensions import build_dim_date, build_dim_product
-from salesmart.plans.mart.facts import MART_LAYER, build_fact
-from salesmart.plans.mart.star import FACT, open_mart
+from salesmart.plans.mart.facts import FACT, FACT_TABLE, MART_LAYER, build_fact
+from salesmart.plans.mart.star import open_mart
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
 
@@ -60,10 +60,6 @@ def write_chart_data(
     mart = open_mart(source, FACT, "dim_date", "dim_product")
     columns = choose_columns(mart)
     dated = dated_fact(mart, columns)
-
-    def in_order(dataset: DataFrame, *order) -> DataFrame:
-        return dataset.repartition(1).sortWithinPartitions(*order)
-
     months = revenue_by_month(dated, columns.revenue)
     categories = rank_categories(
         mart[FACT], mart["dim_product"], top, columns.revenue, columns.category
@@ -84,7 +80,7 @@ def write_chart_data(
 
 
 def stack_chart_data(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """The three datasets as rows of ``chart``, ``label``, ``month_offset``, ``value``, ``trend``."""
+    """The three datasets in one table, each row marked with its ``chart``."""
     rows = stack(
         datasets[chart].selectExpr(f"'{chart}' AS chart", *columns)
         for chart, columns in _STACKED_AS.items()
@@ -94,8 +90,10 @@ def stack_chart_data(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 def store_chart_tables(staging: Staging, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Store as much of the mart as the charts read."""
+    keys = ("customer_id", "product_id", "purchase_date_key")
+    amounts = ("item_price", "freight_value", "payment_total")
     tables = {
-        FACT: build_fact(staging, reviews=False),
+        FACT: build_fact(staging, reviews=False).select(*keys, *amounts),
         "dim_date": build_dim_date(staging),
         "dim_product": build_dim_product(staging),
     }
@@ -105,9 +103,13 @@ def store_chart_tables(staging: Staging, warehouse: Warehouse) -> dict[str, Data
 def kpi_chart_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the monthly revenue, top category and cohort datasets, and return them stacked.
 
-    This first stores the mart tables that the charts need. For a mart that is already built,
-    call :func:`write_chart_data`.
+    If the data folder holds no current mart, the tables that the charts need are first stored
+    in a scratch warehouse.
     """
-    mart = Warehouse.at(spark)
-    store_chart_tables(Staging(spark, data_dir), mart)
-    return stack_chart_data(write_chart_data(mart, Warehouse.at(spark, out_dir)))
+    staging = Staging(spark, data_dir)
+    if staging.built(FACT_TABLE) is None:
+        source = Warehouse.at(spark)
+        store_chart_tables(staging, source)
+    else:
+        source = Warehouse(spark, data_dir)
+    return stack_chart_data(write_chart_data(source, Warehouse.at(spark, out_dir)))

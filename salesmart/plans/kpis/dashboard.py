@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.columns import row_count
 from salesmart.functions.dates import SECONDS_PER_DAY, seconds_between
 from salesmart.functions.money import two_decimals
-from salesmart.operators.frames import gather, stack
+from salesmart.operators.frames import gather, in_order, stack
 from salesmart.operators.joins import skew_join
 from salesmart.plans.kpis.categories import top_category_names
 from salesmart.plans.kpis.retention import MAX_OFFSET, cohort_matrix_person
@@ -34,13 +34,14 @@ def state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     customers = staging.typed("customers").select("customer_id", PERSON, "customer_state")
     states = skew_join(orders, customers.distinct(), "customer_id").groupBy("customer_state")
-    return states.agg(
+    totals = states.agg(
         two_decimals(F.sum("paid")).alias("revenue"),
         row_count().alias("orders"),
         F.count_distinct(PERSON).alias("customers"),
         two_decimals(F.sum("paid"), row_count()).alias("aov"),
         two_decimals(F.sum("seconds"), F.count("seconds") * SECONDS_PER_DAY).alias("delivery_days"),
     )
+    return in_order(totals, F.desc("revenue"), F.asc_nulls_last("customer_state"))
 
 
 def delivery_hist(
@@ -55,7 +56,9 @@ def delivery_hist(
         spark.range(bins, numPartitions=1).toDF("bin"),
     ).agg(F.count("delivery_days").alias("orders"))
     start = F.col("bin") * float(bin_days)
-    return counts.select(start.alias("bin_start"), (start + bin_days).alias("bin_end"), "orders")
+    return in_order(counts, "bin").select(
+        start.alias("bin_start"), (start + bin_days).alias("bin_end"), "orders"
+    )
 
 
 def _listed(value: Column, *order: Column) -> Column:

@@ -1,6 +1,7 @@
 -- uses: state_totals, delivery_hist, top_category_names, cohort_matrix_person
 WITH states AS (
-    SELECT *, row_number() OVER (ORDER BY revenue DESC NULLS LAST, customer_state NULLS LAST) - 1 AS nth
+    SELECT *, row_number() OVER (ORDER BY revenue DESC NULLS LAST, customer_state NULLS LAST) - 1
+              AS nth
     FROM state_totals
 ), cohorts AS (
     SELECT *, row_number() OVER (ORDER BY cohort_month) - 1 AS nth FROM cohort_matrix_person

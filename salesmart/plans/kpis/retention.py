@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import year_month
 from salesmart.operators.cohorts import activity_rows, cohort_activity
-from salesmart.operators.joins import with_keys_of
+from salesmart.operators.frames import in_order
 from salesmart.plans.mart.dimensions import with_customer
-from salesmart.plans.mart.orders import PERSON
+from salesmart.plans.mart.orders import PERSON, unique_orders
 from salesmart.sources.staging import Staging
 
 MAX_OFFSET = 12
@@ -15,13 +15,15 @@ MAX_OFFSET = 12
 
 def _customer_activity(staging: Staging, max_offset: int) -> DataFrame:
     """Cohorts of the fact's customer ids. It matters only that an order has items, not which."""
-    orders = with_keys_of(staging.typed("orders"), staging.raw("order_items"), "order_id")
+    with_items = staging.raw("order_items").select("order_id").distinct()
+    orders = unique_orders(staging).join(with_items, "order_id")
     return cohort_activity(orders, "customer_id", "order_purchase_ts", max_offset)
 
 
 def cohort_offsets(spark: SparkSession, data_dir: str, max_offset: int = MAX_OFFSET) -> DataFrame:
     """Count each cohort's active customers in every month that has any, up to ``max_offset``."""
-    return _customer_activity(Staging(spark, data_dir), max_offset).select(
+    activity = _customer_activity(Staging(spark, data_dir), max_offset)
+    return in_order(activity, "cohort_month", "month_offset").select(
         year_month("cohort_month").alias("cohort_ym"),
         "month_offset",
         F.col("active").alias("active_customers"),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName, row_count
 from salesmart.functions.dates import month_of, year_month
-from salesmart.plans.mart.facts import fact_sums_by_order
+from salesmart.operators.frames import in_order
+from salesmart.plans.mart.facts import FACT_TABLE, fact_sums_by_order
 from salesmart.sources.staging import Staging
 
 _DATE = "purchase_date_key"
@@ -24,12 +25,13 @@ def roll_up_year(fact: DataFrame, year: int, fact_rows: Column | None = None) ->
     the calendar. For a fact that was already summed, ``fact_rows`` aggregates its row counts.
     """
     in_year = fact.where(F.col(_DATE).between(date(year, 1, 1), date(year, 12, 31)))
-    return in_year.groupBy(
+    months = in_year.groupBy(
         F.lit(year).cast("long").alias("year"), F.month(_DATE).cast("long").alias("month")
     ).agg(
         (row_count() if fact_rows is None else fact_rows).alias("order_items"),
         F.sum("payment_total").alias("revenue"),
     )
+    return in_order(months, "month")
 
 
 def revenue_by_month(fact: DataFrame, revenue: ColumnOrName = "payment_total") -> DataFrame:
@@ -49,12 +51,24 @@ def revenue_by_month(fact: DataFrame, revenue: ColumnOrName = "payment_total") -
 
 def year_month_rollup(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
     """Roll up order items and revenue by month for one year."""
-    return roll_up_year(fact_sums_by_order(Staging(spark, data_dir)), year, F.sum("fact_rows"))
+    staging = Staging(spark, data_dir)
+    if (fact := staging.built(FACT_TABLE)) is not None:
+        return roll_up_year(fact, year)
+    return roll_up_year(fact_sums_by_order(staging), year, F.sum("fact_rows"))
 
 
-def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per month, with a rolling mean that smooths promotion peaks."""
-    return revenue_by_month(fact_sums_by_order(Staging(spark, data_dir)))
+def monthly_revenue(
+    spark: SparkSession, data_dir: str, measure: str = "payment_total"
+) -> DataFrame:
+    """Revenue per month, with a rolling mean that smooths promotion peaks.
+
+    The ``measure`` is ``payment_total``, ``order_payment``, ``item_gross`` or ``item_price``.
+    """
+    staging = Staging(spark, data_dir)
+    fact = staging.built(FACT_TABLE)
+    if fact is None or measure not in fact.columns:
+        fact = fact_sums_by_order(staging)
+    return revenue_by_month(fact, measure)
 
 
 def revenue_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:

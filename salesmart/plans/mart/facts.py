@@ -6,6 +6,8 @@ order's ``payment_total`` is copied whole onto each of its rows, so summing it o
 counts an order once per item; the order fact and the flat extract count every payment once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,13 @@ from salesmart.operators.frames import gather
 from salesmart.operators.joins import skew_join
 from salesmart.plans.mart.dimensions import with_category, with_customer, with_seller
 from salesmart.plans.mart.orders import PERSON, payment_total, review_score_avg, unique_orders
+from salesmart.sources.scratch import materialize
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
 
 MART_LAYER = "mart"
+FACT = "fact_order_item"
+FACT_TABLE = f"{MART_LAYER}.{FACT}"
 
 FACT_COLUMNS = (
     "order_id",
@@ -72,6 +77,20 @@ def build_fact(staging: Staging, *, payments: bool = True, reviews: bool = True)
     )
 
 
+def read_fact(staging: Staging, *, payments: bool = True, reviews: bool = True) -> DataFrame:
+    """The fact for a report: the warehouse's stored one if it is current, else built afresh."""
+    stored = staging.built(FACT_TABLE)
+    return build_fact(staging, payments=payments, reviews=reviews) if stored is None else stored
+
+
+def stored_fact(staging: Staging, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    """The fact for a job that reads it several times: the warehouse's, else a scratch copy."""
+    stored = staging.built(FACT_TABLE)
+    if stored is None:
+        return materialize(build_fact(staging).select(*columns))
+    return stored.select(*columns)
+
+
 def fact_sums_by_order(staging: Staging) -> DataFrame:
     """What the fact adds up to within each order, computed without building the fact.
 

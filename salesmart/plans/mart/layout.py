@@ -17,12 +17,11 @@ from salesmart.functions.columns import row_count
 from salesmart.functions.dates import month_of
 from salesmart.operators.frames import gather, literal_rows
 from salesmart.plans.kpis.revenue import roll_up_year
-from salesmart.plans.mart.facts import MART_LAYER, build_fact
-from salesmart.sources.scratch import materialize
+from salesmart.plans.mart.facts import FACT_TABLE, read_fact
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
 
-ARRANGED_FACT = f"{MART_LAYER}.fact_order_item_arranged"
+ARRANGED_FACT = f"{FACT_TABLE}_arranged"
 ID_COLUMNS = ("customer_id", "product_id", "seller_id")
 
 _DATE = "purchase_date_key"
@@ -43,7 +42,7 @@ class ArrangedFact:
 
     @classmethod
     def write(cls, fact: DataFrame, warehouse: Warehouse) -> "ArrangedFact":
-        """Replace the arranged copy. ``fact`` is read twice, so pass a stored table."""
+        """Replace the arranged copy."""
         arranged = (
             fact.withColumn(_MONTH, month_of(_DATE))
             .repartitionByRange(*_SORT_ORDER)
@@ -147,11 +146,12 @@ def time_rollup(fact: DataFrame, arranged: ArrangedFact, year: int, runs: int =
 
 def fact_layout_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the fact arranged for selective reads, and answer sample lookups from that copy."""
-    fact = materialize(build_fact(Staging(spark, data_dir)))
+    fact = read_fact(Staging(spark, data_dir))
     return probe_lookups(ArrangedFact.write(fact, Warehouse.at(spark, out_dir)))
 
 
 def rollup_benchmark(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
     """Time the year-month rollup before and after the fact is arranged, and report the gain."""
-    fact = materialize(build_fact(Staging(spark, data_dir), reviews=False))
-    return time_rollup(fact, ArrangedFact.write(fact, Warehouse.at(spark)), year)
+    warehouse = Warehouse.at(spark)
+    fact = warehouse.write(FACT_TABLE, read_fact(Staging(spark, data_dir), reviews=False))
+    return time_rollup(fact, ArrangedFact.write(fact, warehouse), year)

@@ -55,6 +55,12 @@ def of_known_persons(orders: DataFrame, staging: Staging, *customer_columns: str
     return bought.where(F.col(PERSON).isNotNull() & F.col("purchase_date_key").isNotNull())
 
 
+def purchase_days(staging: Staging) -> DataFrame:
+    """The person and ``purchase_date_key`` of every order row that has both, repeats included."""
+    orders = staging.typed("orders").withColumn("purchase_date_key", date_of("order_purchase_ts"))
+    return of_known_persons(orders, staging).select(PERSON, "purchase_date_key")
+
+
 def payment_total() -> Column:
     """Aggregate over an order's payment rows: their sum, null if no amount is readable."""
     return F.expr(_PAYMENT_TOTAL)

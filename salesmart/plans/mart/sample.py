@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import row_count
 from salesmart.operators.joins import lookup, with_keys_of
-from salesmart.plans.mart.facts import join_fact
+from salesmart.plans.mart.facts import FACT, join_fact
 from salesmart.plans.mart.orders import PERSON
-from salesmart.plans.mart.star import FACT, Mart, build_dimensions
+from salesmart.plans.mart.star import Mart, build_dimensions
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
 

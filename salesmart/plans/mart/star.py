@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.frames import stack
 from salesmart.plans.mart import dimensions
-from salesmart.plans.mart.facts import MART_LAYER, build_fact
+from salesmart.plans.mart.facts import FACT, MART_LAYER, build_fact
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
 
-FACT = "fact_order_item"
 DIMENSIONS = {
     "dim_category": dimensions.build_dim_category,
     "dim_product": dimensions.build_dim_product,

@@ -2,12 +2,16 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import or_zero, row_count
 from salesmart.functions.dates import hours_between
+from salesmart.operators.frames import in_order
 from salesmart.operators.joins import skew_join, with_keys_of
-from salesmart.operators.percentiles import exact_percentiles
+from salesmart.operators.percentiles import exact_percentiles, median
+from salesmart.plans.mart.dimensions import build_dim_date
+from salesmart.plans.mart.orders import unique_orders
 from salesmart.sources.staging import Staging
 
 # The steps of an order in their proper sequence, each with the column that times it.
@@ -42,23 +46,20 @@ def find_price_outliers(items: DataFrame, factor: float, min_sales: int) -> Data
     highest price is within the factor of its lowest has no outlier, so one cheap aggregation
     spares most products the exact median.
     """
-    price, median = F.col("price"), F.col("median_price")
-    sales = items.where(F.col("product_id").isNotNull() & (price > 0))
+    price, usual = F.col("price"), F.col("median_price")
+    sales = items.where(F.col("product_id").isNotNull() & (price > 0)).select(
+        "order_id", "order_item_id", "product_id", price
+    )
     ranges = sales.groupBy("product_id").agg(
         F.count(price).alias("sales"), F.min(price).alias("low"), F.max(price).alias("high")
     )
-    suspects = ranges.where(
-        (F.col("sales") >= min_sales) & (F.col("high") > F.col("low") * factor)
-    )
-    medians = exact_percentiles(
-        with_keys_of(sales, suspects, "product_id"), ["product_id"], "price", median_price=0.5
-    )
+    suspects = ranges.where((F.col("sales") >= min_sales) & (F.col("high") > F.col("low") * factor))
+    prices = with_keys_of(sales.select("product_id", price), suspects, "product_id")
+    medians = exact_percentiles(prices, ["product_id"], median_price=median("price"))
     return (
         skew_join(sales, medians, "product_id")
-        .where((price > median * factor) | (price * factor < median))
-        .select(
-            "order_id", "order_item_id", "product_id", price, median, (price / median).alias("ratio")
-        )
+        .where((price > usual * factor) | (price * factor < usual))
+        .select(*sales.columns, usual, (price / usual).alias("ratio"))
     )
 
 
@@ -67,3 +68,29 @@ def price_outliers(
 ) -> DataFrame:
     """Find item prices far from their product's usual price, such as misplaced decimal points."""
     return find_price_outliers(Staging(spark, data_dir).typed("order_items"), factor, min_sales)
+
+
+def daily_volume_anomalies(
+    spark: SparkSession, data_dir: str, weeks: int = 8, min_change: float = 0.5
+) -> DataFrame:
+    """Find the days with far more or fewer orders than usual, such as a gap in the exports.
+
+    Missing rows break no key or range test. A day is expected to bring the median of the same
+    weekday over the ``weeks`` before it, leaving out empty days so that a long gap does not
+    become the norm. It is reported if it departs from that by more than the fraction
+    ``min_change``, and by more than chance explains: three Poisson deviations.
+    """
+    staging = Staging(spark, data_dir)
+    counts = unique_orders(staging).groupBy(F.col("purchase_date_key").alias("date_key")).count()
+    days = build_dim_date(staging).join(counts, "date_key", "left")
+
+    earlier = Window.partitionBy("day_of_week").orderBy("date_key").rowsBetween(-weeks, -1)
+    usual = F.when(row_count().over(earlier) == weeks, F.percentile("count", 0.5).over(earlier))
+    orders, expected = F.col("orders"), F.col("expected_orders")
+    tolerance = F.greatest(3 * F.sqrt(expected + 1), expected * min_change)
+    unusual = (
+        days.select("date_key", or_zero("count").alias("orders"), usual.alias("expected_orders"))
+        .where(F.abs(orders - expected) > tolerance)
+        .withColumn("verdict", F.when(orders > expected, "spike").otherwise("drop"))
+    )
+    return in_order(unusual, "date_key")

@@ -7,8 +7,8 @@ from salesmart.functions.columns import row_count
 from salesmart.operators import checks
 from salesmart.operators.checks import DataTest, ForeignKey, RowRule, UniqueKey
 from salesmart.plans.mart.dimensions import build_dim_date
-from salesmart.plans.mart.facts import build_fact
-from salesmart.plans.mart.star import FACT, Mart
+from salesmart.plans.mart.facts import FACT, read_fact
+from salesmart.plans.mart.star import Mart
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
 
@@ -34,6 +34,14 @@ _LINKS = {
     "product": ("unknown_product", "product_id", "product_id"),
     "seller": ("unknown_seller", "seller_id", "seller_id"),
 }
+_AMOUNTS = ("item_price", "freight_value", "payment_total")
+
+TESTED_COLUMNS = (
+    *FACT_KEY.columns,
+    *(column for _, column, _ in _LINKS.values()),
+    *_AMOUNTS,
+    "review_score_avg",
+)
 
 
 class QualityGateError(RuntimeError):
@@ -45,8 +53,7 @@ class QualityGateError(RuntimeError):
 
 
 def _money_rule() -> RowRule:
-    amounts = ("item_price", "freight_value", "payment_total")
-    return checks.not_negative(TEST_NAMES["negative_money"], *amounts)
+    return checks.not_negative(TEST_NAMES["negative_money"], *_AMOUNTS)
 
 
 def _score_rule() -> RowRule:
@@ -107,26 +114,26 @@ def as_report(results: DataFrame) -> DataFrame:
 def qa_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the seven data tests, store their results, and report each as passed or failed."""
     staging = Staging(spark, data_dir)
-    mart = dimension_keys(staging) | {FACT: build_fact(staging)}
+    mart = dimension_keys(staging) | {FACT: read_fact(staging)}
     return as_report(store_test_results(mart, Warehouse.at(spark, out_dir)))
 
 
 def qa_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fact keys that occur more than once, with their number of rows."""
-    fact = build_fact(Staging(spark, data_dir), payments=False, reviews=False)
+    fact = read_fact(Staging(spark, data_dir), payments=False, reviews=False)
     return FACT_KEY.failures(fact).withColumnRenamed("rows", "dupes")
 
 
 def qa_negative_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fact rows whose price, freight or payment total is below zero."""
-    return _money_rule().failures(build_fact(Staging(spark, data_dir)))
+    return _money_rule().failures(read_fact(Staging(spark, data_dir)))
 
 
 def qa_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fact's date, customer, product and seller keys that their dimensions lack."""
     staging = Staging(spark, data_dir)
     tests = _foreign_keys(dimension_keys(staging))
-    fact = build_fact(staging, payments=False, reviews=False)
+    fact = read_fact(staging, payments=False, reviews=False)
     orphans = checks.failing_keys(fact, list(tests.values()))
     dimension_of = {test.name: dimension for dimension, test in tests.items()}
     return orphans.replace(dimension_of, subset="test_name").selectExpr(
@@ -136,5 +143,5 @@ def qa_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qa_review_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the mean review scores in the fact that lie outside 1 to 5, with their rows."""
-    failing = _score_rule().failures(build_fact(Staging(spark, data_dir), payments=False))
+    failing = _score_rule().failures(read_fact(Staging(spark, data_dir), payments=False))
     return failing.groupBy("review_score_avg").agg(row_count().alias("fact_rows"))

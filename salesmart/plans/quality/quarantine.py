@@ -1,26 +1,25 @@
 """Setting aside the fact rows that fail a data test, so that the rest can be published."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import row_count
-from salesmart.operators.checks import with_failed_tests
+from salesmart.operators.checks import passing_rows, with_failed_tests
 from salesmart.operators.frames import gather, stack
-from salesmart.plans.mart.facts import build_fact
-from salesmart.plans.mart.star import FACT, Mart
+from salesmart.plans.mart.facts import FACT, stored_fact
+from salesmart.plans.mart.star import Mart
 from salesmart.plans.quality.mart_tests import (
     QA_LAYER,
     TEST_NAMES,
+    TESTED_COLUMNS,
     QualityGateError,
     dimension_keys,
     enforce_gate,
     fact_tests,
 )
 from salesmart.session import run_together
-from salesmart.sources.scratch import materialize
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
 
@@ -33,19 +32,14 @@ def split_fact(mart: Mart) -> tuple[DataFrame, DataFrame]:
     """
     codes = {name: code for code, name in TEST_NAMES.items()}
     tests = [replace(test, name=codes[test.name]) for test in fact_tests(mart)]
-    judged = with_failed_tests(mart[FACT], tests)
-    judged = judged.withColumn("reasons", F.array_join("failed_tests", ",")).drop("failed_tests")
+    judged = with_failed_tests(mart[FACT], tests).withColumnRenamed("failed_tests", "reasons")
     return judged.where("reasons = ''").drop("reasons"), judged.where("reasons != ''")
 
 
-def _staged_mart(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    staging = Staging(spark, data_dir)
-    return dimension_keys(staging) | {FACT: materialize(build_fact(staging))}
-
-
 def fact_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a clean fact and a quarantine, and total their rows by combination of reasons."""
-    clean, quarantined = split_fact(_staged_mart(spark, data_dir))
+    staging = Staging(spark, data_dir)
+    clean, quarantined = split_fact(dimension_keys(staging) | {FACT: stored_fact(staging)})
     stored = Warehouse.at(spark, out_dir).write_all(
         QA_LAYER, {"fact_clean": clean, "fact_quarantine": quarantined}
     )
@@ -62,18 +56,17 @@ def qa_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
 
     Each candidate's test results are stored in a warehouse of its own below ``out_dir``.
     """
-    mart = _staged_mart(spark, data_dir)
-    candidates = {"as_built": mart[FACT], "cleaned": split_fact(mart)[0]}
-    parent = Warehouse.at(spark, out_dir)
+    staging, parent = Staging(spark, data_dir), Warehouse.at(spark, out_dir)
+    mart = dimension_keys(staging) | {FACT: stored_fact(staging, TESTED_COLUMNS)}
 
-    def verdict(candidate: str) -> DataFrame:
+    def verdict(candidate: str, fact: DataFrame) -> DataFrame:
         warehouse = Warehouse(spark, parent.path(candidate), prefix=f"{parent.prefix}{candidate}_")
         failed_tests, message = [], None
         try:
-            enforce_gate(mart | {FACT: candidates[candidate]}, warehouse)
+            enforce_gate(mart | {FACT: fact}, warehouse)
         except QualityGateError as error:
             failed_tests, message = error.failed_tests, str(error)
-        return candidates[candidate].agg(
+        return fact.agg(
             F.lit(candidate).alias("candidate"),
             row_count().alias("fact_rows"),
             F.lit(len(failed_tests)).cast("long").alias("failed_tests"),
@@ -81,4 +74,8 @@ def qa_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
             F.lit(message).cast("string").alias("message"),
         )
 
-    return stack(run_together(spark, (partial(verdict, name) for name in candidates)))
+    candidates = [
+        lambda: verdict("as_built", mart[FACT]),
+        lambda: verdict("cleaned", passing_rows(mart[FACT], fact_tests(mart))),
+    ]
+    return stack(run_together(spark, candidates))

@@ -10,7 +10,7 @@ from salesmart.functions.money import cents
 from salesmart.operators.frames import stack
 from salesmart.operators.ordered import OrderedGroups, group_sum, running_sum
 from salesmart.plans.mart.dimensions import with_category
-from salesmart.plans.mart.facts import build_fact
+from salesmart.plans.mart.facts import read_fact
 from salesmart.sources.staging import Staging
 
 
@@ -21,10 +21,11 @@ def top_products_per_category(spark: SparkSession, data_dir: str, top: int = 5)
     ``top`` products per task, however many it has.
     """
     staging = Staging(spark, data_dir)
-    sales = build_fact(staging, payments=False, reviews=False).where(
+    sales = read_fact(staging, payments=False, reviews=False).where(
         "product_id IS NOT NULL AND item_price IS NOT NULL AND purchase_date_key IS NOT NULL"
     )
-    yearly = sales.groupBy(F.year("purchase_date_key").cast("long").alias("year"), "product_id").agg(
+    year = F.year("purchase_date_key").cast("long").alias("year")
+    yearly = sales.groupBy(year, "product_id").agg(
         F.sum(cents("item_price")).alias("revenue_cents"), row_count().alias("order_items")
     )
     rivals = Window.partitionBy("year", "category").orderBy(F.desc("revenue_cents"), "product_id")
@@ -42,7 +43,7 @@ def abc_classes(revenues: DataFrame, key: str, a_percent: int, b_percent: int) -
     The ranking covers all keys, yet no task sees more than a slice of them.
     """
     falling = revenues.withColumn("falling", -F.col("revenue_cents"))
-    ranked = OrderedGroups.of(falling, [], ["falling", key]).with_columns(
+    ranked = OrderedGroups.all_sliced(falling, [], ["falling", key]).with_columns(
         rank=running_sum(F.lit(1)),
         through=running_sum("revenue_cents"),
         total=group_sum("revenue_cents"),
@@ -66,7 +67,7 @@ def product_revenue_pareto(
     spark: SparkSession, data_dir: str, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
     """Rank all products by revenue and class them A, B or C by cumulative share."""
-    fact = build_fact(Staging(spark, data_dir), payments=False, reviews=False)
+    fact = read_fact(Staging(spark, data_dir), payments=False, reviews=False)
     sales = fact.where(F.col("product_id").isNotNull() & (F.col("item_price") >= 0.01))
     revenues = sales.groupBy("product_id").agg(F.sum(cents("item_price")).alias("revenue_cents"))
     classed = abc_classes(revenues.dropna(), "product_id", a_percent, b_percent)

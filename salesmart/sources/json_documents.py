@@ -33,7 +33,8 @@ def read_scalars(spark: SparkSession, path: str, shape: DataType, unnamed: str)
                 )
             )
         outer, inner, *_ = *indexes, F.lit(0), F.lit(0)
-        text, number = (value, F.lit(None)) if isinstance(kind, StringType) else (F.lit(None), value)
+        null = F.lit(None)
+        text, number = (value, null) if isinstance(kind, StringType) else (null, value)
         scalar = F.struct(
             F.lit(field).alias("field"),
             outer.alias("outer_index"),

@@ -14,6 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.sources.files import OwnFolder
 
+# Scratch tables are read whole and only a few times, so dictionaries and statistics do not pay.
+_QUICK_PARQUET = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -57,5 +64,5 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """Compute a frame once and return the written copy, read through ``spark`` if given."""
     spark = spark or frame.sparkSession
     path = scratch_path(spark, "table")
-    frame.write.parquet(path)
+    frame.write.options(**_QUICK_PARQUET).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

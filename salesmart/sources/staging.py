@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.sources import files
+from salesmart.sources import files, tables
 from salesmart.sources.schemas import EXPORTS, RAW_SCHEMAS
 from salesmart.sources.warehouse import MissingTableError, Warehouse
 
@@ -44,6 +44,15 @@ class Staging:
         """All nine exports as staged, by name."""
         return {name: self.raw(name) for name in EXPORTS}
 
+    def built(self, table: str) -> DataFrame | None:
+        """Another table of the warehouse, unless it is missing or older than a staged export."""
+        if not self._is_loaded:
+            return None
+        names = [table, *(f"{STAGING_LAYER}.{name}" for name in EXPORTS)]
+        times = [tables.written_at(self.spark, self._warehouse.path(name)) for name in names]
+        is_current = None not in times and times[0] == max(times)
+        return self._warehouse.read(table) if is_current else None
+
     def stream(self, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
         """A table as a stream of the Parquet files that arrive in it, oldest first.
 

@@ -1,10 +1,11 @@
 """Parquet tables that are either complete or absent.
 
-A marker file, written after the data, holds the table's schema and the run that wrote it.
+A marker file, written after the data, holds the table's schema, run and time of writing.
 Readers treat a folder without the marker as missing, so a stopped job never shows half a table.
 """
 
 import json
+import time
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,12 @@ def write_table(
         # A session set to dynamic overwrites would keep partitions that the new rows lack.
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.parquet(path)
-    marker = {"schema": frame.schema.jsonValue(), "partition_by": partition_by, "run_id": run_id}
+    marker = {
+        "schema": frame.schema.jsonValue(),
+        "partition_by": partition_by,
+        "run_id": run_id,
+        "written_at": time.time(),
+    }
     files.write_text(frame.sparkSession, f"{path}/{MARKER}", json.dumps(marker))
 
 
@@ -43,6 +49,11 @@ def written_by(spark: SparkSession, path: str) -> str | None:
     return _marker(spark, path)["run_id"] if is_complete(spark, path) else None
 
 
+def written_at(spark: SparkSession, path: str) -> float | None:
+    """When the table was completed, in seconds since the epoch; None if it is not complete."""
+    return _marker(spark, path)["written_at"] if is_complete(spark, path) else None
+
+
 def partition_columns(spark: SparkSession, path: str) -> list[str]:
     """The columns by which a complete table is split into folders."""
     return _marker(spark, path)["partition_by"]

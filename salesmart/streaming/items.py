@@ -1,25 +1,35 @@
 """Streams of order items: extending the fact, and testing it as it grows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import or_zero, row_count
+from salesmart.functions.columns import row_count
 from salesmart.operators.checks import count_failures
 from salesmart.operators.frames import gather
-from salesmart.operators.joins import skew_join, with_keys_of
+from salesmart.operators.joins import skew_join
 from salesmart.plans.mart.facts import join_fact
-from salesmart.plans.quality.mart_tests import FACT_KEY, dimension_keys, fact_tests, with_status
+from salesmart.plans.quality.mart_tests import (
+    FACT_KEY,
+    TESTED_COLUMNS,
+    dimension_keys,
+    fact_tests,
+    with_status,
+)
+from salesmart.session import run_together
 from salesmart.sources.schemas import EXPORTS
 from salesmart.sources.scratch import materialize
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
+from salesmart.streaming.arrivals import BatchFilter, unseen_rows
 from salesmart.streaming.job import StreamJob, accumulate
 
 
 def _order_tables(staging: Staging, items: DataFrame) -> list[DataFrame]:
-    """The typed orders, payments and reviews of a batch's items; the rest is never shuffled."""
-    names = ("orders", "order_payments", "order_reviews")
-    return [with_keys_of(staging.typed(name), items, "order_id") for name in names]
+    """The typed orders, payments and reviews that a batch's items may need."""
+    needed, names = BatchFilter(items), ("orders", "order_payments", "order_reviews")
+    return [needed.narrow(staging.typed(name), "order_id") for name in names]
 
 
 class FactAppendJob(StreamJob):
@@ -30,20 +40,28 @@ class FactAppendJob(StreamJob):
     def __init__(self, warehouse: Warehouse, staging: Staging) -> None:
         super().__init__(warehouse)
         self.staging = staging
+        self.items = self.log("received_items")
         self.fact = self.log("fact_order_item")
         self.unmatched = self.log("unmatched_items")
 
     def prepare(self, items: DataFrame) -> DataFrame:
-        """Drop redeliveries: rows equal in every raw column, however far apart they arrive."""
-        return items.dropDuplicates()
+        """The items as they are: only their raw text tells a redelivery from a new row."""
+        return items
+
+    def receive(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Log the rows that have not arrived before, however long ago."""
+        return self.items.append(batch_id, unseen_rows(batch, self.items.before(batch_id)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Enrich the new items and append them."""
         orders, payments, reviews = _order_tables(self.staging, batch)
-        orders = orders.distinct()
-        items = EXPORTS["order_items"].typed(batch)
-        self.fact.append(batch_id, join_fact(items, orders, payments, reviews))
-        self.unmatched.append(batch_id, skew_join(batch, orders, "order_id", "left_anti"))
+        items, known = EXPORTS["order_items"].typed(batch), orders.select("order_id").distinct()
+        outputs = {
+            self.fact: join_fact(items, orders.distinct(), payments, reviews),
+            self.unmatched: skew_join(batch, known, "order_id", "left_anti"),
+        }
+        appends = [partial(log.append, batch_id, rows) for log, rows in outputs.items()]
+        run_together(self.spark, appends)
 
     def result(self) -> DataFrame:
         """The fact rows appended so far."""
@@ -71,28 +89,28 @@ class QualityReportJob(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add the failures among the batch's fact rows to the stored results."""
-        fact = materialize(join_fact(batch, *_order_tables(self.staging, batch)))
-        dimensions = dimension_keys(self.staging)
+        rows = join_fact(batch, *_order_tables(self.staging, batch))
+        fact = materialize(rows.select(*TESTED_COLUMNS))
+        needed, dimensions = BatchFilter(fact), dimension_keys(self.staging)
         for entity in ("customer", "product", "seller"):
-            name = f"dim_{entity}"
-            dimensions[name] = with_keys_of(dimensions[name], fact, f"{entity}_id")
+            dimensions[f"dim_{entity}"] = needed.narrow(dimensions[f"dim_{entity}"], f"{entity}_id")
         row_tests = [test for test in fact_tests(dimensions) if test is not FACT_KEY]
-        failures = count_failures(fact, row_tests).union(self._new_duplicates(fact, batch_id))
-        accumulate(self.results, batch_id, failures)
+        duplicates = self._new_duplicates(fact, needed, batch_id)
+        accumulate(self.results, batch_id, count_failures(fact, row_tests).union(duplicates))
 
     def result(self) -> DataFrame:
         """Each test's failing rows and status."""
         return with_status(self.results.read())
 
-    def _new_duplicates(self, fact: DataFrame, batch_id: int) -> DataFrame:
+    def _new_duplicates(self, fact: DataFrame, needed: BatchFilter, batch_id: int) -> DataFrame:
         """The number of keys whose second row is in this batch."""
         key = FACT_KEY.columns
-        arrived = self.key_counts.append(batch_id, fact.groupBy(*key).agg(row_count().alias("rows")))
-        counts = arrived.withColumn("earlier", F.lit(0))
+        counted = fact.groupBy(*key).agg(row_count().alias("rows"))
+        counts = self.key_counts.append(batch_id, counted).withColumn("earlier", F.lit(0))
         if (history := self.key_counts.before(batch_id)) is not None:
-            seen = with_keys_of(history, arrived, key, null_safe=True)
-            counts = gather(key, arrived, seen.withColumn("earlier", F.col("rows"))).agg(
-                F.sum("rows").alias("rows"), or_zero(F.sum("earlier")).alias("earlier")
+            seen = needed.narrow(history, *key).withColumn("earlier", F.col("rows"))
+            counts = gather(key, counts, seen).agg(
+                F.sum("rows").alias("rows"), F.sum("earlier").alias("earlier")
             )
         return counts.where("rows > 1 AND earlier <= 1").agg(F.lit(FACT_KEY.name), row_count())
 

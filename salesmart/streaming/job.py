@@ -24,6 +24,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for the progress report would cost one more lookup per write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -46,9 +48,18 @@ class StreamJob(ABC):
     def prepare(self, *sources: DataFrame) -> DataFrame:
         """The streaming plan over the job's raw sources."""
 
+    def receive(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store one micro-batch of :meth:`prepare` and return the stored rows.
+
+        This runs a stateful plan exactly once. Reading the rows back through the job's own
+        session restores adaptive execution, and with it the splitting of hot keys, which Spark
+        turns off inside a stateful query.
+        """
+        return materialize(batch, self.spark)
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one micro-batch of :meth:`prepare`."""
+        """Bring the tables up to date with the rows from :meth:`receive`."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -85,11 +96,8 @@ class StreamJob(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch runs its stateful plan exactly once. Reading it back through the
-        # job's own session restores adaptive execution, and with it the splitting of hot keys,
-        # which Spark turns off inside a stateful query.
         with scratch_scope(self.spark):
-            self.apply(materialize(batch, self.spark), batch_id)
+            self.apply(self.receive(batch, batch_id), batch_id)
 
 
 def accumulate(

@@ -12,6 +12,7 @@ from salesmart.plans.changes.upsert import CHANGE_ORDER
 from salesmart.sources.scratch import materialize
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
+from salesmart.streaming.arrivals import each_key_once
 from salesmart.streaming.job import StreamJob
 
 # The statuses of an order that somebody still has to act on.
@@ -30,8 +31,9 @@ class OrderStateJob(StreamJob):
 
     def prepare(self, updates: DataFrame) -> DataFrame:
         """A streaming aggregation, whose state is one small row per order."""
-        latest = F.max(F.struct(*CHANGE_ORDER, "order_status", "is_deleted"))
-        orders = updates.dropDuplicates(["update_id"]).groupBy("order_id")
+        change = (*CHANGE_ORDER, "order_status", "is_deleted")
+        latest = F.max(F.struct(*change))
+        orders = each_key_once(updates.select("order_id", *change), "update_id").groupBy("order_id")
         return orders.agg(
             latest["order_status"].alias("order_status"),
             latest["is_deleted"].alias("is_deleted"),
@@ -67,7 +69,7 @@ class StalledOrdersJob(StreamJob):
 
     def prepare(self, updates: DataFrame) -> DataFrame:
         """Each change once, reduced to its order, time and status."""
-        return status_changes(updates).dropDuplicates(["update_id"])
+        return each_key_once(status_changes(updates), "update_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Judge afresh the orders that changed, and those whose patience this batch used up."""

@@ -11,6 +11,7 @@ from salesmart.sources.schemas import EXPORTS
 from salesmart.sources.staging import Staging
 from salesmart.sources.uploads import split_uploads
 from salesmart.sources.warehouse import Warehouse
+from salesmart.streaming.arrivals import BatchFilter, unseen_rows
 from salesmart.streaming.job import StreamJob, accumulate
 
 
@@ -65,15 +66,21 @@ class OrderReviewMatchJob(StreamJob):
         self.unreviewed = self.keyed_table("unreviewed", "order_id")
 
     def prepare(self, orders: DataFrame, reviews: DataFrame) -> DataFrame:
-        """One stream of both: each dated order once, and every dated review."""
-        orders = _orders_in(EXPORTS["orders"].typed(orders)).dropDuplicates(["order_id"])
-        return stack([orders, _reviews_in(EXPORTS["order_reviews"].typed(reviews))])
+        """One stream of both: the orders and the reviews that have a time."""
+        orders, reviews = EXPORTS["orders"].typed(orders), EXPORTS["order_reviews"].typed(reviews)
+        return stack([_orders_in(orders), _reviews_in(reviews)])
+
+    def receive(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Log every review, and each order the first time that it arrives."""
+        earlier = self.arrivals.before(batch_id)
+        orders = unseen_rows(_orders_in(batch), None if earlier is None else _orders_in(earlier))
+        return self.arrivals.append(batch_id, stack([orders, _reviews_in(batch)]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Find the pairs in which the order, the review or both are new."""
-        self.arrivals.append(batch_id, batch)
         found = [self._match(batch, batch)]
         if (earlier := self.arrivals.before(batch_id)) is not None:
+            earlier = BatchFilter(batch).narrow(earlier, "order_id")
             found += [self._match(batch, earlier), self._match(earlier, batch)]
         matches = self.matches.append(batch_id, stack(found))
 

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import row_count
 from salesmart.functions.dates import date_of, year_month
-from salesmart.operators.joins import lookup, with_keys_of
+from salesmart.operators.joins import lookup
 from salesmart.sources.schemas import EXPORTS
 from salesmart.sources.scratch import materialize
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
+from salesmart.streaming.arrivals import BatchFilter, each_key_once
 from salesmart.streaming.job import StreamJob, accumulate
 
 
 def _with_state(orders: DataFrame, staging: Staging) -> DataFrame:
-    """Add ``customer_state`` to a stored batch, shuffling only that batch's customers."""
-    customers = with_keys_of(staging.typed("customers"), orders, "customer_id")
+    """Add ``customer_state`` to a stored batch."""
+    customers = BatchFilter(orders).narrow(staging.typed("customers"), "customer_id")
     return lookup(orders, customers, "customer_id", "customer_state")
 
 
@@ -38,7 +39,7 @@ class StateRevenueJob(StreamJob):
         paid = batch.groupBy("order_id").agg(
             row_count().alias("payments"), F.sum("payment_value").alias("revenue")
         )
-        orders = with_keys_of(self.staging.typed("orders"), batch, "order_id").select(
+        orders = BatchFilter(batch).narrow(self.staging.typed("orders"), "order_id").select(
             "order_id", "customer_id", year_month("order_purchase_ts").alias("year_month")
         )
         dated = paid.join(orders.distinct(), "order_id").where("year_month IS NOT NULL")
@@ -69,13 +70,14 @@ class OrderWindowsJob(StreamJob):
         """Each order with a purchase time, the first time that it arrives."""
         dated = EXPORTS["orders"].typed(orders).where("order_purchase_ts IS NOT NULL")
         purchases = dated.select("order_id", "customer_id", "order_purchase_ts")
-        return purchases.dropDuplicates(["order_id"])
+        return each_key_once(purchases, "order_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Count per day first, so that days and not orders are copied into their windows."""
         midnight = date_of("order_purchase_ts").cast("timestamp_ntz").alias("midnight")
         daily = _with_state(batch, self.staging).groupBy(midnight, "customer_state").count()
-        windows = daily.withColumn("window", F.window("midnight", f"{self.window_days} days", "1 day"))
+        window = F.window("midnight", f"{self.window_days} days", "1 day")
+        windows = daily.withColumn("window", window)
         increments = windows.groupBy(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),

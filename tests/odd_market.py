@@ -15,9 +15,15 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 START = datetime(2015, 12, 20)
 BAD_TIMES = [None, " ", "n/a", "2018-03", "2018-02-30 10:00:00", "07/03/2018 10:15"]
 # The first lies in an hour that the tests' time zone skips.
-UNUSUAL_TIMES = ["2017-10-15 00:30:00", "2016-2-29T7:5", " 2017-01-31\t", "2017-02-01 0:0:0.1234567"]
+UNUSUAL_TIMES = [
+    "2017-10-15 00:30:00",
+    "2016-2-29T7:5",
+    " 2017-01-31\t",
+    "2017-02-01 0:0:0.1234567",
+]
 BAD_NUMBERS = [None, " ", "12,50", "$9.90", "3d", "0x1p3"]
 UNUSUAL_NUMBERS = ["0", "-7.25", "1.005", "-0.125", "+1e3", " 4.5 ", ".5", "5.", "0.004"]
+STATUSES = ["created", "approved", " Shipped ", "delivered", "CANCELED ", "unavailable", " "]
 STATES = ["AA", "AA", "AA", "BB", "BB", "CC", "aa", " BB", None]
 PREFIXES = ["01000", "01000", "01000", "1000", "02000", "03000", "04000", None]
 CITIES = ["São Zé", "são zé", "SAO  ZE", " sao ze\t", "Ôvo", "ovo", " ", None]
@@ -56,8 +62,7 @@ def odd_market(seed: int = 0) -> dict[str, list[dict]]:
         for most_hours in (30, 100, 1700):
             steps.append(steps[-1] + timedelta(hours=rng.randint(-5, most_hours)))
         promise = (steps[0] + timedelta(days=rng.randint(-1, 50))).date()
-        statuses = ["created", "approved", " Shipped ", "delivered", "CANCELED ", "unavailable", " "]
-        status = rng.choice([*statuses, "delivered", None])
+        status = rng.choice([*STATUSES, "delivered", None])
         return f"o{n}", key("c", 70), status, *map(time, [*steps, promise])
 
     def item(n):
@@ -86,7 +91,8 @@ def odd_market(seed: int = 0) -> dict[str, list[dict]]:
 
     def address(_):
         prefix, city, state = place()
-        near = [str(-20 + rng.randrange(24) / 64), str(-40 - int(prefix or 0) / 500 + rng.random() / 9)]
+        lat, lng = -20 + rng.randrange(24) / 64, -40 - int(prefix or 0) / 500 + rng.random() / 9
+        near = [str(lat), str(lng)]
         unusual = [["0", "-0.0"], ["90", "180"], ["-90", "-180"], ["-0.0", "5"], ["0", "5.0"]]
         return prefix, *spoiled(near, unusual, [["91", "0"], ["x", "1"], ["nan", "1"]]), city, state
 

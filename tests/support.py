@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from salesmart.definitions import self_contained, sql_definition
+from salesmart.operators.groups import MAX_GROUP_ROWS
 from salesmart.sources.schemas import RAW_SCHEMAS
 
 _ARROW_TYPES = {
@@ -20,10 +21,12 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-# Settings under which small inputs are planned as large ones are: shuffled, in many partitions.
+# Settings under which small inputs are planned as large ones are: shuffled, in many partitions,
+# and with their largest groups split between tasks.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    MAX_GROUP_ROWS: "10",
 }
 
 

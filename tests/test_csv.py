@@ -27,7 +27,9 @@ SPLIT_FILES = AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "16k"}
 @pytest.mark.parametrize("whole_file_bytes", [1 << 30, 0])
 @pytest.mark.parametrize("values", [ONE_LINE, ONE_LINE + LINE_BREAKS], ids=["flat", "breaks"])
 @pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
-def test_an_export_comes_back_exactly(spark, tmp_path, values, line_end, encoding, whole_file_bytes):
+def test_an_export_comes_back_exactly(
+    spark, tmp_path, values, line_end, encoding, whole_file_bytes
+):
     rng = random.Random(8)
     parts = [[rng.choices(values, k=3) for _ in range(size)] for size in (400, 0, 30)]
     parts[0] += [[None] * 3] * 2
@@ -78,7 +80,8 @@ def test_a_part_that_does_not_fit_fails_the_load(spark, tmp_path, text, whole_fi
 @pytest.mark.parametrize("source", ["sample", "odd"])
 def test_uploads_are_read_as_a_csv_parser_reads_them(spark, odd_data, tmp_path, source):
     data = odd_data if source == "odd" else sample_data("sf0.1")
-    uploads = {row["file_id"]: read_upload(row["csv_text"]) for row in read_raw(data, "review_files")}
+    files = read_raw(data, "review_files")
+    uploads = {row["file_id"]: read_upload(row["csv_text"]) for row in files}
 
     audits = [(n, status, gone, len(good), bad) for n, (status, gone, good, bad) in uploads.items()]
     assert_same_rows(rows_of(review_file_audit(spark, data)), audits)

@@ -85,7 +85,8 @@ def test_heavy_hitters_among_far_more_ids_than_the_sketch_tracks(spark):
 def test_copurchase_groups_are_the_components_of_repeated_pairs(spark, data):
     links = [(pair["product_a"], pair["product_b"]) for pair in defined_rows(data, "basket_pairs")]
     products = [member["product_id"] for member in defined_rows(data, "basket_members")]
-    expected = [(p, min(group), len(group)) for group in components_of(links, products) for p in group]
+    groups = components_of(links, products)
+    expected = [(p, min(group), len(group)) for group in groups for p in group]
     assert_same_rows(rows_of(copurchase_groups(spark, data)), expected)
 
 

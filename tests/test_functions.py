@@ -67,7 +67,8 @@ def test_spans_ignore_the_sessions_clock_changes(spark):
 def test_each_day_covers_leap_days_and_skips_impossible_spans(spark):
     first, last = date(2020, 2, 28), date(2020, 3, 1)
     spans = spark.createDataFrame([(first, last), (last, first), (None, last)], "a date, b date")
-    assert rows_of(spans.select(dates.each_day("a", "b"))) == [(first,), (date(2020, 2, 29),), (last,)]
+    days = rows_of(spans.select(dates.each_day("a", "b")))
+    assert days == [(first,), (date(2020, 2, 29),), (last,)]
 
 
 def test_labels_are_trimmed_of_spaces_only(spark):

@@ -14,10 +14,10 @@ from salesmart.plans.kpis.columns import (
     choose_columns,
     summarize_revenue,
 )
-from salesmart.plans.mart.facts import build_fact, fact_wide_extract
+from salesmart.plans.mart.facts import FACT, build_fact, fact_wide_extract
 from salesmart.plans.mart.layout import ArrangedFact, rollup_benchmark
 from salesmart.plans.mart.sample import SAMPLE_LAYER, sample_mart
-from salesmart.plans.mart.star import FACT, build_dimensions, open_mart
+from salesmart.plans.mart.star import build_dimensions, open_mart
 from salesmart.plans.quality.mart_tests import fact_tests
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
@@ -76,7 +76,8 @@ def test_a_sample_holds_whole_persons_and_adds_no_orphans(spark, data, tmp_path)
     statement = """-- uses: labelled_fact
         SELECT customer_unique_id, count(*), count(DISTINCT order_id), sum(item_price)
         FROM labelled_fact WHERE customer_unique_id IS NOT NULL GROUP BY 1"""
-    persons = {row["customer_unique_id"]: row.values() for row in run_sql(data, statement).to_pylist()}
+    totals = run_sql(data, statement).to_pylist()
+    persons = {row["customer_unique_id"]: row.values() for row in totals}
 
     chosen = rows_of(sample_mart(spark, data, str(tmp_path)))
     assert abs(len(chosen) - len(persons) / 10) <= math.sqrt(len(persons))
@@ -95,7 +96,12 @@ def test_an_order_without_weight_shares_its_payment_equally(spark, tmp_path):
     data = write_raw(
         tmp_path,
         orders=[{"order_id": "free"}, {"order_id": "twice"}, {"order_id": "twice"}],
-        order_items=[item("free", "-5"), item("free", None), item("twice", "2", "1"), item("twice", "1")],
+        order_items=[
+            item("free", "-5"),
+            item("free", None),
+            item("twice", "2", "1"),
+            item("twice", "1"),
+        ],
         order_payments=[{"order_id": name, "payment_value": "80"} for name in ("free", "twice")],
     )
     shares = rows_of(fact_wide_extract(spark, data).select("order_id", "allocated_payment"))

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -177,25 +177,25 @@ def test_recommendations_beat_the_bestseller_list(spark, data):
 def test_recommendations_equal_scoring_every_product(spark, as_if_large):
     rng = random.Random(5)
     products = [f"p{n:02}" for n in range(70)]
-    owned = {f"u{n}": {"p00", *rng.sample(products, rng.randint(0, 9))} for n in range(150)}
-    owned |= {"reseller": set(products[:68]), "collector": set(products[20:60])}
+    owned = {f"u{n}": ["p00", *rng.sample(products[1:], rng.randint(0, 9))] for n in range(150)}
+    owned |= {f"owns {size}": rng.sample(products, size) for size in (32, 33, 40, 68, 70)}
 
     buyers = Counter(product for mine in owned.values() for product in mine)
-    shared = Counter(pair for mine in owned.values() for pair in permutations(mine, 2))
+    links = Counter(frozenset(pair) for mine in owned.values() for pair in pairwise(mine))
     expected = []
     for person, mine in owned.items():
         scores = {
             new: max(
                 buyers[new] / (len(owned) + PRIOR_BUYERS),
-                *(shared[p, new] * (shared[p, new] > 1) / (buyers[p] + PRIOR_BUYERS) for p in mine),
+                *(links[frozenset((p, new))] / (buyers[p] + PRIOR_BUYERS) for p in mine),
             )
-            for new in buyers.keys() - mine
+            for new in buyers.keys() - set(mine)
         }
         best = sorted(scores.items(), key=lambda entry: (-entry[1], entry[0]))[:3]
         expected += [(person, rank, *entry) for rank, entry in enumerate(best, 1)]
 
-    pairs = [(person, product) for person, mine in owned.items() for product in mine]
-    purchases = spark.createDataFrame(pairs, "basket string, item string")
+    rows = [(person, p, time) for person, mine in owned.items() for time, p in enumerate(mine)]
+    purchases = spark.createDataFrame(rows, "person string, item string, bought_at int")
     assert_same_rows(rows_of(recommend(purchases, top=3)), expected)
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from salesmart.operators import checks
 from salesmart.operators.components import connected_components
 from salesmart.operators.effects import NotConvergedError, two_way_effects
+from salesmart.operators.groups import split_by_size
 from salesmart.operators.history import latest_events, versions
 from salesmart.operators.joins import lookup, skew_join, with_keys_of
 from salesmart.operators.ordered import OrderedGroups, following, group_sum, previous, running_sum
 from salesmart.operators.pairs import repeated_pairs
-from salesmart.operators.percentiles import exact_percentiles
+from salesmart.operators.percentiles import Percentile, exact_percentiles, median
 from salesmart.session import session_settings
 from tests.brute_force import components_of, ridge_effects
 from tests.support import assert_same_rows, final_plan, rows_of
@@ -98,16 +99,38 @@ def test_a_ranking_without_groups_is_spread_over_even_slices(spark):
     assert max(size for _, size in rows_of(ordered.sliced.groupBy("_slice").count())) < 1000
 
 
+def test_groups_are_split_exactly_at_the_limit(events, groups):
+    sizes = {group: len(values) for group, values in groups.items()}
+    small, large = split_by_size(events, ["group"], max_rows=4)
+
+    assert dict(rows_of(small.groupBy("group").count())).items() == {
+        (group, size) for group, size in sizes.items() if size <= 4
+    }
+    assert dict(rows_of(large.groupBy("group").count())).items() == {
+        (group, size) for group, size in sizes.items() if size > 4
+    }
+    assert split_by_size(events, ["group"], max_rows=max(sizes.values()))[1] is None
+
+
 def test_exact_percentiles_equal_numpy(events, groups):
     fractions = {"lowest": 0, "median": 0.5, "p90": 0.9, "highest": 1}
-    measured = events.withColumns({"value": F.col("value") / 1, "total": F.col("value")})
-    result = exact_percentiles(measured, ["group"], "value", "total", **fractions)
+    measured = events.selectExpr(
+        "group", "value / 1 AS value", "if(group = 'hot', tie / 1, null) AS hot_tie"
+    )
+    result = exact_percentiles(
+        measured,
+        ["group"],
+        F.sum("value").alias("total"),
+        **{name: Percentile("value", fraction) for name, fraction in fractions.items()},
+        only_where_hot=median("hot_tie"),
+    )
 
-    expected = [
-        (group, len(present), *np.quantile(present, list(fractions.values())).tolist(), sum(present))
-        for group, values in groups.items()
-        if (present := [value for value in values if value is not None])
-    ]
+    expected = []
+    for group, values in groups.items():
+        present = [float(value) for value in values if value is not None]
+        measures = [sum(present), *np.quantile(present or [0], list(fractions.values())).tolist()]
+        middle = (len(values) - 1) / 2 if group == "hot" else None
+        expected.append((group, len(values), *(measures if present else [None] * 5), middle))
     assert_same_rows(rows_of(result), expected)
 
 
@@ -128,7 +151,7 @@ def test_latest_events_keep_the_whole_last_row(events, groups):
     assert_same_rows(rows_of(latest), [(group, values[-1]) for group, values in groups.items()])
 
 
-@pytest.mark.parametrize(("min_baskets", "tile_size"), [(2, 4), (3, 256)])
+@pytest.mark.parametrize(("min_baskets", "tile_size"), [(2, 4), (3, 30), (3, 256)])
 def test_repeated_pairs_equal_counting_every_pair(spark, min_baskets, tile_size):
     rng = random.Random(4)
     sizes = [60, 40, 40, 25, *(rng.randint(1, 5) for _ in range(150))]
@@ -170,7 +193,8 @@ def observations():
     for _ in range(3000):
         region, seller = rng.randrange(2), rng.randrange(12)
         outcome = 9 * region + seller + rng.gauss(0, 2)
-        rows.append((f"s{20 * region + seller}", f"d{20 * region + seller + rng.randrange(2)}", outcome))
+        level = 20 * region + seller
+        rows.append((f"s{level}", f"d{level + rng.randrange(2)}", outcome))
     return rows
 
 
@@ -208,9 +232,9 @@ def test_data_tests_count_list_and_flag_the_same_failures(spark):
 
     flagged = checks.with_failed_tests(frame, tests).select("amount", "failed_tests")
     assert dict(rows_of(flagged)) == {
-        5.0: ["unique"],
-        -1.0: ["positive", "unique"],
-        None: ["known", "unique"],
-        9.0: ["known", "unique"],
-        0.0: ["known"],
+        5.0: "unique",
+        -1.0: "positive,unique",
+        None: "known,unique",
+        9.0: "known,unique",
+        0.0: "known",
     }

@@ -64,7 +64,8 @@ def test_loading_twice_stores_every_value_once(spark, odd_exports, odd_data, tmp
         rows = [list(row.values()) for row in read_raw(odd_data, name)]
         assert_same_rows(rows_of(spark.table(f"stg.{name}")), rows)
         cells = [cell for row in rows for cell in row]
-        expected.append((name, len(rows), cells.count(None), sum(len(cell or "") for cell in cells)))
+        characters = sum(len(cell or "") for cell in cells)
+        expected.append((name, len(rows), cells.count(None), characters))
     assert_same_rows(rows_of(report), expected)
 
 
@@ -107,13 +108,28 @@ def test_a_stopped_refresh_resumes_and_ends_as_an_undisturbed_one(
         "order_payment": spark.table("mart._order_payment"),
         "order_review": spark.table("mart._order_review"),
         "test_results": with_status(warehouse.read(TEST_RESULTS)),
-        "state_totals": JOBS["state_totals"](spark, str(tmp_path)),
     }
+    for name in ("state_totals", "monthly_revenue", "top_categories", "kpi_chart_data", "qa_gate"):
+        outputs[name] = JOBS[name](spark, str(tmp_path))
     for name, table in outputs.items():
         assert_matches_sql(table, odd_data, sql_definition(name))
     assert cli.main(["test", str(tmp_path)]) == cli.TESTS_FAILED
 
 
+def test_reports_read_the_stored_fact_until_newer_exports_are_loaded(spark, tmp_path):
+    def rollup():
+        months = JOBS["year_month_rollup"](spark, root)
+        return rows_of(months), {Path(file).parents[1].name for file in months.inputFiles()}
+
+    root = str(tmp_path / "warehouse")
+    refresh(write_exports(tmp_path / "first", CLEAN_MARKET), Warehouse(spark, root))
+    assert rollup() == ([(2018, 5, 2, 42.5)], {"mart"})
+
+    repriced = CLEAN_MARKET | {"order_payments": [{"order_id": "o", "payment_value": "1"}]}
+    load_staging(spark, write_exports(tmp_path / "second", repriced), root)
+    assert rollup() == ([(2018, 5, 2, 2.0)], {"stg"})
+
+
 def test_a_report_without_tests_passes_the_gate(spark):
     raise_on_failures(spark.createDataFrame([], "test_name string, failing_rows long"))
 
@@ -131,13 +147,16 @@ def test_the_command_line_builds_and_serves_a_clean_mart(spark, tmp_path, capsys
     statement = "SELECT sum(payment_total) FROM mart.fact_order_item_arranged"
     assert cli.main(["sql", mart, statement]) == 0
     assert "42.5" in capsys.readouterr().out
+    assert cli.main(["sql", mart, "SELECT profit FROM mart.dim_date"]) == cli.BAD_INPUT
+    assert "`profit` cannot be resolved" in capsys.readouterr().err
 
     assert cli.main(["run", "year_month_rollup", mart, "--set=year=2018", "--save", saved]) == 0
     assert rows_of(spark.read.parquet(saved)) == [(2018, 5, 2, 42.5)]
 
     for _ in range(2):
         assert cli.main(["run", "dashboard_export", mart, f"--set=out_dir={mart}"]) == 0
-    documents = {path.stem: json.loads(path.read_text()) for path in Path(mart).glob("dashboard/*.json")}
+    published = Path(mart).glob("dashboard/*.json")
+    documents = {path.stem: json.loads(path.read_text()) for path in published}
     assert documents.pop("delivery_hist")[-1] == {"bin_start": 58.0, "bin_end": 60.0, "orders": 0}
     assert documents == {
         "state_totals": [

@@ -34,8 +34,9 @@ def test_a_write_replaces_the_table_and_its_catalog_entry(spark, tmp_path):
 
 def test_a_table_whose_write_broke_counts_as_missing(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
+    breaking = spark.range(9).selectExpr("if(id < 8, id, raise_error('broken')) n")
     with pytest.raises(Exception, match="broken"):
-        warehouse.write("layer.things", spark.range(9).selectExpr("if(id < 8, id, raise_error('broken')) n"))
+        warehouse.write("layer.things", breaking)
     with pytest.raises(MissingTableError, match="layer.things, layer.other.*salesmart refresh"):
         warehouse.require("layer.things", "layer.other")
 
@@ -85,8 +86,9 @@ def test_a_keyed_table_follows_a_dictionary(spark, tmp_path, snapshot_every):
     ]
     for batch_id, (rows, cleared) in enumerate(batches):
         assert table.next_batch_id() == batch_id
+        clear = frame(spark, *((key, 0) for key in cleared))
         for _ in range(2):
-            table.replace(batch_id, frame(spark, *rows), frame(spark, *((key, 0) for key in cleared)))
+            table.replace(batch_id, frame(spark, *rows), clear)
         assert_same_rows(rows_of(table.before(batch_id)), current)
         current = [row for row in current if row[0] not in {*cleared, *dict(rows)}] + rows
         assert_same_rows(rows_of(table.read()), current)

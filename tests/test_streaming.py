@@ -13,12 +13,20 @@ from salesmart.definitions import sql_definition
 from salesmart.plans.staging.review_files import REVIEW_COLUMNS
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
+from salesmart.streaming.arrivals import BatchFilter, each_key_once
 from salesmart.streaming.items import FactAppendJob, QualityReportJob
 from salesmart.streaming.order_changes import OrderStateJob, StalledOrdersJob, stream_stalled_orders
 from salesmart.streaming.reviews import OrderReviewMatchJob, ReviewFilesJob, stream_review_files
 from salesmart.streaming.totals import OrderWindowsJob, StateRevenueJob
 from tests.brute_force import read_upload
-from tests.support import assert_matches_sql, raw_table, read_raw, rows_of, write_raw
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    raw_table,
+    read_raw,
+    rows_of,
+    write_raw,
+)
 
 # Each job's streamed tables, and whether it also reads static ones.
 INPUTS = {
@@ -150,3 +158,24 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
         assert rows_of(job.result().select("order_status", "updates")) == [("created", 1)]
     finally:
         query.stop()
+
+
+def test_a_flood_of_copies_does_not_reach_the_state(spark, tmp_path):
+    flood = [change(n if n < 50 else 0, "o", 1, "created") for n in range(50_000)]
+    deliver(tmp_path, "order_updates", flood)
+    once = each_key_once(Staging(spark, str(tmp_path)).stream("order_updates"), "update_id")
+    writer = once.writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 50
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_a_batch_narrows_a_table_only_if_it_is_small_enough_to_broadcast(spark):
+    batch = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
+    rows = [("a",), (None,), ("b",)]
+    table = spark.createDataFrame(rows, "key string")
+    assert_same_rows(rows_of(BatchFilter(batch, max_rows=3).narrow(table, "key")), rows[:2])
+    assert_same_rows(rows_of(BatchFilter(batch, max_rows=2).narrow(table, "key")), rows)
