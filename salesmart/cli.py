@@ -99,7 +99,9 @@ def _job_parameters(job: Callable, given: dict[str, str]) -> dict[str, object]:
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
-    if args.save:
+    if args.explain:
+        result.explain("formatted")
+    elif args.save:
         result.write.parquet(args.save)
     else:
         result.show(args.rows, truncate=False)
@@ -151,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     for with_result in (sql, run):
         with_result.add_argument("--save", metavar="PATH", help="a new folder for the result")
         with_result.add_argument("--rows", type=int, default=40, help="rows to show otherwise")
+        with_result.add_argument("--explain", action="store_true", help="show the result's plan")
 
     commands.add_parser("list", help="Name every job.").set_defaults(handler=None)
     return parser

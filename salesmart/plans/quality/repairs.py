@@ -1,4 +1,4 @@
-"""What it would take to make the key tests pass: mistyped references and conflicting rows."""
+"""What it would take to make the key tests pass: mistyped ids and conflicting rows."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from salesmart.plans.quality.mart_tests import FACT_KEY
 from salesmart.sources.staging import Staging
 
 # Per key column: the table that defines its values, and the tables that refer to them.
-_REFERENCES = {
+_FOREIGN_KEYS = {
     "order_id": ("orders", ("order_items", "order_payments", "order_reviews")),
     "customer_id": ("customers", ("orders",)),
     "product_id": ("products", ("order_items",)),
@@ -19,7 +19,7 @@ _REFERENCES = {
 
 
 def qa_repairable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the unknown references that differ from a known id only in case or padding.
+    """List the unknown foreign keys that differ from a known id only in case or padding.
 
     Such rows drop out of the mart or fail its foreign-key tests although their target exists.
     A repair is proposed only where exactly one known id fits.
@@ -35,7 +35,7 @@ def qa_repairable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     form = F.lower(F.trim("raw_key"))
     defined, referring = [], []
-    for column, (owner, users) in _REFERENCES.items():
+    for column, (owner, users) in _FOREIGN_KEYS.items():
         defined.append(keys(owner, column).withColumn("form", form))
         referring += [keys(table, column) for table in users]
 

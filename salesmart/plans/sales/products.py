@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import row_count
 from salesmart.functions.money import cents
-from salesmart.operators.frames import stack
+from salesmart.operators.frames import overall, stack
 from salesmart.operators.ordered import OrderedGroups, group_sum, running_sum
 from salesmart.plans.mart.dimensions import with_category
 from salesmart.plans.mart.facts import read_fact
 from salesmart.sources.staging import Staging
 
+_SKETCH_GROUPS = 256
+
 
 def top_products_per_category(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The best-selling products of each category in each year, by the sum of their prices.
@@ -75,19 +77,23 @@ def product_revenue_pareto(
 
 
 def heavy_hitters(frame: DataFrame, column: str, min_share: float) -> DataFrame:
-    """The ids that hold ``min_share`` of a column's non-null rows, from a frequent-items sketch.
+    """The ids that hold ``min_share`` of a column's non-null rows, from frequent-items sketches.
 
-    One scan and no shuffle of ids: each task sends on a sketch of fixed size. Estimated
-    ``units`` are off by less than a tenth of ``min_share`` of the rows, so with the cut at three
-    quarters of it, every id at the full share is reported and none under half of it.
+    No ids are shuffled: each task sends on a sketch of fixed size. The sketches are merged in
+    several groups, so that no task receives them all, and the groups' estimates are added up.
+    Estimated ``units`` are off by less than a tenth of ``min_share`` of the rows, so with the
+    cut at three quarters of it, every id at the full share is reported and none under half of it.
     """
-    listed, tracked = math.ceil(2 / min_share), math.ceil(40 / min_share)
-    sketched = frame.where(F.col(column).isNotNull()).agg(
-        F.call_function("approx_top_k", F.col(column), F.lit(listed), F.lit(tracked)).alias("top"),
-        row_count().alias("total_units"),
+    tracked = F.lit(math.ceil(40 / min_share))
+    sketch = F.call_function("approx_top_k", F.col(column), tracked, tracked)
+    groups = frame.where(F.col(column).isNotNull()).groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+    estimates = groups.agg(sketch.alias("top")).select(F.inline("top").alias("entity_id", "units"))
+    return (
+        estimates.groupBy("entity_id")
+        .agg(F.sum("units").alias("units"))
+        .withColumn("total_units", overall(frame, F.count(column)))
+        .where(F.col("units") >= F.col("total_units") * (0.75 * min_share))
     )
-    estimates = sketched.select(F.inline("top").alias("entity_id", "units"), "total_units")
-    return estimates.where(F.col("units") >= F.col("total_units") * (0.75 * min_share))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:

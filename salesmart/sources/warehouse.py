@@ -34,6 +34,7 @@ class Warehouse:
         self.prefix = prefix
         self.run_id = run_id
         self._catalog_lock = Lock()
+        self._known_layers: set[str] = set()
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
@@ -124,10 +125,12 @@ class Warehouse:
 
     def _create_namespace(self, table: str) -> None:
         layer = table.partition(".")[0]
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.catalog_name(layer)} "
-            f"LOCATION {_sql_string(self.path(layer))}"
-        )
+        if layer not in self._known_layers:
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {self.catalog_name(layer)} "
+                f"LOCATION {_sql_string(self.path(layer))}"
+            )
+            self._known_layers.add(layer)
 
 
 def _sql_string(text: str) -> str:

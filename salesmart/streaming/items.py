@@ -71,7 +71,7 @@ class FactAppendJob(StreamJob):
 class QualityReportJob(StreamJob):
     """Keeps the seven test results current without testing any fact row twice.
 
-    Six tests judge each row on its own, so their counts add up over batches. The key test
+    Six tests look at each row on its own, so their counts add up over batches. The key test
     needs memory, and looks each batch's keys up in ``key_counts``.
     """
 

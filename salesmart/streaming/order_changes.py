@@ -72,7 +72,7 @@ class StalledOrdersJob(StreamJob):
         return each_key_once(status_changes(updates), "update_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Judge afresh the orders that changed, and those whose patience this batch used up."""
+        """Re-examine the orders that changed, and those whose patience this batch used up."""
         is_open = F.col("status").isin(*OPEN_STATUSES)
         deadline = F.col("changed_at") + F.make_dt_interval(F.lit(self.patience_days))
         history = self.changes.append(batch_id, batch)

@@ -152,6 +152,8 @@ def test_the_command_line_builds_and_serves_a_clean_mart(spark, tmp_path, capsys
 
     assert cli.main(["run", "year_month_rollup", mart, "--set=year=2018", "--save", saved]) == 0
     assert rows_of(spark.read.parquet(saved)) == [(2018, 5, 2, 42.5)]
+    assert cli.main(["run", "year_month_rollup", mart, "--explain"]) == 0
+    assert "GreaterThanOrEqual(purchase_date_key,2018-01-01)" in capsys.readouterr().out
 
     for _ in range(2):
         assert cli.main(["run", "dashboard_export", mart, f"--set=out_dir={mart}"]) == 0
