@@ -47,7 +47,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
 def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the data tests on a stored mart, and exit with 3 if any fails."""
     warehouse = Warehouse(spark, args.warehouse)
-    results = mart_tests.store_test_results(open_mart(warehouse), warehouse)
+    results = warehouse.write(mart_tests.TEST_RESULTS, mart_tests.run_tests(open_mart(warehouse)))
     mart_tests.as_report(results).orderBy("report_order").show(truncate=False)
     mart_tests.raise_on_failures(results)
     return 0

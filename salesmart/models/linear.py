@@ -18,6 +18,8 @@ from salesmart.sources import files
 
 # Just enough ridge penalty to keep correlated or perfectly separating features finite.
 _PENALTY = 1e-3
+# Each iteration is a pass over all examples, and finer steps no longer improve the ranking.
+_TOLERANCE = 1e-4
 
 
 def log_scale(value: ColumnOrName) -> Column:
@@ -69,9 +71,10 @@ class LinearModel:
             target.cast("double").alias("label"),
         )
         if logistic:
-            fitted = LogisticRegression(family="binomial", regParam=_PENALTY).fit(examples)
+            regression = LogisticRegression(family="binomial", regParam=_PENALTY, tol=_TOLERANCE)
         else:
-            fitted = GeneralizedLinearRegression(regParam=_PENALTY).fit(examples)
+            regression = GeneralizedLinearRegression(regParam=_PENALTY)
+        fitted = regression.fit(examples)
         return cls(features, fitted.coefficients.toArray().tolist(), fitted.intercept, logistic)
 
     @classmethod

@@ -23,6 +23,7 @@ def _names(keys: str | Sequence[str]) -> list[str]:
 
 def _shuffled_afresh(frame: DataFrame, keys: list[str]) -> DataFrame:
     """The same rows, but no longer known to be partitioned by the keys."""
+    # greatest(key, key) equals the key, and unlike an alias or a cast the optimizer keeps it.
     return frame.withColumns({key: F.greatest(key, key) for key in keys})
 
 

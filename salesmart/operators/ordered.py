@@ -3,7 +3,7 @@
 A window function sorts each group in a single task, so a group with a third of all rows, or a
 ranking with no groups at all, runs on one core. Here the rows of large groups are
 range-partitioned into *slices* of even size. Windows run within slices, and what a slice needs
-from the others, a sum or a neighbouring value, reaches it through a table of a few rows per
+from the others, a sum or a neighbouring value, reaches it through a table of one row per group and
 slice. Small groups stay whole and cost no more than a plain window.
 
     ranked = OrderedGroups.of(sales, ["shop"], ["day"]).with_columns(
@@ -33,8 +33,8 @@ class Scan:
 
     ``summarize`` reduces a group's rows in one slice, given their sort key. ``carry`` turns the
     summaries of a group's slices into what each slice needs from the others. ``finish`` gives a
-    row's result from its own slice and that carried value, which is null for a group that lies
-    within one slice.
+    row's result from its own slice and that carried value, which is null for a group that was
+    left whole.
     """
 
     summarize: Callable[[Column], Column]
@@ -51,6 +51,15 @@ def running_sum(value: ColumnOrName) -> Scan:
     )
 
 
+def running_max(value: ColumnOrName) -> Scan:
+    """The greatest non-null value among the group's rows up to and including this one."""
+    return Scan(
+        lambda _: F.max(value),
+        lambda maxima, slices: F.max(maxima).over(slices.rowsBetween(_FIRST, -1)),
+        lambda carried, rows: F.greatest(carried, F.max(value).over(rows.rowsBetween(_FIRST, 0))),
+    )
+
+
 def group_sum(value: ColumnOrName) -> Scan:
     """The sum of a value over all the group's rows."""
     return Scan(
@@ -108,14 +117,22 @@ class OrderedGroups:
     def all_sliced(
         cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]
     ) -> "OrderedGroups":
-        """Slice a frame without measuring its groups, which saves a pass if they are large.
+        """Slice a frame without measuring its groups, which saves a pass if they are few."""
+        ranged = frame.repartitionByRange(*keys, *order)
+        cut = cls.sliced_by(ranged, keys, order, F.spark_partition_id())
+        return replace(cut, is_split=len(cut.sliced.inputFiles()) > 1)
 
-        Range boundaries come from a sample and could differ on a retry, so the sliced rows are
-        written once and every later step reads that copy.
+    @classmethod
+    def sliced_by(
+        cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], number: Column
+    ) -> "OrderedGroups":
+        """Slice a frame by a ``number`` from 0 up that never falls along a group's order.
+
+        Slices that come from a sample or from file splits could differ on a second reading, so
+        the rows are written once and every later step reads that copy.
         """
-        ranged = frame.repartitionByRange(*keys, *order)
-        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(sliced, tuple(keys), tuple(order), is_split=len(sliced.inputFiles()) > 1)
+        sliced = materialize(frame.withColumn(_SLICE, number))
+        return cls(sliced, tuple(keys), tuple(order), is_split=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -130,8 +147,8 @@ class OrderedGroups:
         """Add one column per scan."""
         carried = {f"_carried_{name}": scan for name, scan in scans.items()}
         if self.is_split:
-            # At most two rows per slice, however large the data: safe to broadcast.
-            carry = F.broadcast(self._carry(carried))
+            # Once stored, this small table has a known size, by which Spark broadcasts it.
+            carry = materialize(self._carry(carried))
             rows = null_safe_join(self.sliced, carry, [_SLICE, *self.keys], "left")
         else:
             rows = self.sliced.withColumns(dict.fromkeys(carried, F.lit(None)))
@@ -142,13 +159,8 @@ class OrderedGroups:
         return replace(self, sliced=rows.withColumns(results).drop(*carried))
 
     def _carry(self, scans: dict[str, Scan]) -> DataFrame:
-        """What each part of a group that spans several slices needs from its other parts."""
+        """What each part of a sliced group needs from its other parts."""
         spanning = self.sliced.where(F.col(_SLICE) != _WHOLE_GROUP)
-        if self.keys:
-            # A group that continues into another slice is that slice's first group.
-            firsts = spanning.groupBy(_SLICE).agg(F.min(F.struct(*self.keys)).alias("first"))
-            firsts = F.broadcast(firsts.select("first.*"))
-            spanning = null_safe_join(spanning, firsts, self.keys, "left_semi")
         sort_key = F.struct(*self.order)
         summaries = spanning.groupBy(_SLICE, *self.keys).agg(
             *(scan.summarize(sort_key).alias(name) for name, scan in scans.items())

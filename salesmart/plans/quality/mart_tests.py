@@ -82,9 +82,9 @@ def dimension_keys(staging: Staging) -> dict[str, DataFrame]:
     }
 
 
-def store_test_results(mart: Mart, warehouse: Warehouse) -> DataFrame:
-    """Run the tests in one scan of the fact, and replace the stored results with theirs."""
-    return warehouse.write(TEST_RESULTS, checks.count_failures(mart[FACT], fact_tests(mart)))
+def run_tests(mart: Mart) -> DataFrame:
+    """``test_name`` and ``failing_rows`` of the seven tests, from one scan of the fact."""
+    return checks.count_failures(mart[FACT], fact_tests(mart))
 
 
 def raise_on_failures(results: DataFrame) -> None:
@@ -94,9 +94,9 @@ def raise_on_failures(results: DataFrame) -> None:
         raise QualityGateError(failed)
 
 
-def enforce_gate(mart: Mart, warehouse: Warehouse) -> None:
-    """Test a mart and raise if it fails. The results are stored first and outlive the error."""
-    raise_on_failures(store_test_results(mart, warehouse))
+def enforce_gate(results: DataFrame, warehouse: Warehouse) -> None:
+    """Raise if a test failed. The results first replace the stored ones, and outlive the error."""
+    raise_on_failures(warehouse.write(TEST_RESULTS, results))
 
 
 def with_status(results: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def qa_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Run the seven data tests, store their results, and report each as passed or failed."""
     staging = Staging(spark, data_dir)
     mart = dimension_keys(staging) | {FACT: read_fact(staging)}
-    return as_report(store_test_results(mart, Warehouse.at(spark, out_dir)))
+    return as_report(Warehouse.at(spark, out_dir).write(TEST_RESULTS, run_tests(mart)))
 
 
 def qa_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import row_count
-from salesmart.operators.checks import passing_rows, with_failed_tests
-from salesmart.operators.frames import gather, stack
+from salesmart.operators import checks
+from salesmart.operators.frames import gather
+from salesmart.operators.joins import skew_join
 from salesmart.plans.mart.facts import FACT, stored_fact
 from salesmart.plans.mart.star import Mart
 from salesmart.plans.quality.mart_tests import (
+    FACT_KEY,
     QA_LAYER,
     TEST_NAMES,
     TESTED_COLUMNS,
@@ -19,32 +21,35 @@ from salesmart.plans.quality.mart_tests import (
     enforce_gate,
     fact_tests,
 )
-from salesmart.session import run_together
+from salesmart.sources.scratch import materialize
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
 
 
-def split_fact(mart: Mart) -> tuple[DataFrame, DataFrame]:
-    """The rows of a stored fact that pass every test, and the others with their ``reasons``.
+def split_fact(mart: Mart, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Store and return the rows of a stored fact that pass every test, and the quarantined rest.
 
-    Reasons are the failed tests' codes in alphabetical order, joined by commas. All rows of a
-    repeated key are set aside, since nothing tells which of them is right.
+    Quarantined rows carry ``reasons``: the failed tests' codes in alphabetical order, joined by
+    commas. All rows of a repeated key are set aside, since nothing tells which of them is right.
+    That also lets one join on the key separate the clean rows.
     """
+    fact, key = mart[FACT], FACT_KEY.columns
     codes = {name: code for code, name in TEST_NAMES.items()}
     tests = [replace(test, name=codes[test.name]) for test in fact_tests(mart)]
-    judged = with_failed_tests(mart[FACT], tests).withColumnRenamed("failed_tests", "reasons")
-    return judged.where("reasons = ''").drop("reasons"), judged.where("reasons != ''")
+    flagged = checks.with_failed_tests(fact, tests, materialize(checks.failing_keys(fact, tests)))
+    failed = flagged.where("failed_tests != ''").withColumnRenamed("failed_tests", "reasons")
+    quarantined = warehouse.write(f"{QA_LAYER}.fact_quarantine", failed)
+
+    clean = skew_join(fact, quarantined.select(*key).distinct(), key, "left_anti", null_safe=True)
+    return warehouse.write(f"{QA_LAYER}.fact_clean", clean), quarantined
 
 
 def fact_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a clean fact and a quarantine, and total their rows by combination of reasons."""
     staging = Staging(spark, data_dir)
-    clean, quarantined = split_fact(dimension_keys(staging) | {FACT: stored_fact(staging)})
-    stored = Warehouse.at(spark, out_dir).write_all(
-        QA_LAYER, {"fact_clean": clean, "fact_quarantine": quarantined}
-    )
-    passed = stored["fact_clean"].withColumn("reasons", F.lit("clean"))
-    return gather("reasons", passed, stored["fact_quarantine"]).agg(
+    mart = dimension_keys(staging) | {FACT: stored_fact(staging)}
+    clean, quarantined = split_fact(mart, Warehouse.at(spark, out_dir))
+    return gather("reasons", clean.withColumn("reasons", F.lit("clean")), quarantined).agg(
         row_count().alias("fact_rows"),
         F.count_distinct("order_id").alias("orders"),
         F.sum("item_price").alias("item_total"),
@@ -57,16 +62,18 @@ def qa_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
     Each candidate's test results are stored in a warehouse of its own below ``out_dir``.
     """
     staging, parent = Staging(spark, data_dir), Warehouse.at(spark, out_dir)
-    mart = dimension_keys(staging) | {FACT: stored_fact(staging, TESTED_COLUMNS)}
+    tests, fact = fact_tests(dimension_keys(staging)), stored_fact(staging, TESTED_COLUMNS)
+    failing = materialize(checks.failing_keys(fact, tests))
+    cleaned = materialize(checks.with_failed_tests(fact, tests, failing).where("failed_tests = ''"))
 
-    def verdict(candidate: str, fact: DataFrame) -> DataFrame:
+    def verdict(candidate: str, rows: DataFrame, results: DataFrame) -> DataFrame:
         warehouse = Warehouse(spark, parent.path(candidate), prefix=f"{parent.prefix}{candidate}_")
         failed_tests, message = [], None
         try:
-            enforce_gate(mart | {FACT: fact}, warehouse)
+            enforce_gate(results, warehouse)
         except QualityGateError as error:
             failed_tests, message = error.failed_tests, str(error)
-        return fact.agg(
+        return rows.agg(
             F.lit(candidate).alias("candidate"),
             row_count().alias("fact_rows"),
             F.lit(len(failed_tests)).cast("long").alias("failed_tests"),
@@ -74,8 +81,5 @@ def qa_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
             F.lit(message).cast("string").alias("message"),
         )
 
-    candidates = [
-        lambda: verdict("as_built", mart[FACT]),
-        lambda: verdict("cleaned", passing_rows(mart[FACT], fact_tests(mart))),
-    ]
-    return stack(run_together(spark, candidates))
+    as_built = verdict("as_built", fact, checks.tally(failing, tests))
+    return as_built.union(verdict("cleaned", cleaned, checks.count_failures(cleaned, tests)))

@@ -1,15 +1,24 @@
 """Sales precomputed at every combination of month, customer state and category."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import row_count
 from salesmart.functions.dates import year_month
 from salesmart.plans.mart.dimensions import with_category, with_customer
 from salesmart.plans.mart.facts import item_sums, with_order
 from salesmart.plans.mart.orders import PERSON, unique_orders
 from salesmart.sources.staging import Staging
 
+_DIMENSIONS = ("year_month", "customer_state", "category")
+_ADDITIVE = ("order_items", "orders", "item_revenue")
+# The person counts of the four levels, each with what it keeps apart beside the category.
+_COUNTED_ONCE = {
+    "per_cell": ("year_month", "customer_state"),
+    "per_month": ("year_month",),
+    "per_state": ("customer_state",),
+    "overall": (),
+}
+
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items, distinct orders, distinct persons and revenue at all eight levels of the cube.
@@ -28,23 +37,43 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = orders.withColumn("year_month", year_month("purchase_date_key"))
     sold = with_order(parts.agg(*item_sums()), orders, "order_items", "item_revenue")
 
-    dimensions = ["year_month", "customer_state", "category"]
-    levels = [dimensions, ["year_month", "category"], ["customer_state", "category"], ["category"]]
+    cells = _finest_cells(sold.withColumn("orders", F.lit(1)))
+    month, state, category = _DIMENSIONS
+    levels = [_DIMENSIONS, [month, category], [state, category], [category]]
+    totalled = F.grouping(month) * 2 + F.grouping(state)
     # A real category is never null, so null marks the rows that cover all categories.
-    rolled_up = (
-        F.grouping("year_month") * 4
-        + F.grouping("customer_state") * 2
-        + F.col("category").isNull().cast("int")
-    )
-    persons = sold.groupingSets([[PERSON, *level] for level in levels], PERSON, *dimensions).agg(
+    rolled_up = totalled * 2 + F.col(category).isNull().cast("int")
+    cube = cells.groupingSets(levels, *_DIMENSIONS).agg(
         rolled_up.alias("rolled_up"),
-        F.sum("order_items").alias("order_items"),
-        row_count().alias("orders"),
-        F.sum("item_revenue").alias("item_revenue"),
+        *_sums(*_ADDITIVE),
+        F.array(*map(F.sum, _COUNTED_ONCE))[totalled].alias("persons"),
+    )
+    return cube.select(
+        "rolled_up", *_DIMENSIONS, "order_items", "orders", "persons", "item_revenue"
     )
-    return persons.groupBy("rolled_up", *dimensions).agg(
-        F.sum("order_items").alias("order_items"),
-        F.sum("orders").alias("orders"),
-        F.count(PERSON).alias("persons"),
-        F.sum("item_revenue").alias("item_revenue"),
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _finest_cells(sold: DataFrame) -> DataFrame:
+    """Totals per month, state and category, with person counts that can be added up too.
+
+    For each coarser level, a person is counted in only the first of the cells that it merges.
+    The windows see at most one row per month and state, however much a person bought.
+    """
+    bought = sold.groupBy(PERSON, *_DIMENSIONS).agg(*_sums(*_ADDITIVE))
+
+    def counts_here(kept: tuple[str, ...]) -> Column:
+        is_counted = F.col(PERSON).isNotNull()
+        if merged := [name for name in _COUNTED_ONCE["per_cell"] if name not in kept]:
+            cells = Window.partitionBy(PERSON, "category", *kept).orderBy(*merged)
+            is_counted &= F.row_number().over(cells) == 1
+        return is_counted.cast("int")
+
+    # One shuffle serves all three windows.
+    flagged = bought.repartition(PERSON, "category").withColumns(
+        {name: counts_here(kept) for name, kept in _COUNTED_ONCE.items()}
     )
+    return flagged.groupBy(*_DIMENSIONS).agg(*_sums(*_ADDITIVE, *_COUNTED_ONCE))

@@ -51,6 +51,12 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
         assert export.selectExpr("spark_partition_id()").distinct().count() > 10
 
 
+def test_a_stray_quote_does_not_gather_the_rest_of_a_large_file(spark, tmp_path):
+    (tmp_path / "large.csv").write_text('a,b\n1,5" screen\n' + "2,plain\n" * 20_000)
+    with session_settings(spark, SPLIT_FILES), pytest.raises(Exception, match="never closed in"):
+        read_export(spark, str(tmp_path), ["a"], 0, max_record_bytes=50_000).collect()
+
+
 def test_a_compressed_export_is_read(spark, tmp_path):
     (tmp_path / "x.csv.gz").write_bytes(gzip.compress(b'a,b\n"",2\n'))
     assert rows_of(read_export(spark, str(tmp_path / "x.csv.gz"), ["a"])) == [(None, "2")]

@@ -14,7 +14,14 @@ from salesmart.operators.effects import NotConvergedError, two_way_effects
 from salesmart.operators.groups import split_by_size
 from salesmart.operators.history import latest_events, versions
 from salesmart.operators.joins import lookup, skew_join, with_keys_of
-from salesmart.operators.ordered import OrderedGroups, following, group_sum, previous, running_sum
+from salesmart.operators.ordered import (
+    OrderedGroups,
+    following,
+    group_sum,
+    previous,
+    running_max,
+    running_sum,
+)
 from salesmart.operators.pairs import repeated_pairs
 from salesmart.operators.percentiles import Percentile, exact_percentiles, median
 from salesmart.session import session_settings
@@ -81,12 +88,14 @@ def test_scans_reach_across_slices(events, groups):
         total=group_sum(amount),
         before=previous("value"),
         after=following("value"),
+        highest=running_max(amount),
     )
 
     expected = []
     for group, values in groups.items():
         sums, padded = list(accumulate(value or 0 for value in values)), [None, *values, None]
-        expected += [(group, n, s, sums[-1], padded[n], padded[n + 2]) for n, s in enumerate(sums)]
+        for n, highest in enumerate(accumulate((value or 0 for value in values), max)):
+            expected.append((group, n, sums[n], sums[-1], padded[n], padded[n + 2], highest))
     assert ordered.is_split
     assert_same_rows(rows_of(scanned.rows.drop("time", "value")), expected)
 
@@ -230,8 +239,8 @@ def test_data_tests_count_list_and_flag_the_same_failures(spark):
     for test, failures in zip(tests, listed, strict=True):
         assert_same_rows(rows_of(test.failures(frame)), failures)
 
-    flagged = checks.with_failed_tests(frame, tests).select("amount", "failed_tests")
-    assert dict(rows_of(flagged)) == {
+    flagged = checks.with_failed_tests(frame, tests, checks.failing_keys(frame, tests))
+    assert dict(rows_of(flagged.select("amount", "failed_tests"))) == {
         5.0: "unique",
         -1.0: "positive,unique",
         None: "known,unique",
