@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import row_count
 from salesmart.models import DEFAULT_CUTOFF
-from salesmart.operators.frames import overall, stack
-from salesmart.operators.joins import skew_join
+from salesmart.operators.frames import gather, overall, stack
+from salesmart.operators.joins import null_safe_join, skew_join
 from salesmart.operators.ordered import OrderedGroups, following, group_sum, running_sum
 from salesmart.plans.mart.orders import PERSON, of_known_persons, unique_orders
 from salesmart.sources.scratch import materialize
@@ -39,7 +39,7 @@ def recommend(purchases: DataFrame, top: int) -> DataFrame:
     ordered = OrderedGroups.of(purchases, ["person"], ["bought_at", "item"])
     linked = ordered.with_columns(next_item=following("item"), owned=group_sum(F.lit(1)))
     chains = materialize(linked.rows).withColumn("depth", F.col("owned") + top)
-    suggestions = _suggestions(chains)
+    suggestions = materialize(_suggestions(chains))
     owns_few = F.col("owned") <= _FEW_PRODUCTS
     return _merge_in_rows(chains.where(owns_few), suggestions, top).unionByName(
         _merge_across_tasks(chains.where(~owns_few), suggestions, top)
@@ -101,26 +101,39 @@ def _tier(place: str) -> Column:
     return F.greatest(F.ceil(F.log2(place)) - 4, F.lit(0))
 
 
+def _new_offers(requests: DataFrame, suggestions: DataFrame, chains: DataFrame) -> DataFrame:
+    """Of each requested source's first ``depth`` suggestions, those that the person lacks.
+
+    They are fetched in tiers of places, so a bestseller's buyers are not matched with all that
+    it suggests.
+    """
+    asked = requests.withColumn("tier", F.explode(F.sequence(F.lit(0), _tier("depth"))))
+    tiers = suggestions.withColumn("tier", _tier("place"))
+    offers = skew_join(asked, tiers, ["source", "tier"], null_safe=True).where("place <= depth")
+    return skew_join(offers, chains, ["person", "item"], "left_anti").select(
+        "person", "source", "item", "negated_score"
+    )
+
+
 def _merge_across_tasks(chains: DataFrame, suggestions: DataFrame, top: int) -> DataFrame:
     """The lists of persons with any number of products, with one row per offer.
 
-    Suggestions are fetched in tiers of places, so a bestseller's buyers are not matched with
-    all that it suggests.
+    A source's first few suggestions usually hold ``top`` new products, and then none of its
+    others can matter. Only the remaining sources are read to the person's full depth.
     """
     owned = chains.select("person", "depth", F.col("item").alias("source"))
-    for_popularity = chains.where("next_item IS NULL").select("person", "depth")
-    requests = stack([owned, for_popularity]).withColumn(
-        "tier", F.explode(F.sequence(F.lit(0), _tier("depth")))
+    requests = stack([owned, chains.where("next_item IS NULL").select("person", "depth")])
+    shallow = requests.withColumn("depth", F.lit(top + _FEW_PRODUCTS))
+    offers = materialize(_new_offers(shallow, suggestions, chains))
+    enough = offers.groupBy("person", "source").count().where(F.col("count") >= top)
+    deep = null_safe_join(requests, enough, ["person", "source"], "left_anti")
+    scores = gather(["person", "item"], offers, _new_offers(deep, suggestions, chains)).agg(
+        (-F.min("negated_score")).alias("score")
     )
-    tiers = suggestions.withColumn("tier", _tier("place"))
-    offers = skew_join(requests, tiers, ["source", "tier"], null_safe=True).where("place <= depth")
-    scores = offers.groupBy("person", "item").agg((-F.min("negated_score")).alias("score"))
 
     # Spark applies the rank limit in every task before the shuffle.
     best_first = Window.partitionBy("person").orderBy(F.desc("score"), "item")
-    ranked = scores.join(chains, ["person", "item"], "left_anti").select(
-        "person", F.row_number().over(best_first).alias("rank"), "item", "score"
-    )
+    ranked = scores.select("person", F.row_number().over(best_first).alias("rank"), "item", "score")
     return ranked.where(F.col("rank") <= top)
 
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import row_count
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
@@ -21,6 +23,16 @@ def gather(keys: str | Sequence[str], *frames: DataFrame) -> GroupedData:
     return stack(frames).groupBy([keys] if isinstance(keys, str) else list(keys))
 
 
+def one_row_per_key(table: DataFrame, key: str) -> DataFrame:
+    """Each row once, with its number of ``copies``, where rows that share the key are identical.
+
+    Unlike ``distinct``, this lets Spark skip unused columns, and leaves the rows partitioned by
+    the key for a join that follows.
+    """
+    others = (F.first(name).alias(name) for name in table.columns if name != key)
+    return table.groupBy(key).agg(*others, row_count().alias("copies"))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
     """Constant rows, such as the names of tests or bins, built without a Python worker."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]

@@ -9,9 +9,9 @@ from salesmart.functions.columns import row_count
 from salesmart.functions.dates import SECONDS_PER_DAY, seconds_between
 from salesmart.functions.money import two_decimals
 from salesmart.operators.frames import gather, in_order, stack
-from salesmart.operators.joins import skew_join
 from salesmart.plans.kpis.categories import top_category_names
 from salesmart.plans.kpis.retention import MAX_OFFSET, cohort_matrix_person
+from salesmart.plans.mart.dimensions import unique_customers
 from salesmart.plans.mart.orders import PERSON, unique_orders
 from salesmart.session import run_together
 from salesmart.sources.json_documents import read_scalars, write_document
@@ -29,17 +29,21 @@ def state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = staging.typed("order_payments").groupBy("order_id")
     paid = payments.agg(F.sum(F.col("payment_value").try_cast("decimal(24,6)")).alias("paid"))
     orders = unique_orders(staging).join(paid, "order_id", "left")
-    orders = orders.withColumn(
-        "seconds", seconds_between("order_purchase_ts", "order_delivered_customer_ts")
+    seconds = seconds_between("order_purchase_ts", "order_delivered_customer_ts")
+    customers = orders.groupBy("customer_id").agg(
+        row_count().alias("orders"),
+        F.sum("paid").alias("paid"),
+        F.count(seconds).alias("deliveries"),
+        F.sum(seconds).alias("seconds"),
     )
-    customers = staging.typed("customers").select("customer_id", PERSON, "customer_state")
-    states = skew_join(orders, customers.distinct(), "customer_id").groupBy("customer_state")
+    states = customers.join(unique_customers(staging), "customer_id").groupBy("customer_state")
+    mean_days = two_decimals(F.sum("seconds"), F.sum("deliveries") * SECONDS_PER_DAY)
     totals = states.agg(
         two_decimals(F.sum("paid")).alias("revenue"),
-        row_count().alias("orders"),
+        F.sum("orders").alias("orders"),
         F.count_distinct(PERSON).alias("customers"),
-        two_decimals(F.sum("paid"), row_count()).alias("aov"),
-        two_decimals(F.sum("seconds"), F.count("seconds") * SECONDS_PER_DAY).alias("delivery_days"),
+        two_decimals(F.sum("paid"), F.sum("orders")).alias("aov"),
+        mean_days.alias("delivery_days"),
     )
     return in_order(totals, F.desc("revenue"), F.asc_nulls_last("customer_state"))
 

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import year_month
 from salesmart.operators.cohorts import activity_rows, cohort_activity
 from salesmart.operators.frames import in_order
-from salesmart.plans.mart.dimensions import with_customer
-from salesmart.plans.mart.orders import PERSON, unique_orders
+from salesmart.plans.mart.orders import PERSON, purchase_days, unique_orders
 from salesmart.sources.staging import Staging
 
 MAX_OFFSET = 12
@@ -47,7 +46,6 @@ def cohort_matrix_person(
     A returning buyer often gets a new customer record, so persons show retention that customer
     ids hide.
     """
-    staging = Staging(spark, data_dir)
-    orders = with_customer(staging.typed("orders"), staging, PERSON)
-    activity = cohort_activity(orders, PERSON, "order_purchase_ts", max_offset)
+    purchases = purchase_days(Staging(spark, data_dir))
+    activity = cohort_activity(purchases, PERSON, "purchase_date_key", max_offset)
     return activity_rows(activity, max_offset).withColumnRenamed("active", "active_customers")

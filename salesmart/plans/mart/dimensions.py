@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_of, each_day, year_month
 from salesmart.functions.text import label
-from salesmart.operators.frames import overall
+from salesmart.operators.frames import one_row_per_key, overall
 from salesmart.operators.joins import lookup, skew_join
 from salesmart.sources.staging import Staging
 
@@ -80,6 +80,11 @@ def calendar_span(staging: Staging) -> tuple[Column, Column]:
     )
 
 
+def unique_customers(staging: Staging) -> DataFrame:
+    """Each customer record once, for a plain join with rows already summed per customer."""
+    return one_row_per_key(staging.typed("customers"), "customer_id").drop("copies")
+
+
 def with_customer(rows: DataFrame, staging: Staging, *columns: str) -> DataFrame:
     """Add columns of each row's customer; null if the customer is unknown."""
     return lookup(rows, staging.typed("customers"), "customer_id", *columns)

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import or_zero, row_count
+from salesmart.functions.columns import or_zero
 from salesmart.functions.dates import date_of, days_between
 from salesmart.functions.money import cents
-from salesmart.plans.mart.dimensions import with_customer
+from salesmart.operators.frames import one_row_per_key
+from salesmart.plans.mart.dimensions import unique_customers, with_customer
 from salesmart.sources.staging import Staging
 
 PERSON = "customer_unique_id"
@@ -27,13 +28,8 @@ def unique_orders(staging: Staging) -> DataFrame:
     often in the fact. ``delivery_days`` is the fractional time from purchase to delivery, and
     ``is_late`` says whether delivery fell on a later date than promised.
     """
-    orders = staging.typed("orders")
-    once = orders.groupBy("order_id").agg(
-        *(F.first(name).alias(name) for name in orders.columns if name != "order_id"),
-        row_count().alias("copies"),
-    )
     delivered = "order_delivered_customer_ts"
-    return once.withColumns(
+    return one_row_per_key(staging.typed("orders"), "order_id").withColumns(
         {
             "purchase_date_key": date_of("order_purchase_ts"),
             "delivery_days": days_between("order_purchase_ts", delivered),
@@ -56,9 +52,14 @@ def of_known_persons(orders: DataFrame, staging: Staging, *customer_columns: str
 
 
 def purchase_days(staging: Staging) -> DataFrame:
-    """The person and ``purchase_date_key`` of every order row that has both, repeats included."""
-    orders = staging.typed("orders").withColumn("purchase_date_key", date_of("order_purchase_ts"))
-    return of_known_persons(orders, staging).select(PERSON, "purchase_date_key")
+    """The days on which each person bought, once for each of their customer records.
+
+    Orders are reduced to days first, so even the busiest record brings few rows to the join.
+    """
+    day = date_of("order_purchase_ts").alias("purchase_date_key")
+    days = staging.typed("orders").select("customer_id", day).distinct()
+    bought = days.join(unique_customers(staging), "customer_id")
+    return bought.select(PERSON, "purchase_date_key").dropna()
 
 
 def payment_total() -> Column:
