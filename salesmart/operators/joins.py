@@ -9,6 +9,7 @@ in one task. :func:`skew_join` meets both conditions.
 Nothing here forces a broadcast. Spark broadcasts a side when its size, from file statistics or
 measured at run time, is under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles otherwise.
 Between frames that both hold one row per key, a plain ``join`` is safe and saves a shuffle.
+Joins of large stored tables use :mod:`salesmart.operators.salting` instead.
 """
 
 from collections.abc import Sequence

@@ -10,6 +10,7 @@ from salesmart.operators.joins import skew_join
 from salesmart.operators.percentiles import Percentile, exact_percentiles, median
 from salesmart.plans.delivery.places import build_zip_centroids, with_position
 from salesmart.plans.mart.dimensions import with_customer, with_seller
+from salesmart.plans.mart.facts import ITEMS_WITH_ORDERS
 from salesmart.plans.mart.orders import unique_orders
 from salesmart.sources.scratch import materialize
 from salesmart.sources.staging import Staging
@@ -77,10 +78,11 @@ def freight_by_distance(spark: SparkSession, data_dir: str, band_km: int = 100)
     orders = orders.withColumn(
         "delivery_days", days_between("order_purchase_ts", "order_delivered_customer_ts")
     )
-    shipments = skew_join(
+    shipments = staging.join(
         with_position(items, centroids, "seller"),
         with_position(orders, centroids, "customer"),
         "order_id",
+        sources=ITEMS_WITH_ORDERS,
     ).withColumn("km", distance_km("seller_position", "customer_position"))
 
     band_start = (F.floor(F.col("km") / band_km) * band_km).cast("int")

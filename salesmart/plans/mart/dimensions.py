@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import date_of, each_day, year_month
 from salesmart.functions.text import label
 from salesmart.operators.frames import one_row_per_key, overall
-from salesmart.operators.joins import lookup, skew_join
+from salesmart.operators.joins import skew_join
 from salesmart.sources.staging import Staging
 
 PRODUCT_MEASURES = (
@@ -86,18 +86,21 @@ def unique_customers(staging: Staging) -> DataFrame:
 
 
 def with_customer(rows: DataFrame, staging: Staging, *columns: str) -> DataFrame:
-    """Add columns of each row's customer; null if the customer is unknown."""
-    return lookup(rows, staging.typed("customers"), "customer_id", *columns)
+    """Add columns of each order's customer; null if the customer is unknown."""
+    customers = unique_customers(staging).select("customer_id", *columns)
+    return staging.join(rows, customers, "customer_id", "left", sources=("orders", "customers"))
 
 
 def with_seller(rows: DataFrame, staging: Staging, *columns: str) -> DataFrame:
-    """Add columns of each row's seller; null if the seller is unknown."""
-    return lookup(rows, staging.typed("sellers"), "seller_id", *columns)
+    """Add columns of each item's seller; null if the seller is unknown."""
+    sellers = staging.typed("sellers").select("seller_id", *columns).distinct()
+    return staging.join(rows, sellers, "seller_id", "left", sources=("order_items", "sellers"))
 
 
 def with_category(rows: DataFrame, staging: Staging) -> DataFrame:
-    """Add ``category``: the English label of each row's product, 'unknown' if there is none."""
-    named = lookup(rows, build_dim_product(staging), "product_id", "category_en")
+    """Add ``category``: the English label of each item's product, 'unknown' without one."""
+    names = build_dim_product(staging).select("product_id", "category_en").distinct()
+    named = staging.join(rows, names, "product_id", "left", sources=("order_items", "products"))
     return named.withColumn("category", label("category_en")).drop("category_en")
 
 

@@ -6,7 +6,8 @@ order's ``payment_total`` is copied whole onto each of its rows, so summing it o
 counts an order once per item; the order fact and the flat extract count every payment once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +45,18 @@ FACT_COLUMNS = (
     "review_score_avg",
 )
 
+# The staged tables behind the fact's two joins. Totals have about as many rows as there are orders.
+ITEMS_WITH_ORDERS = ("order_items", "orders")
+_ORDERS_WITH_TOTALS = ("orders", "orders")
+
 
 def join_fact(
     items: DataFrame,
     orders: DataFrame,
     payments: DataFrame | None = None,
     reviews: DataFrame | None = None,
+    join_totals: Callable[..., DataFrame] = skew_join,
+    join_items: Callable[..., DataFrame] = skew_join,
 ) -> DataFrame:
     """Pair each typed item row with each row of its order.
 
@@ -61,8 +68,8 @@ def join_fact(
     if given := [(source, measure) for source, measure in offered if source is not None]:
         sources, measures = zip(*given, strict=True)
         totals = gather("order_id", *sources).agg(*measures)
-        headers = skew_join(headers, totals, "order_id", "left")
-    fact = skew_join(items.withColumnRenamed("price", "item_price"), headers, "order_id")
+        headers = join_totals(headers, totals, "order_id", "left")
+    fact = join_items(items.withColumnRenamed("price", "item_price"), headers, "order_id")
     present = set(fact.columns)
     return fact.select(*(name for name in FACT_COLUMNS if name in present))
 
@@ -74,6 +81,8 @@ def build_fact(staging: Staging, *, payments: bool = True, reviews: bool = True)
         staging.typed("orders"),
         staging.typed("order_payments") if payments else None,
         staging.typed("order_reviews") if reviews else None,
+        join_totals=partial(staging.join, sources=_ORDERS_WITH_TOTALS),
+        join_items=partial(staging.join, sources=ITEMS_WITH_ORDERS),
     )
 
 
@@ -184,12 +193,12 @@ def build_wide_extract(staging: Staging) -> DataFrame:
         payment_total(),
     )
     headers = with_customer(orders, staging, PERSON, "customer_state")
-    headers = skew_join(headers, totals, "order_id", "left")
+    headers = staging.join(headers, totals, "order_id", "left", sources=_ORDERS_WITH_TOTALS)
     # Dimensions are looked up on the narrow item and order rows, before the two meet.
     labelled = with_category(with_seller(items, staging, "seller_state"), staging)
 
     share = F.coalesce(F.try_divide("weight", "fact_weight"), 1 / F.col("fact_rows"))
-    return skew_join(labelled, headers, "order_id").select(
+    return staging.join(labelled, headers, "order_id", sources=ITEMS_WITH_ORDERS).select(
         "order_id",
         "order_item_id",
         "product_id",

@@ -1,13 +1,23 @@
 """Access to the staged text tables that every report starts from."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.operators.joins import skew_join
+from salesmart.operators.salting import HotKeys, find_hot_keys, salted_join
 from salesmart.sources import files, tables
 from salesmart.sources.schemas import EXPORTS, RAW_SCHEMAS
 from salesmart.sources.warehouse import MissingTableError, Warehouse
 
 STAGING_LAYER = "stg"
 
+# The session setting that says from how many bytes on a table's join keys are sampled for skew.
+MIN_SAMPLED_BYTES = "spark.salesmart.minSampledBytes"
+_DEFAULT_MIN_SAMPLED_BYTES = str(16 << 20)
+# More than a stored row takes, so that a sample sized by it is never too small.
+_BYTES_PER_ROW = 128
+
 
 class Staging:
     """The staged tables in a data folder.
@@ -21,6 +31,8 @@ class Staging:
         self.spark = spark
         self._warehouse = Warehouse(spark, data_dir)
         self._is_loaded = files.exists(spark, self._warehouse.path(STAGING_LAYER))
+        self._hot_keys = cache(self._find_hot_keys)
+        self._bytes = cache(lambda name: files.size(spark, self.path(name)))
 
     def path(self, name: str) -> str:
         """Where a table's files lie."""
@@ -44,6 +56,26 @@ class Staging:
         """All nine exports as staged, by name."""
         return {name: self.raw(name) for name in EXPORTS}
 
+    def join(
+        self,
+        rows: DataFrame,
+        other: DataFrame,
+        key: str,
+        how: str = "inner",
+        *,
+        sources: tuple[str, str],
+    ) -> DataFrame:
+        """Join frames that stem from the two named tables, spreading those tables' hot keys.
+
+        In any but an inner join, ``other`` must hold each key once. If either table is small,
+        sampling would not pay, and the join is left to a broadcast or to adaptive execution.
+        """
+        large = int(self.spark.conf.get(MIN_SAMPLED_BYTES, _DEFAULT_MIN_SAMPLED_BYTES))
+        if min(map(self._bytes, sources)) < large:
+            return skew_join(rows, other, key, how)
+        hot_in_other = self._hot_keys(sources[1], key) if how == "inner" else None
+        return salted_join(rows, other, key, how, self._hot_keys(sources[0], key), hot_in_other)
+
     def built(self, table: str) -> DataFrame | None:
         """Another table of the warehouse, unless it is missing or older than a staged export."""
         if not self._is_loaded:
@@ -62,3 +94,6 @@ class Staging:
         # The file source takes a single file only as a pattern; braces make one of any name.
         folder, _, leaf = self.path(name).rpartition("/")
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{folder}/{{{leaf}}}")
+
+    def _find_hot_keys(self, name: str, key: str) -> HotKeys:
+        return find_hot_keys(self.raw(name), key, self._bytes(name) // _BYTES_PER_ROW)

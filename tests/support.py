@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from salesmart.definitions import self_contained, sql_definition
 from salesmart.operators.groups import MAX_GROUP_ROWS
 from salesmart.sources.schemas import RAW_SCHEMAS
+from salesmart.sources.staging import MIN_SAMPLED_BYTES
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -27,6 +28,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     MAX_GROUP_ROWS: "10",
+    MIN_SAMPLED_BYTES: "0",
 }
 
 

@@ -24,6 +24,7 @@ from salesmart.operators.ordered import (
 )
 from salesmart.operators.pairs import repeated_pairs
 from salesmart.operators.percentiles import Percentile, exact_percentiles, median
+from salesmart.operators.salting import find_hot_keys, salted_join
 from salesmart.session import session_settings
 from tests.brute_force import components_of, ridge_effects
 from tests.support import assert_same_rows, final_plan, rows_of
@@ -69,6 +70,31 @@ def test_a_hot_key_is_split_in_a_lookup_but_not_in_a_plain_join(spark):
         assert "skew=true" not in plan(rows.join(dimension.distinct(), "key", "left"))
 
 
+def test_identical_rows_of_a_hot_key_are_found_and_spread(spark):
+    key = "CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN 'hot' WHEN 2 THEN 'hot' ELSE string(id) END key"
+    rows = spark.range(60_000, numPartitions=24).selectExpr(key)
+    hot = find_hot_keys(rows, "key", about_rows=60_000)
+    assert hot.keys() == {"hot", None}
+
+    joined = salted_join(rows, rows.distinct().withColumn("found", F.lit(1)), "key", "left", hot)
+    tasks = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")))
+    assert [sum(column) for column in zip(*tasks, strict=True)][1:] == [60_000, 50_000]
+    assert max(size for _, size, _ in tasks) < 15_000
+
+
+def test_salting_both_sides_gives_the_rows_of_a_plain_join(spark):
+    odd = 'a "quoted\\" 🙂'
+    keys = ["both", "both", "left", "right", odd, "", None]
+    left = spark.createDataFrame([(keys[n % 7], n) for n in range(40)], "key string, a int")
+    right = spark.createDataFrame([(keys[n % 7], n) for n in range(30)], "key string, b int")
+    hot, hot_in_right = {"both": 3, "left": 5, odd: 2, None: 2}, {"both": 4, "right": 2, "": 3}
+
+    salted = salted_join(left, right, "key", "inner", hot, hot_in_right)
+    assert_same_rows(rows_of(salted), rows_of(left.join(right, "key")))
+    with pytest.raises(ValueError, match="left join"):
+        salted_join(left, right, "key", "left", hot, hot_in_right)
+
+
 def test_lookups_keep_every_row_once_and_match_nulls_only_on_request(spark):
     rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "key string")
     dimension = spark.createDataFrame([("a", 1), ("a", 1), (None, 2)], "key string, n int")
