@@ -6,8 +6,9 @@ good, on disk in RocksDB or in stored tables, rather than dropped after a delay.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +20,9 @@ from salesmart.sources.warehouse import Warehouse
 
 STREAMS_LAYER = "streams"
 
+# The session setting that says into how many stores a new stream's state is divided.
+STATE_PARTITIONS = "spark.salesmart.statePartitions"
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,6 +31,20 @@ _STATE_ON_DISK = {
     # Counting the keys for the progress report would cost one more lookup per write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A query copies the session's settings as it starts, so starts must not overlap.
+_starting = Lock()
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """The number of state stores: as set, or else one per core of a cluster of fixed size.
+
+    Every store is committed in every micro-batch and adaptive execution cannot merge them, so
+    the many shuffle partitions that suit batch jobs would make even an idle stream slow.
+    """
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        default = min(default, spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(STATE_PARTITIONS, str(default)))
 
 
 class StreamJob(ABC):
@@ -75,8 +93,10 @@ class StreamJob(ABC):
             .foreachBatch(self._process)
             .trigger(**trigger)
         )
-        with session_settings(self.spark, _STATE_ON_DISK):
-            return writer.start()
+        with _starting:
+            stores = {"spark.sql.shuffle.partitions": str(state_partitions(self.spark))}
+            with session_settings(self.spark, _STATE_ON_DISK | stores):
+                return writer.start()
 
     def catch_up(self, *sources: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""

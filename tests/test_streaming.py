@@ -11,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from salesmart.definitions import sql_definition
 from salesmart.plans.staging.review_files import REVIEW_COLUMNS
+from salesmart.session import session_settings
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.arrivals import BatchFilter, each_key_once
 from salesmart.streaming.items import FactAppendJob, QualityReportJob
+from salesmart.streaming.job import STATE_PARTITIONS, state_partitions
 from salesmart.streaming.order_changes import OrderStateJob, StalledOrdersJob, stream_stalled_orders
 from salesmart.streaming.reviews import OrderReviewMatchJob, ReviewFilesJob, stream_review_files
 from salesmart.streaming.totals import OrderWindowsJob, StateRevenueJob
@@ -160,6 +162,18 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
         query.stop()
 
 
+def test_state_is_divided_by_cores_or_as_set_and_not_by_shuffle_partitions(spark, tmp_path):
+    deliver(tmp_path, "order_updates", [change(1, "o", 1, "created")])
+    updates = Staging(spark, str(tmp_path)).stream("order_updates")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        assert state_partitions(spark) == spark.sparkContext.defaultParallelism
+        with session_settings(spark, {STATE_PARTITIONS: "3"}):
+            query = OrderStateJob(Warehouse.at(spark)).start(updates)
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20000"
+    assert {state.numShufflePartitions for state in query.lastProgress.stateOperators} == {3}
+
+
 def test_a_flood_of_copies_does_not_reach_the_state(spark, tmp_path):
     flood = [change(n if n < 50 else 0, "o", 1, "created") for n in range(50_000)]
     deliver(tmp_path, "order_updates", flood)
