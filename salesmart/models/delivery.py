@@ -11,7 +11,7 @@ from salesmart.functions.dates import date_of, days_between
 from salesmart.functions.geo import distance_km
 from salesmart.models import DEFAULT_CUTOFF
 from salesmart.models.linear import LinearModel, log_scale
-from salesmart.operators.frames import overall
+from salesmart.operators.frames import overall, stack
 from salesmart.operators.joins import skew_join
 from salesmart.plans.delivery.places import build_zip_centroids, with_position
 from salesmart.plans.mart.dimensions import with_customer, with_seller
@@ -41,10 +41,15 @@ def describe_parcels(orders: DataFrame, staging: Staging) -> DataFrame:
         F.avg("freight_value").alias("freight"),
         F.max("shipping_limit_ts").alias("shipping_limit_ts"),
     )
+    # An outer join could not split an order with very many sellers, so empty parcels are added.
+    known, filled = (staging.raw(name).select("order_id") for name in ("orders", "order_items"))
+    parcels = stack([parcels, known.distinct().join(filled.distinct(), "order_id", "left_anti")])
     parcels = with_seller(parcels, staging, "seller_zip_code_prefix", "seller_state")
     orders = with_customer(orders, staging, "customer_zip_code_prefix", "customer_state")
-    routed = with_position(orders, centroids, "customer").join(
-        with_position(parcels, centroids, "seller"), "order_id", "left"
+    routed = skew_join(
+        with_position(parcels, centroids, "seller"),
+        with_position(orders, centroids, "customer"),
+        "order_id",
     )
     return routed.select(
         "order_id",

@@ -61,7 +61,8 @@ def join_fact(
     """Pair each typed item row with each row of its order.
 
     Without payments or reviews, the measure taken from them is left out. The measures are
-    attached to the orders first, so the items, the largest table, are shuffled only once.
+    attached to the orders first, so the items, the largest table, are shuffled only once. A
+    caller that knows the tables' hot keys passes its own way of doing each of the two joins.
     """
     headers = orders.withColumn("purchase_date_key", date_of("order_purchase_ts"))
     offered = [(payments, payment_total()), (reviews, review_score_avg())]
