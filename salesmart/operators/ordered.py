@@ -4,7 +4,7 @@ A window function sorts each group in a single task, so a group with a third of
 ranking with no groups at all, runs on one core. Here the rows of large groups are
 range-partitioned into *slices* of even size. Windows run within slices, and what a slice needs
 from the others, a sum or a neighbouring value, reaches it through a table of one row per group and
-slice. Small groups stay whole and cost no more than a plain window.
+slice. Small groups stay whole and go through a plain window.
 
     ranked = OrderedGroups.of(sales, ["shop"], ["day"]).with_columns(
         to_date=running_sum("amount"), day_before=previous("amount")

@@ -12,14 +12,9 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 # Results never depend on these settings; they only affect speed and what is left running.
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Sizes are compressed bytes, and the rows of one key compress well, so split early.
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Reports and micro-batches share most of their stages, which are then compiled only once.
@@ -28,16 +23,30 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Sizes are compressed bytes, and the rows of one key compress well, so partitions split early.
+_TUNING = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+}
+DEFAULT_SETTINGS = _STARTUP_SETTINGS | _TUNING
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
+    """Start or reuse a session.
+
+    Without ``master``, the one given to spark-submit applies. ``settings`` override any default,
+    and partition sizes that the cluster or spark-submit has set are kept.
+    """
     builder = SparkSession.builder.appName("salesmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in _TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

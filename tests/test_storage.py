@@ -1,4 +1,4 @@
-"""Warehouse tables, batch tables and scratch space."""
+"""Warehouse tables, batch tables, scratch space and session settings."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from salesmart.session import run_together, session_settings
+from salesmart.session import DEFAULT_SETTINGS, build_session, run_together, session_settings
 from salesmart.sources import files
 from salesmart.sources.batch_tables import BatchLog, KeyedTable
 from salesmart.sources.scratch import materialize, scratch_scope, shared_folder
@@ -117,3 +117,10 @@ def test_text_files_are_replaced_whole(spark, tmp_path):
     for text in ("a longer first text", "Zé 🙂"):
         files.write_text(spark, path, text)
         assert files.read_text(spark, path) == Path(path).read_text(encoding="utf-8") == text
+
+
+def test_a_partition_size_that_was_set_outside_is_kept(spark):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    assert spark.conf.get(name) == DEFAULT_SETTINGS[name]
+    with session_settings(spark, {name: "128m"}):
+        assert build_session().conf.get(name) == "128m"
