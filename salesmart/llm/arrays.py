@@ -17,6 +17,11 @@ def unflatten(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def joined(parts: list[np.ndarray]) -> np.ndarray:
+    """Concatenate arrays as plain bytes, which copies records whole rather than field by field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets between consecutive spans of the given lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -97,9 +102,10 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words between ASCII white space, and the offsets of each text's words."""
+    """Hashes of the words between ASCII white space, A to Z lowered, and each text's offsets."""
     starts, ends = runs(~is_blank(data), offsets)
-    return hash_spans(data, starts, ends), np.searchsorted(starts, offsets)
+    lowered = data + between(data, "A", "Z") * np.uint8(ord("a") - ord("A"))
+    return hash_spans(lowered, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:

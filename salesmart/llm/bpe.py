@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesmart.llm.arrays import flatten, is_blank, unflatten
+from salesmart.llm.arrays import between, flatten, is_blank, unflatten
 from salesmart.llm.bpe_prefixes import Memo, PrefixEncoder
 from salesmart.llm.frames import map_texts, slices, with_fields
 
@@ -35,7 +35,7 @@ _SQUEEZE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": "
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
 _SLICE_BYTES = 4 << 20
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_CHUNKS = 500_000
 
 
 class BpeCodec:
@@ -53,7 +53,8 @@ class BpeCodec:
 
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         specials = "|".join(map(regex.escape, sorted(self._special_ids, key=len, reverse=True)))
-        self._special_pattern = regex.compile(f"({specials or '(?!)'})")
+        self._special_pattern = regex.compile(f"({specials})")
+        self._special_starts = {token[0] for token in self._special_ids}
 
         letters = _byte_letters()
         self._byte_of = {letter: byte for byte, letter in enumerate(letters)}
@@ -66,7 +67,7 @@ class BpeCodec:
             raise ValueError("The vocabulary lacks a byte or the result of a merge.")
         self._ids = [vocabulary[token] for token in tokens]
         self._encoder = PrefixEncoder(len(symbols), merges)
-        self._encoded_words = Memo(self._encode_word, _REMEMBERED_WORDS)
+        self._encoded_chunks = Memo(self._encode_chunk, _REMEMBERED_CHUNKS)
 
         # Without a decoder, the tokens are shown as they are stored, with spaces between them.
         self._separator, shown = (b"", self._bytes) if spec["decoder"] else (b" ", str.encode)
@@ -77,16 +78,10 @@ class BpeCodec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, packed as little-endian unsigned 32-bit integers."""
         data, offsets = flatten(texts)
-        # Neither pattern lets a word reach across the last white space before other text.
-        blank = is_blank(data)
-        cuts = np.flatnonzero(blank[:-1] & ~blank[1:])
-        is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[cuts[~np.isin(data[cuts + 1], _WIDE_SPACE_LEADS)]] = is_bound[offsets] = True
-        bounds = np.flatnonzero(is_bound)
-
+        bounds = _chunk_bounds(data, offsets)
         chunks = unflatten(data, bounds).dictionary_encode()
         distinct = chunks.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        encoded = pa.array(map(self._encode_chunk, distinct), pa.large_binary())
+        encoded = pa.array([self._encoded_chunks[chunk] for chunk in distinct], pa.large_binary())
         packed, chunk_offsets = flatten(encoded.take(chunks.indices))
         return unflatten(packed, chunk_offsets[np.searchsorted(bounds, offsets)]).cast(pa.binary())
 
@@ -102,13 +97,16 @@ class BpeCodec:
         return pa.array((text.decode(errors="replace") for text in joined), pa.string())
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        if not self._special_pattern.search(chunk):
-            return b"".join(map(self._encoded_words.__getitem__, self._words(chunk)))
+        if self._special_starts.isdisjoint(chunk):
+            return self._encode_plain(chunk)
         return b"".join(
-            self._special_ids[part].to_bytes(4, "little") if place % 2 else self._encode_chunk(part)
+            self._special_ids[part].to_bytes(4, "little") if place % 2 else self._encode_plain(part)
             for place, part in enumerate(self._special_pattern.split(chunk))
         )
 
+    def _encode_plain(self, chunk: str) -> bytes:
+        return b"".join(map(self._encode_word, self._words(chunk)))
+
     def _words(self, chunk: str):
         if chunk.isascii() or max(chunk) <= "\xff":
             normal = chunk.lower() if self._lowercase else chunk
@@ -159,11 +157,24 @@ def _counted(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
+def _chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places that no word reaches across, which cut most text into chunks of one word.
+
+    They lie before the last white space ahead of other text, and between a letter and a stop.
+    """
+    blank, is_bound = is_blank(data), np.zeros(len(data) + 1, bool)
+    is_stop = (data == ord(".")) | (data == ord(","))
+    is_bound[1:-1] = between(data[:-1], "a", "z") & is_stop[1:]
+    spaces = np.flatnonzero(blank[:-1] & ~blank[1:])
+    is_bound[spaces[~np.isin(data[spaces + 1], _WIDE_SPACE_LEADS)]] = is_bound[offsets] = True
+    return np.flatnonzero(is_bound)
+
+
 def _byte_letters() -> list[str]:
     """The letter that stands for each byte in a vocabulary: itself if visible, else a spare."""
     spares = map(chr, count(256))
-    letters = map(chr, range(256))
-    return [letter if letter.isprintable() and letter != " " else next(spares) for letter in letters]
+    latin = map(chr, range(256))
+    return [letter if letter.isprintable() and letter != " " else next(spares) for letter in latin]
 
 
 def _numbered_merges(symbols: list[str], merges: list) -> tuple[list[str], list[tuple[int, int]]]:
@@ -189,7 +200,7 @@ def _supported_word_pattern(spec: dict) -> str:
     keep_words = {"pattern": {"Regex": _WORDS_WITHOUT_SPACE}, "behavior": "Removed", "invert": True}
     keeps_space = byte_level.get("use_regex", True)
     normalizers = [_LOWERCASE, _COMPOSE] + ([] if keeps_space else [_SQUEEZE_SPACE])
-    model, added = spec["model"], spec["added_tokens"]
+    model = spec["model"]
     supported = {
         "model": model["type"] == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))),
@@ -199,9 +210,11 @@ def _supported_word_pattern(spec: dict) -> str:
         and splits == ([] if keeps_space else [{"type": "Split", **keep_words}]),
         "decoder": not spec["decoder"] or spec["decoder"]["type"] == "ByteLevel",
         "added_tokens": not any(
-            token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip")
-        )
-        and not (spec["normalizer"] and any(token["normalized"] for token in added)),
+            any(map(token.get, ("single_word", "lstrip", "rstrip")))
+            or (token["normalized"] and spec["normalizer"])
+            or regex.search(r"[\s.,]", token["content"])
+            for token in spec["added_tokens"]
+        ),
     }
     if unsupported := [part for part, is_supported in supported.items() if not is_supported]:
         raise ValueError(f"Unsupported options in the tokenizer's {', '.join(unsupported)}.")

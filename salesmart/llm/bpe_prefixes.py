@@ -47,8 +47,9 @@ class PrefixEncoder:
 
     def encode(self, symbols: Iterable[int]) -> list[int]:
         """The tokens that applying the merges in order, each from left to right, would leave."""
-        edges, fallback, longest, shorter = self._edges, self._fallback, self._longest, self._shorter
-        n_symbols, lengths, compatible = self._n_symbols, self._lengths, self._compatible
+        edges, fallback, n_symbols = self._edges, self._fallback, self._n_symbols
+        longest, shorter, lengths = self._longest, self._shorter, self._lengths
+        compatible = self._compatible
 
         state, last_tokens = 0, [_NO_TOKEN]
         for symbol in symbols:

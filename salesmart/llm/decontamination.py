@@ -97,11 +97,12 @@ def find_overlaps(
 
     # A text is split into words once, however many hits it has, and only excerpts travel on.
     listed = F.collect_list(F.struct("item", "item_length", "shift")).alias("alignments")
-    suspects = keyed.join(if_small(alignments.groupBy("doc").agg(listed), alignments.count()), "doc")
+    per_text = if_small(alignments.groupBy("doc").agg(listed), alignments.count())
+    suspects = keyed.join(per_text, "doc")
     aligned = suspects.withColumn("words", _words()).select("doc", "words", F.inline("alignments"))
     start = F.greatest("shift", F.lit(0))
     excerpt = F.slice("words", start + 1, F.col("shift") + F.col("item_length") - start)
-    excerpts = aligned.select("doc", "item", "shift", start.alias("start"), excerpt.alias("excerpt"))
+    excerpts = aligned.withColumns({"start": start, "excerpt": excerpt}).drop("words")
     return _verified(excerpts.join(if_small(items, n_item_seeds), "item"), seeds)
 
 

@@ -15,13 +15,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName
-from salesmart.llm.arrays import eight_bytes, flatten, hash_spans, mix, owners, unflatten
+from salesmart.llm.arrays import eight_bytes, flatten, hash_spans, mix, owners, ranges, unflatten
 from salesmart.llm.frames import map_texts
 
 _WINDOW = 7
 _LEAST_BLOCK_SIZE = 3
 _TARGET_LETTERS = 64
 _MOST_LETTERS = 128
+_LONGEST_PIECE = 4
 _LONGEST_REPEAT = 3
 _COMMON_RUN = 4
 _BASE64 = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
@@ -57,7 +58,10 @@ def fingerprints_of(texts: pa.Array) -> pa.Array:
     trigger = np.repeat(np.iinfo(np.uint64).max // block_sizes, lengths)
     fine = np.flatnonzero(rolling < trigger)
     coarse = fine[rolling[fine] < trigger[fine] // 2]
-    signatures = (_signatures(data, offsets, last_bytes + 1) for last_bytes in (fine, coarse))
+    signatures = (
+        _signatures(data, offsets, _piece_bounds(offsets, last_bytes + 1, factor * block_sizes))
+        for factor, last_bytes in ((1, fine), (2, coarse))
+    )
     return pc.binary_join_element_wise(pa.array(block_sizes).cast(pa.string()), *signatures, ":")
 
 
@@ -71,7 +75,8 @@ def compare(left: str, right: str) -> float:
     if left == right:
         return 1.0
     ours, theirs = _by_block_size(left), _by_block_size(right)
-    return max((_similarity(ours[size], theirs[size]) for size in ours.keys() & theirs), default=0.0)
+    compatible = ours.keys() & theirs.keys()
+    return max((_similarity(ours[size], theirs[size]) for size in compatible), default=0.0)
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -95,9 +100,17 @@ def _rolling_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(windows + 1)
 
 
-def _signatures(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """One letter per piece, but the tail of a run of equal pieces or of too many shares one."""
+def _piece_bounds(offsets: np.ndarray, cuts: np.ndarray, block_sizes: np.ndarray) -> np.ndarray:
+    """The triggered cuts, and regular ones wherever repetitive text triggers none for long."""
     bounds = np.union1d(cuts, offsets)
+    longest = _LONGEST_PIECE * block_sizes.view(np.int64)[owners(np.searchsorted(bounds, offsets))]
+    parts = -(-np.diff(bounds) // longest)
+    starts = np.repeat(bounds[:-1], parts) + ranges(0, parts) * np.repeat(longest, parts)
+    return np.append(starts, bounds[-1])
+
+
+def _signatures(data: np.ndarray, offsets: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One letter per piece, but the tail of a run of equal pieces or of too many shares one."""
     hashes = hash_spans(data, bounds[:-1], bounds[1:])
     piece_offsets = np.searchsorted(bounds, offsets)
     first_piece = piece_offsets[owners(piece_offsets)]

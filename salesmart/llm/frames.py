@@ -46,6 +46,19 @@ def map_texts(
     return F.arrow_udf(apply, result_type)(whole_text(text))
 
 
+def ids_repeat(docs: DataFrame) -> bool:
+    """Whether any ``doc_id`` is on several rows. This reads only the ids."""
+    ids = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
+    return not ids.where("count > 1").isEmpty()
+
+
+def texts_by_id(docs: DataFrame) -> DataFrame:
+    """One whole ``text`` per non-null ``doc_id``: the greatest, if rows that share it differ."""
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = texts.where(F.col("doc_id").isNotNull())
+    return texts.groupBy("doc_id").agg(F.max("text").alias("text")) if ids_repeat(docs) else texts
+
+
 def spare_name() -> str:
     """A column name that no input has."""
     return f"_{uuid4().hex}"

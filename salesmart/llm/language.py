@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import (
@@ -45,7 +45,6 @@ _STRETCHES_PER_STEP = 160
 _MEAN_STRETCH_WORDS = 20
 _LEARNING_RATE = 0.1
 _TRANSITION_LEARNING_RATE = 0.5
-_SLICE_BYTES = 1 << 20
 
 
 class _Words(NamedTuple):
@@ -84,8 +83,8 @@ def fit_language_model(
     """
     text = whole_text()
     start = F.greatest(F.floor((F.length(text) - excerpt_chars) / 2), F.lit(0)).cast("int") + 1
-    excerpts = labelled.select("doc_id", "lang", F.substring(text, start, excerpt_chars).alias("text"))
-    sample = balanced_sample(excerpts, "lang", max_documents)
+    excerpt = F.substring(text, start, excerpt_chars).alias("text")
+    sample = balanced_sample(labelled.select("doc_id", "lang", excerpt), "lang", max_documents)
 
     words = _split_words(sample["text"].combine_chunks())
     usable = np.flatnonzero(np.diff(words.offsets))
@@ -133,8 +132,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return docs.where(F.nullif(verdict["score"], F.lit(0.0)) >= min_score)
 
 
-def _verdict(model: LanguageModel):
-    return map_texts(partial(_predict, model), "lang_pred string, score double", "text", _SLICE_BYTES)
+def _verdict(model: LanguageModel) -> Column:
+    return map_texts(partial(_predict, model), "lang_pred string, score double")
 
 
 def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
@@ -245,7 +244,7 @@ def _train(model: LanguageModel, words: _Words, labels: np.ndarray) -> None:
 
     for _ in range(_TRAINING_STEPS):
         sources = random.choice(len(labels), _STRETCHES_PER_STEP, p=chances)
-        lengths = np.minimum(random.geometric(1 / _MEAN_STRETCH_WORDS, len(sources)), n_words[sources])
+        lengths = random.geometric(1 / _MEAN_STRETCH_WORDS, len(sources)).clip(max=n_words[sources])
         firsts = words.offsets[sources] + random.integers(n_words[sources] - lengths + 1)
         truth = one_hot[np.repeat(labels[sources], lengths)]
 

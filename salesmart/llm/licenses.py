@@ -7,6 +7,7 @@ listing exactly which words differ. Case, punctuation, comment marks and line br
 """
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from difflib import Match, SequenceMatcher
 from functools import cached_property
@@ -36,7 +37,8 @@ _DECISIVE = re.compile(_NAMES)
 _DECISIVE_IN_BRIEF = re.compile(rf"{_NAMES}|v?\d[\d.]*|not?|never|all|rights|reserved|under")
 _SHORT_NOTICE_WORDS = 20
 _WINNERS = 6
-_COMPRESSION_LEVEL = 6
+# Lower levels parse greedily, which can lose more bytes than a short notice saves.
+_COMPRESSION_LEVEL = 16
 # Zstandard seeks no match in the last bytes of its input, so blocks and templates end in filler.
 _FILLER = b"\0" * 16
 
@@ -131,13 +133,13 @@ class LicenseScanner:
         """The confirmed notices in order. No word belongs to two of them."""
         matches = list(_WORD.finditer(text))
         starts = [match.start() for match in matches]
-        cued = np.searchsorted(starts, [cue.start() for cue in self._cue.finditer(text)], "right") - 1
+        cued = [bisect_right(starts, cue.start()) - 1 for cue in self._cue.finditer(text)]
         taken = np.zeros(len(matches), bool)
 
         notices = []
         for family in self._families:
             reach = int(max(len(template.words) for template in family) / self._min_similarity)
-            for first, last in _blocks(cued.tolist(), reach):
+            for first, last in _blocks(cued, reach):
                 words = [_spelled(match[0]) for match in matches[first:last]]
                 while best := self._best(family, _without(words, taken[first:last])):
                     start, end = first + best.start, first + best.end
@@ -151,7 +153,7 @@ class LicenseScanner:
         alone = self._no_template.compressed_size(block)
         savings = [(alone - template.compressed_size(block), template) for template in family]
         winners = sorted(savings, key=lambda saving: -saving[0])[:_WINNERS]
-        compared = (self._confirm(template, words, saved) for saved, template in winners if saved > 0)
+        compared = (self._confirm(template, words, saved) for saved, template in winners)
         return min(
             filter(None, compared),
             key=lambda notice: ((notice.start - notice.end) * notice.similarity**3, notice.license),

@@ -6,7 +6,6 @@ logistic loss on the feature differences of preference pairs. Since pairs fix on
 the line between good and bad is then drawn at a quantile of the whole corpus.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -95,7 +94,7 @@ def score_quality(
     """
     measured = store(docs.select("doc_id", text_statistics().alias("statistics")))
     given = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
-    agreed = given.agg(F.when(F.min("quality") == F.max("quality"), F.min("quality")).alias("label"))
+    agreed = given.agg(F.expr("if(min(quality) = max(quality), min(quality), NULL) AS label"))
     labelled = skew_join(measured, agreed, "doc_id", "left")
 
     ranker = _fit_to_labels(balanced_sample(labelled, "label", max_examples))
@@ -121,7 +120,7 @@ def _fit_to_labels(examples: pa.Table) -> Ranker:
 def _threshold(ranked: DataFrame, drop_share: float | None) -> float:
     """The quantile of ``strength`` over all rows, midway between the strengths on either side."""
     level = (F.round(F.col("strength") / _STRENGTH_STEP) * _STRENGTH_STEP).alias("level")
-    counts = ranked.groupBy(level).agg(row_count(), F.count("label"), F.count_if(F.expr("label = 0")))
+    counts = ranked.groupBy(level).agg(row_count(), F.count("label"), F.expr("count_if(label = 0)"))
     levels, documents, labelled, bad = np.array(sorted(counts.collect())).T
     cuts = np.r_[levels[0] - 1, (levels[1:] + levels[:-1]) / 2, levels[-1] + 1]
 

@@ -15,7 +15,9 @@ from salesmart.llm.bpe import BpeCodec, encode_and_decode
 from salesmart.llm.decontamination import flag_contaminated
 from salesmart.llm.language import fit_language_model, identify_language
 from salesmart.llm.licenses import scan_licenses
+from salesmart.llm.near_duplicates import group_near_duplicates
 from salesmart.llm.quality import score_quality
+from salesmart.llm.repeats import remove_repeats
 from salesmart.llm.secret_scan import SHAPES, find_secrets
 
 _DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -41,6 +43,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.8 or more on four-word shingles."""
+    return group_near_duplicates(read_table(spark, data_dir), shingle_words=4, threshold=0.8)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, learned from the labels that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~held_out())
@@ -59,6 +66,18 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = N
     )
 
 
+def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100-byte string is kept only where it first starts."""
+    cleaned = remove_repeats(read_table(spark, data_dir), min_bytes=100)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the shaped."""
 
