@@ -5,8 +5,8 @@ No task can sort a whole corpus, so the texts are first cut into pieces that can
 without parting any two such places:
 
 1. A *window* is a string of the least length that counts as a repeat, and its *anchor* is the
-   smallest hash of its short substrings. Equal windows have equal anchors. A *piece* is a run of
-   windows with one anchor.
+   short substring with the smallest hash. Equal windows have equal anchors. A *piece* is a run of
+   windows around one anchor.
 2. Pieces meet by anchor, as hashes and without their text. One whose anchor is unique repeats
    nothing. Identical pieces are reduced to their first, so a flood of copies is never sorted.
 3. Differing pieces of one anchor go to one shard, whose suffixes are sorted by external induction
@@ -102,8 +102,7 @@ def _suspect_pieces(texts: DataFrame, window: int) -> DataFrame:
     n_buckets = max(_shuffle_partitions(texts), math.ceil(total_bytes / _TEXT_BYTES_PER_BUCKET))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = _by_slice(partial(_pieces, window), batches, _HASHED_BYTES_AT_ONCE)
-        for pieces in _gathered(parts):
+        for pieces in _gathered(part for batch in batches for part in _pieces(window, batch)):
             # One piece speaks for all of its anchor here. The rest are settled and go anywhere.
             pieces = _settled(pieces)
             elsewhere = mix(pieces["doc_id"].view(np.uint64)) + pieces["start"].astype(np.uint64)
@@ -205,37 +204,44 @@ def _as_runs(places: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": doc_ids[firsts], **narrow})
 
 
-def _pieces(window: int, batch: pa.RecordBatch) -> np.ndarray:
-    """Divide the windows of each text into runs with one anchor."""
-    data, offsets = flatten(batch["text"])
-    anchors = _anchors(data, window)
-    ends = np.maximum(offsets[1:] - window + 1, offsets[:-1])
-    bounds = np.union1d(np.flatnonzero(changes(anchors)), np.append(offsets, ends))
-    rows = np.searchsorted(offsets, bounds[:-1], "right") - 1
-
-    # Periodic text keeps one anchor without end, so long runs are divided.
-    parts = np.where(bounds[:-1] < ends[rows], -(-np.diff(bounds) // window), 0)
-    starts = np.repeat(bounds[:-1], parts) + window * ranges(0, parts)
-    counts, rows = np.minimum(np.repeat(bounds[1:], parts) - starts, window), np.repeat(rows, parts)
-
-    pieces = np.zeros(len(starts), _PIECE)
-    pieces["anchor"], pieces["windows"] = anchors[starts], counts
-    pieces["hash"] = hash_spans(data, starts, starts + counts + window - 1)
-    pieces["doc_id"], pieces["start"] = batch["doc_id"].to_numpy()[rows], starts - offsets[rows]
-    return pieces
+def _pieces(window: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Divide the windows of each text into runs whose anchor is the same substring.
 
-
-def _anchors(data: np.ndarray, window: int) -> np.ndarray:
-    """For the window at each byte, the least hash of its substrings of about a third its length."""
+    Equal windows have their anchor at the same offset, so no two of them lie in one piece.
+    """
+    every_byte, text_offsets = flatten(batch["text"])
+    doc_ids = batch["doc_id"].to_numpy()
+    for origin in range(0, len(every_byte) - window + 1, _HASHED_BYTES_AT_ONCE):
+        data = every_byte[origin : origin + _HASHED_BYTES_AT_ONCE + window - 1]
+        hashes, anchored_at = _anchors(data, window)
+        offsets = text_offsets - origin
+        ends = np.maximum(offsets[1:] - window + 1, offsets[:-1])
+        is_bound = np.append(changes(anchored_at), True)
+        is_bound[np.append(offsets, ends).clip(0, len(anchored_at))] = True
+
+        bounds = np.flatnonzero(is_bound)
+        rows = np.searchsorted(offsets, bounds[:-1], "right") - 1
+        in_one_text = bounds[:-1] < ends[rows]
+        starts, counts, rows = (x[in_one_text] for x in (bounds[:-1], np.diff(bounds), rows))
+
+        pieces = np.zeros(len(starts), _PIECE)
+        pieces["anchor"], pieces["windows"] = hashes[anchored_at[starts]], counts
+        pieces["hash"] = hash_spans(data, starts, starts + counts + window - 1)
+        pieces["doc_id"], pieces["start"] = doc_ids[rows], starts - offsets[rows]
+        yield pieces
+
+
+def _anchors(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all substrings of about a third of a window, and each window's leftmost least."""
     hashes, length = mix(eight_bytes(data) + 1), 8
     while 6 * length <= window:
         hashes = hashes[:-length] * (0x9E3779B97F4A7C15 + length) + hashes[length:]
         length *= 2
-    compared = 1
+    least, compared = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
     while step := min(compared, window - length + 1 - compared):
-        hashes = np.minimum(hashes[:-step], hashes[step:])
+        least = np.minimum(least[:-step], least[step:])
         compared += step
-    return hashes[: max(0, len(data) - window + 1)]
+    return hashes, least[: len(data) - window + 1].astype(np.uint32)
 
 
 def _settled(pieces: np.ndarray) -> np.ndarray:

@@ -96,6 +96,7 @@ def test_removals_equal_brute_force_on_odd_rows(spark, limits):
         "a" * 100,
         "a" * 1000,
         "äb" * 400,
+        "itself " * 16,
     ]
     texts = dict(enumerate(texts, -3))
     docs = documents(spark, [(None, passage), (70, texts[70]), (71, None), *texts.items()][::-1])
