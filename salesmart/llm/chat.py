@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName, as_column, row_count
 from salesmart.llm.frames import whole_text
+from salesmart.operators.frames import gather
 from salesmart.operators.joins import skew_join
 
 _REJECTED, _START = 0, 1
@@ -73,22 +74,30 @@ class ChatTemplate:
 CHATML = ChatTemplate()
 
 
-def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
-    """Each turn's ``conv_id``, ``turn``, ``role`` and ``segments``, with :func:`check_order`.
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = CHATML, turns_per_example: int | None = 1_000
+) -> DataFrame:
+    """Training examples: ``conv_id``, ``part``, ``segments``, their joined ``text``, and verdicts.
+
+    A segment is a piece of output ``text`` and whether it is under the ``loss``. An example covers
+    ``turns_per_example`` consecutive turn numbers, so no task gathers a huge conversation. With
+    None, each conversation is one example and has to fit in one row.
 
-    A segment is a piece of output ``text`` and whether it is under the ``loss``. Conversations
-    in the wrong order are formatted too, and marked. No conversation is gathered in one task.
+    Conversations in the wrong order are formatted too, and every example carries ``valid`` and
+    ``complete`` from :func:`check_order`. The texts are shuffled once.
     """
-    learned = F.coalesce(F.col("role").isin(*template.loss_roles), F.lit(False))
-    role = _escaped(whole_text("role"), template.codes(template.role_end[0]))
-    segments = [
-        (F.concat(F.lit(template.turn_start), role, F.lit(template.role_end)), F.lit(False)),
-        (_escaped(whole_text(), template.codes()), learned),
-        (F.lit(template.turn_end), learned & F.lit(template.loss_on_turn_end)),
-    ]
-    emitted = F.array(*(F.struct(text.alias("text"), on.alias("loss")) for text, on in segments))
-    formatted = turns.select("conv_id", "turn", "role", emitted.alias("segments"))
-    return skew_join(formatted, check_order(turns, template), "conv_id", null_safe=True)
+    number = F.floor(F.col("turn") / turns_per_example) if turns_per_example else F.lit(0)
+    part = number.cast("long").alias("part")
+    emitted = turns.select("conv_id", part, "turn", "role", _segments(template).alias("segments"))
+    parts = turns.select("conv_id", part).distinct()
+    verdicts = skew_join(parts, check_order(turns, template), "conv_id", null_safe=True)
+
+    in_order = F.array_compact(_ordered(["turn", "role"], "segments")["segments"])
+    examples = gather(["conv_id", "part"], emitted, verdicts).agg(
+        F.flatten(in_order).alias("segments"),
+        *(F.max(verdict).alias(verdict) for verdict in ("valid", "complete")),
+    )
+    return examples.withColumn("text", F.array_join("segments.text", ""))
 
 
 def check_order(
@@ -133,20 +142,6 @@ def check_order(
     )
 
 
-def assemble(formatted: DataFrame, turns_per_example: int | None = 1_000) -> DataFrame:
-    """Join the rows of :func:`format_turns` into training examples.
-
-    An example has ``conv_id``, ``part``, ``valid``, ``complete``, its ``segments`` in order and
-    their joined ``text``. It covers ``turns_per_example`` consecutive turn numbers, which keeps
-    rows small. With None, each conversation is one example and has to fit in one row.
-    """
-    part = F.floor(F.col("turn") / turns_per_example) if turns_per_example else F.lit(0)
-    examples = formatted.groupBy("conv_id", part.cast("long").alias("part"), "valid", "complete")
-    segments = F.flatten(_ordered(["turn", "role"], "segments")["segments"])
-    joined = examples.agg(segments.alias("segments"))
-    return joined.withColumn("text", F.array_join("segments.text", ""))
-
-
 def read_turns(text: ColumnOrName, template: ChatTemplate = CHATML) -> Column:
     """Parse formatted text back into an array of each turn's original ``role`` and ``text``."""
 
@@ -168,6 +163,18 @@ def loss_text(segments: ColumnOrName, template: ChatTemplate = CHATML) -> Column
     return _unescaped(F.array_join(learned["text"], ""), template.codes())
 
 
+def _segments(template: ChatTemplate) -> Column:
+    """What the machine emits for a turn: its header, its escaped text and its end marker."""
+    learned = F.coalesce(F.col("role").isin(*template.loss_roles), F.lit(False))
+    role = _escaped(whole_text("role"), template.codes(template.role_end[0]))
+    segments = [
+        (F.concat(F.lit(template.turn_start), role, F.lit(template.role_end)), F.lit(False)),
+        (_escaped(whole_text(), template.codes()), learned),
+        (F.lit(template.turn_end), learned & F.lit(template.loss_on_turn_end)),
+    ]
+    return F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in segments))
+
+
 def _ordered(keys: Sequence[str], *values: ColumnOrName) -> Column:
     """Aggregate: structs that hold the values, sorted by the keys, nulls last, and the values."""
     order = [part for key in keys for part in (F.isnull(key).alias(f"no_{key}"), F.col(key))]
