@@ -1,8 +1,10 @@
 """Small corpora for the tests."""
 
+import os
 import random
 import string
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -45,6 +47,11 @@ def sample_rows(name: str, scale: str = "sf0.001") -> list[dict]:
     return pq.read_table(f"{sample_data(scale)}/{name}.parquet").to_pylist()
 
 
+def vocabulary(name: str = "word_bpe_49k") -> str:
+    """The path of a public tokenizer file."""
+    return str(Path(os.environ["TOKENIZER_DIR"]) / f"{name}.json")
+
+
 def random_words(count: int, seed: int) -> list[str]:
     """Words that are practically never repeated."""
     source = random.Random(seed)

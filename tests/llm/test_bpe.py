@@ -2,7 +2,6 @@
 
 import hashlib
 import json
-import os
 import random
 from pathlib import Path
 
@@ -16,7 +15,7 @@ from tokenizers import Tokenizer
 from salesmart.llm.bpe import BpeCodec, decode, encode
 from salesmart.llm.bpe_prefixes import PrefixEncoder
 from salesmart.llm.queries import token_digests
-from tests.llm.support import ODD_TEXTS, documents, sample_rows
+from tests.llm.support import ODD_TEXTS, documents, sample_rows, vocabulary
 from tests.support import assert_same_rows, rows_of, sample_data
 
 FRAGMENTS = [
@@ -25,10 +24,6 @@ FRAGMENTS = [
 ]
 
 
-def vocabulary(name: str = "word_bpe_49k") -> str:
-    return str(Path(os.environ["TOKENIZER_DIR"]) / f"{name}.json")
-
-
 @pytest.fixture(scope="module", params=["word_bpe_49k", "byte_bpe_50k"])
 def codecs(request):
     return BpeCodec(vocabulary(request.param)), Tokenizer.from_file(vocabulary(request.param))
