@@ -61,5 +61,5 @@ def build_star_mart(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Store the five dimensions and the item fact, then reconcile them with staging."""
     staging = Staging(spark, data_dir)
     tables = {FACT: build_fact(staging)} | build_dimensions(staging)
-    mart = Warehouse.at(spark, out_dir).write_all(MART_LAYER, tables)
+    mart = Warehouse.at(spark, out_dir).write_all(MART_LAYER, tables, staging.versions())
     return reconcile_mart(mart, staging.raw("order_items"))

@@ -28,6 +28,12 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds since the epoch."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = _resolve(spark, pattern)
@@ -65,8 +71,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 class OwnFolder:
     """A uniquely named folder made by this process, and the only thing it may remove."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/salesmart-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "salesmart") -> None:
+        self.path = f"{parent}/{prefix}-{uuid4().hex}"
         self._system, self._location = _resolve(spark, self.path)
         self._system.mkdirs(self._location)
 

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.joins import skew_join
 from salesmart.operators.salting import HotKeys, find_hot_keys, salted_join
-from salesmart.sources import files, tables
+from salesmart.sources import files
 from salesmart.sources.schemas import EXPORTS, RAW_SCHEMAS
+from salesmart.sources.tables import Version
 from salesmart.sources.warehouse import MissingTableError, Warehouse
 
 STAGING_LAYER = "stg"
 
 # The session setting that says from how many bytes on a table's join keys are sampled for skew.
+# By default that is the size up to which Spark broadcasts the table, which leaves no skew.
 MIN_SAMPLED_BYTES = "spark.salesmart.minSampledBytes"
-_DEFAULT_MIN_SAMPLED_BYTES = str(16 << 20)
 # More than a stored row takes, so that a sample sized by it is never too small.
 _BYTES_PER_ROW = 128
 
@@ -24,26 +25,42 @@ class Staging:
 
     The folder is either a warehouse that the CSV exports were loaded into, or it holds one
     ``raw_<table>.parquet`` file or folder per table. Feeds always take the second form.
-    Schemas are declared, so opening a table runs no Spark job.
+    Schemas are declared, so opening a table runs no Spark job. An instance keeps to the versions
+    that it first saw, so a reload never changes the input of a running job.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self._warehouse = Warehouse(spark, data_dir)
-        self._is_loaded = files.exists(spark, self._warehouse.path(STAGING_LAYER))
+        self.is_warehouse = files.exists(spark, self._warehouse.path(STAGING_LAYER))
+        self._stored = cache(self._find_stored)
+        self._rows = cache(lambda name: self.raw(name).count())
         self._hot_keys = cache(self._find_hot_keys)
         self._bytes = cache(lambda name: files.size(spark, self.path(name)))
 
     def path(self, name: str) -> str:
         """Where a table's files lie."""
-        if self._is_loaded and name in EXPORTS:
-            self._warehouse.require(f"{STAGING_LAYER}.{name}")
-            return self._warehouse.path(f"{STAGING_LAYER}.{name}")
+        if self.is_warehouse and name in EXPORTS:
+            return self._stored(name).folder
         path = f"{self._warehouse.root}/raw_{name}.parquet"
         if not files.exists(self.spark, path):
             raise MissingTableError(f"The {name} table is neither loaded nor at {path}.")
         return path
 
+    def version(self, name: str) -> str:
+        """A name for the present content of an export, which changes when it is replaced."""
+        if self.is_warehouse:
+            return self._stored(name).name
+        return f"files-{self._bytes(name)}-{files.modified_at(self.spark, self.path(name))}"
+
+    def versions(self) -> dict[str, str]:
+        """The versions of all loaded exports, to record with a table that is built from them."""
+        return {name: self.version(name) for name in EXPORTS if self.is_warehouse}
+
+    def row_count(self, name: str) -> int:
+        """The number of a table's rows, which Parquet knows without reading them."""
+        return self._rows(name)
+
     def raw(self, name: str) -> DataFrame:
         """An export or feed exactly as it was staged."""
         return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
@@ -67,23 +84,20 @@ class Staging:
     ) -> DataFrame:
         """Join frames that stem from the two named tables, spreading those tables' hot keys.
 
-        In any but an inner join, ``other`` must hold each key once. If either table is small,
-        sampling would not pay, and the join is left to a broadcast or to adaptive execution.
+        In any but an inner join, ``other`` must hold each key once. If a side is small enough
+        to be broadcast, nothing is shuffled and no sample is needed.
         """
-        large = int(self.spark.conf.get(MIN_SAMPLED_BYTES, _DEFAULT_MIN_SAMPLED_BYTES))
-        if min(map(self._bytes, sources)) < large:
+        broadcast_limit = self.spark._jconf.autoBroadcastJoinThreshold()
+        large = int(self.spark.conf.get(MIN_SAMPLED_BYTES, str(broadcast_limit)))
+        if min(map(self._bytes, sources if how == "inner" else sources[1:])) < large:
             return skew_join(rows, other, key, how)
         hot_in_other = self._hot_keys(sources[1], key) if how == "inner" else None
         return salted_join(rows, other, key, how, self._hot_keys(sources[0], key), hot_in_other)
 
     def built(self, table: str) -> DataFrame | None:
-        """Another table of the warehouse, unless it is missing or older than a staged export."""
-        if not self._is_loaded:
-            return None
-        names = [table, *(f"{STAGING_LAYER}.{name}" for name in EXPORTS)]
-        times = [tables.written_at(self.spark, self._warehouse.path(name)) for name in names]
-        is_current = None not in times and times[0] == max(times)
-        return self._warehouse.read(table) if is_current else None
+        """Another table of the warehouse, if it was built from exactly these staged exports."""
+        version = self._warehouse.version(table) if self.is_warehouse else None
+        return version.read(self.spark) if version and version.inputs == self.versions() else None
 
     def stream(self, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
         """A table as a stream of the Parquet files that arrive in it, oldest first.
@@ -95,5 +109,9 @@ class Staging:
         folder, _, leaf = self.path(name).rpartition("/")
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{folder}/{{{leaf}}}")
 
+    def _find_stored(self, name: str) -> Version:
+        self._warehouse.require(f"{STAGING_LAYER}.{name}")
+        return self._warehouse.version(f"{STAGING_LAYER}.{name}")
+
     def _find_hot_keys(self, name: str, key: str) -> HotKeys:
         return find_hot_keys(self.raw(name), key, self._bytes(name) // _BYTES_PER_ROW)

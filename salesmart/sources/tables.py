@@ -1,12 +1,13 @@
-"""Parquet tables that are either complete or absent.
+"""Parquet tables that are replaced all at once or not at all.
 
-A marker file, written after the data, holds the table's schema, run and time of writing.
-Readers treat a folder without the marker as missing, so a stopped job never shows half a table.
+Every write goes to a new version folder below the table's path. A marker file then switches to it
+in one rename, and names its schema, run and inputs. Until then, and for good if the write fails,
+readers get the previous version. A path without the marker holds no table.
 """
 
 import json
-import time
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +17,22 @@ from salesmart.sources import files
 MARKER = "_COMPLETE"
 
 
+@dataclass(frozen=True)
+class Version:
+    """One complete state of a table. ``inputs`` names the versions that it was made from."""
+
+    name: str
+    folder: str
+    schema: StructType
+    partition_by: Sequence[str]
+    run_id: str | None
+    inputs: Mapping[str, str]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows, which no later write changes."""
+        return spark.read.schema(self.schema).parquet(self.folder)
+
+
 def write_table(
     frame: DataFrame,
     path: str,
@@ -23,20 +40,25 @@ def write_table(
     partition_by: Sequence[str] = (),
     options: Mapping[str, str] | None = None,
     run_id: str | None = None,
-) -> None:
-    """Store a frame in place of whatever version of the table was there."""
-    writer = frame.write.mode("overwrite").options(**(options or {}))
-    if partition_by:
-        # A session set to dynamic overwrites would keep partitions that the new rows lack.
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-    writer.parquet(path)
+    inputs: Mapping[str, str] | None = None,
+) -> Version:
+    """Store a frame as the table's current version."""
+    draft = files.OwnFolder(frame.sparkSession, path, prefix="version")
+    try:
+        writer = frame.write.mode("append").options(**(options or {}))
+        writer.parquet(draft.path, partitionBy=list(partition_by) or None)
+    except BaseException:
+        draft.remove()
+        raise
     marker = {
+        "name": draft.path.rpartition("/")[2],
         "schema": frame.schema.jsonValue(),
-        "partition_by": partition_by,
+        "partition_by": list(partition_by),
         "run_id": run_id,
-        "written_at": time.time(),
+        "inputs": dict(inputs or {}),
     }
     files.write_text(frame.sparkSession, f"{path}/{MARKER}", json.dumps(marker))
+    return _described(path, marker)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -44,26 +66,26 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/{MARKER}")
 
 
-def written_by(spark: SparkSession, path: str) -> str | None:
-    """The id of the run that completed the table, if there is one."""
-    return _marker(spark, path)["run_id"] if is_complete(spark, path) else None
-
-
-def written_at(spark: SparkSession, path: str) -> float | None:
-    """When the table was completed, in seconds since the epoch; None if it is not complete."""
-    return _marker(spark, path)["written_at"] if is_complete(spark, path) else None
-
-
-def partition_columns(spark: SparkSession, path: str) -> list[str]:
-    """The columns by which a complete table is split into folders."""
-    return _marker(spark, path)["partition_by"]
+def current_version(spark: SparkSession, path: str) -> Version | None:
+    """The version that readers get; None if no write has ever been completed."""
+    if not is_complete(spark, path):
+        return None
+    return _described(path, json.loads(files.read_text(spark, f"{path}/{MARKER}")))
 
 
 def read_tables(spark: SparkSession, *paths: str) -> DataFrame:
     """The rows of one or more complete tables of the same schema."""
-    schema = StructType.fromJson(_marker(spark, paths[0])["schema"])
-    return spark.read.schema(schema).parquet(*paths)
+    versions = [current_version(spark, path) for path in paths]
+    return spark.read.schema(versions[0].schema).parquet(*(version.folder for version in versions))
+
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """The other version folders, which a retention job may clear while no job uses the table."""
+    current = current_version(spark, path)
+    folders = files.matching(spark, f"{path}/version-*")
+    return [folder for folder in folders if not (current and folder.endswith(current.name))]
 
 
-def _marker(spark: SparkSession, path: str) -> dict:
-    return json.loads(files.read_text(spark, f"{path}/{MARKER}"))
+def _described(path: str, marker: dict) -> Version:
+    schema = StructType.fromJson(marker["schema"])
+    return Version(**marker | {"folder": f"{path}/{marker['name']}", "schema": schema})

@@ -17,13 +17,17 @@ class MissingTableError(LookupError):
     """A job needs tables that have not been built, or whose build did not finish."""
 
 
+class TableWriteError(RuntimeError):
+    """A table could not be replaced, and keeps the rows that it had."""
+
+
 class Warehouse:
     """Tables named ``layer.name``, stored at ``<root>/<layer>/<name>``.
 
     Each layer is a catalog namespace, so stored tables can be queried with ``spark.sql``.
     ``prefix`` goes before the namespaces' names and lets several warehouses share a catalog.
-    With a ``run_id``, a table that this run has already completed is not written again, which
-    is how a restarted job skips the work it finished before it stopped.
+    With a ``run_id``, a table that this run has already completed from the same inputs is not
+    written again, which is how a restarted job skips the work it finished before it stopped.
     """
 
     def __init__(
@@ -58,22 +62,34 @@ class Warehouse:
         *,
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
+        inputs: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Replace a table and return its stored rows."""
-        path = self.path(table)
-        if self.run_id is None or tables.written_by(self.spark, path) != self.run_id:
-            tables.write_table(
-                frame, path, partition_by=partition_by, options=options, run_id=self.run_id
-            )
-        stored = tables.read_tables(self.spark, path)
-        self.register(table, path, stored.schema, partition_by)
+        """Replace a table all at once, recording its ``inputs``, and return its stored rows."""
+        path, origin = self.path(table), {"run_id": self.run_id, "inputs": inputs or {}}
+        version = tables.current_version(self.spark, path) if self.run_id else None
+        if not version or {"run_id": version.run_id, "inputs": version.inputs} != origin:
+            try:
+                version = tables.write_table(
+                    frame, path, partition_by=partition_by, options=options, **origin
+                )
+            except Exception as error:
+                raise TableWriteError(f"Could not replace {table}: {error}") from error
+        stored = version.read(self.spark)
+        self.register(table, version.folder, stored.schema, partition_by)
         return stored
 
-    def write_all(self, layer: str, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_all(
+        self, layer: str, frames: Mapping[str, DataFrame], inputs: Mapping[str, str] | None = None
+    ) -> dict[str, DataFrame]:
         """Replace several independent tables of one layer at the same time."""
-        writes = [partial(self.write, f"{layer}.{name}", frame) for name, frame in frames.items()]
+        write = partial(self.write, inputs=inputs)
+        writes = [partial(write, f"{layer}.{name}", frame) for name, frame in frames.items()]
         return dict(zip(frames, run_together(self.spark, writes), strict=True))
 
+    def version(self, table: str) -> tables.Version | None:
+        """The current version of a table, whose ``folder`` any Parquet reader can open."""
+        return tables.current_version(self.spark, self.path(table))
+
     def read(self, table: str) -> DataFrame:
         """The rows of a stored table. Reading needs no catalog and changes nothing."""
         self.require(table)
@@ -94,16 +110,19 @@ class Warehouse:
         """Point a catalog name at existing Parquet files, which are neither copied nor changed."""
         name, catalog = self.catalog_name(table), self.spark.catalog
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        location = f"LOCATION {_sql_string(files.qualified(self.spark, path))}"
         with self._catalog_lock:
             self._create_namespace(table)
             if catalog.tableExists(name):
                 # Dropping a managed table would destroy data that this library did not write.
                 if catalog.getTable(name).tableType != "EXTERNAL":
                     raise ValueError(f"{name} is not a table of this mart; choose another prefix.")
+                if not partition_by and self._is_plain_table_of(name, schema):
+                    self.spark.sql(f"ALTER TABLE {name} SET {location}")
+                    return
                 self.spark.sql(f"DROP TABLE {name}")
             self.spark.sql(
-                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} "
-                f"LOCATION {_sql_string(files.qualified(self.spark, path))}"
+                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} {location}"
             )
             if partition_by:
                 catalog.recoverPartitions(name)
@@ -112,9 +131,8 @@ class Warehouse:
         """Publish every stored table, for a session whose catalog does not know them yet."""
         for marker in files.matching(self.spark, f"{self.root}/*/*/{tables.MARKER}"):
             table = ".".join(marker.split("/")[-3:-1])
-            path = self.path(table)
-            partition_by = tables.partition_columns(self.spark, path)
-            self.register(table, path, self.read(table).schema, partition_by)
+            version = self.version(table)
+            self.register(table, version.folder, self.read(table).schema, version.partition_by)
 
     def publish_view(self, view: str, select: str) -> DataFrame:
         """Create or replace a catalog view and return it."""
@@ -123,6 +141,13 @@ class Warehouse:
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(view)} AS {select}")
         return self.spark.table(self.catalog_name(view))
 
+    def _is_plain_table_of(self, name: str, schema: StructType) -> bool:
+        """Whether a catalog table can be pointed at new files, so that its name never lapses."""
+        # A partitioned table is described by more rows than it has columns.
+        described = self.spark.sql(f"DESCRIBE TABLE {name}").collect()
+        columns = [(field.name, field.dataType.simpleString()) for field in schema]
+        return [(row.col_name, row.data_type) for row in described] == columns
+
     def _create_namespace(self, table: str) -> None:
         layer = table.partition(".")[0]
         if layer not in self._known_layers:
