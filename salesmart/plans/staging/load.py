@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.profile import count_rows, measure_text, profile_columns
 from salesmart.session import run_together
-from salesmart.sources.csv_exports import read_export
+from salesmart.sources.csv_exports import CsvExport
 from salesmart.sources.schemas import EXPORTS
 from salesmart.sources.staging import STAGING_LAYER, Staging
 from salesmart.sources.warehouse import Warehouse
 
+_WITH_FREE_TEXT = {"order_reviews"}
+
 
 def stage_exports(
     warehouse: Warehouse, csv_dir: str, file_names: Mapping[str, str] | None = None
@@ -19,17 +21,25 @@ def stage_exports(
     """Replace the staging tables with the exports in ``csv_dir`` and return them by name.
 
     An export is ``<table>.csv`` unless ``file_names`` names another file for the table. All
-    files and headers are checked before the first table is replaced.
+    files and headers are checked before the first table is replaced, and a table whose export
+    then turns out to be broken keeps the rows that it had.
     """
     names = {table: f"{table}.csv" for table in EXPORTS} | dict(file_names or {})
     if unknown := names.keys() - EXPORTS.keys():
         raise ValueError(f"Unknown exports {sorted(unknown)}; expected some of {list(EXPORTS)}.")
     readers = [
-        partial(read_export, warehouse.spark, f"{csv_dir}/{names[table]}", export.raw_names)
+        partial(CsvExport, warehouse.spark, f"{csv_dir}/{names[table]}", export.raw_names)
         for table, export in EXPORTS.items()
     ]
-    exports = dict(zip(EXPORTS, run_together(warehouse.spark, readers), strict=True))
-    return warehouse.write_all(STAGING_LAYER, exports)
+    loads = [
+        partial(
+            export.load,
+            partial(warehouse.write, f"{STAGING_LAYER}.{table}"),
+            expect_line_breaks=table in _WITH_FREE_TEXT,
+        )
+        for table, export in zip(EXPORTS, run_together(warehouse.spark, readers), strict=True)
+    ]
+    return dict(zip(EXPORTS, run_together(warehouse.spark, loads), strict=True))
 
 
 def load_staging(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:

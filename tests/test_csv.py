@@ -12,24 +12,34 @@ from salesmart.plans.staging.review_files import (
     stage_review_files,
 )
 from salesmart.session import session_settings
-from salesmart.sources.csv_exports import HeaderError, read_export
+from salesmart.sources.csv_exports import CsvExport, HeaderError
+from salesmart.sources.csv_records import ExportError
 from salesmart.sources.uploads import split_uploads
 from salesmart.sources.warehouse import Warehouse
 from tests.brute_force import read_upload
-from tests.support import AS_IF_LARGE, assert_same_rows, read_raw, rows_of, sample_data
+from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, read_raw, rows_of, sample_data
 
 ONE_LINE = [None, "007", " padded ", "\t", "a,b", '"', '""', 'say "hi"', "\\", '\\"', "#", "null"]
 ONE_LINE += ["Zé 🙂", "\N{BYTE ORDER MARK}x", "\0", " ", "x" * 3000]
-LINE_BREAKS = ["\n", "a\nb", "a\r\nb", "\r", 'a"\n\n"b', "\na,b,c\n"]
-SPLIT_FILES = AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "16k"}
+LINE_BREAKS = ["\n", "a\nb", "a\r\nb", "\r", 'a"\n\n"b', "\na,b,c\n", "p,q,r\n" * 900]
+SPLIT_SIZES = ["128m", "2k"]
+# Each task then reads many splits, and a split's lines come in several batches.
+FEW_TASKS = {
+    "spark.sql.files.maxPartitionNum": "4",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "150",
+}
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1 << 30, 0])
+def load(spark, path, declared, split_size="128m", action=rows_of, **options):
+    settings = {"spark.sql.files.maxPartitionBytes": split_size, **FEW_TASKS}
+    with session_settings(spark, AS_IF_LARGE | settings):
+        return CsvExport(spark, str(path), declared, **options).load(action)
+
+
+@pytest.mark.parametrize("split_size", SPLIT_SIZES)
 @pytest.mark.parametrize("values", [ONE_LINE, ONE_LINE + LINE_BREAKS], ids=["flat", "breaks"])
 @pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
-def test_an_export_comes_back_exactly(
-    spark, tmp_path, values, line_end, encoding, whole_file_bytes
-):
+def test_an_export_comes_back_exactly(spark, tmp_path, values, line_end, encoding, split_size):
     rng = random.Random(8)
     parts = [[rng.choices(values, k=3) for _ in range(size)] for size in (400, 0, 30)]
     parts[0] += [[None] * 3] * 2
@@ -38,49 +48,71 @@ def test_an_export_comes_back_exactly(
             writer = csv.writer(file, lineterminator=line_end)
             writer.writerows([["b", "extra.column", "a"], *rows])
 
-    with session_settings(spark, SPLIT_FILES):
-        export = read_export(spark, str(tmp_path), ["a", "b"], whole_file_bytes)
-        assert export.dtypes == [("b", "string"), ("extra.column", "string"), ("a", "string")]
-        assert_same_rows(rows_of(export), [row for rows in parts for row in rows])
+    types, found = load(spark, tmp_path, "ab", split_size, lambda t: (t.dtypes, rows_of(t)))
+    assert types == [("b", "string"), ("extra.column", "string"), ("a", "string")]
+    assert_same_rows(found, [row for rows in parts for row in rows])
 
 
-def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
+def test_a_large_flat_file_is_read_once_by_many_tasks(spark, tmp_path, monkeypatch):
+    def tasks(rows):
+        assert "Exchange" not in final_plan(rows)
+        return rows.selectExpr("spark_partition_id()").distinct().count()
+
     (tmp_path / "large.csv").write_text("a,b\n" + '1,"two, three"\n' * 20_000)
-    with session_settings(spark, SPLIT_FILES):
-        export = read_export(spark, str(tmp_path / "large.csv"), ["a"], whole_file_bytes=100_000)
-        assert export.selectExpr("spark_partition_id()").distinct().count() > 10
+    monkeypatch.delattr(CsvExport, "_crossings")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        assert CsvExport(spark, str(tmp_path), ["a"]).load(tasks) > 10
+
+
+@pytest.mark.parametrize("split_size", SPLIT_SIZES)
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("quotes", [1, 2])
+def test_a_quote_inside_a_bare_field_is_plain_text(spark, tmp_path, quotes, line_end, split_size):
+    rows = [("1", '5" screen'), *[("2", "plain")] * 1000] * quotes
+    (tmp_path / "x.csv").write_bytes(line_end.join(map(",".join, ["ab", *rows])).encode())
+    assert_same_rows(load(spark, tmp_path, "ab", split_size), rows)
+
+
+@pytest.mark.parametrize("split_size", SPLIT_SIZES)
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_file_cut_off_inside_a_quote_fails_the_load(spark, tmp_path, line_end, split_size):
+    lines = ["a,b", "0,fine", '1,"never closed', *["2,plain"] * 1000]
+    (tmp_path / "cut.csv").write_bytes(line_end.join(lines).encode())
+    with pytest.raises(ExportError, match="never closed in .*cut.csv"):
+        load(spark, tmp_path, "ab", split_size)
 
 
-def test_a_stray_quote_does_not_gather_the_rest_of_a_large_file(spark, tmp_path):
-    (tmp_path / "large.csv").write_text('a,b\n1,5" screen\n' + "2,plain\n" * 20_000)
-    with session_settings(spark, SPLIT_FILES), pytest.raises(Exception, match="never closed in"):
-        read_export(spark, str(tmp_path), ["a"], 0, max_record_bytes=50_000).collect()
+@pytest.mark.parametrize("split_size", SPLIT_SIZES)
+def test_an_oversized_record_is_not_gathered(spark, tmp_path, split_size):
+    (tmp_path / "x.csv").write_text('a,b\n1,"' + "line\n" * 3000 + '"\n')
+    with pytest.raises(ExportError, match="exceeds 5000 bytes"):
+        load(spark, tmp_path, "ab", split_size, max_record_bytes=5000)
 
 
 def test_a_compressed_export_is_read(spark, tmp_path):
     (tmp_path / "x.csv.gz").write_bytes(gzip.compress(b'a,b\n"",2\n'))
-    assert rows_of(read_export(spark, str(tmp_path / "x.csv.gz"), ["a"])) == [(None, "2")]
+    assert load(spark, tmp_path / "x.csv.gz", "a") == [(None, "2")]
 
 
 def test_a_missing_export_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="orders.csv"):
-        read_export(spark, str(tmp_path / "orders.csv"), ["a"])
+        CsvExport(spark, str(tmp_path / "orders.csv"), ["a"])
 
 
 @pytest.mark.parametrize("text", ["", "a,c\n1,2\n", "a;b\n1;2\n", "a,B\n", "a,b,b\n"])
 def test_an_unfit_header_is_refused(spark, tmp_path, text):
     (tmp_path / "x.csv").write_text(text)
     with pytest.raises(HeaderError, match="'b'"):
-        read_export(spark, str(tmp_path / "x.csv"), ["a", "b"])
+        CsvExport(spark, str(tmp_path / "x.csv"), ["a", "b"])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1 << 30, 0])
-@pytest.mark.parametrize("text", ["b,a\n1,2\n", "a,b\n1\n", "a,b\n1,2,3\n"])
-def test_a_part_that_does_not_fit_fails_the_load(spark, tmp_path, text, whole_file_bytes):
+@pytest.mark.parametrize("split_size", ["128m", "50"])
+@pytest.mark.parametrize("text", ["b,a\n1,2\n", "a,b\n1\n", "a,b\n1,2,3\n", 'a,b\n1,"2"3\n'])
+def test_a_part_that_does_not_fit_fails_the_load(spark, tmp_path, text, split_size):
     (tmp_path / "good.csv").write_text("a,b\n" + '"line\nbreak",2\n' * 9)
     (tmp_path / "other.csv").write_text(text)
-    with pytest.raises(Exception, match="other.csv"):
-        read_export(spark, str(tmp_path), ["a", "b"], whole_file_bytes).collect()
+    with pytest.raises(ExportError, match="other.csv"):
+        load(spark, tmp_path, "ab", split_size)
 
 
 @pytest.mark.parametrize("source", ["sample", "odd"])
