@@ -1,25 +1,42 @@
-"""Parquet tables that take changes in numbered batches.
+"""Parquet tables that take changes in batches numbered 0, 1, 2 and so on.
 
-Every batch goes to a folder of its own and is written at most once. Applying a batch therefore
-costs in proportion to the batch rather than the table, a repeated batch changes nothing, and a
-batch that was cut short stays invisible until it is written again. One job writes to a table
-at a time.
+Every batch goes to a folder of its own and is written at most once. A repeated batch therefore
+changes nothing, and a batch that was cut short stays invisible until it is written again. One job
+writes to a table at a time.
+
+Tables with keys fold their batches into a snapshot of hash buckets. Looking up a batch's keys
+reads one bucket per key at most, and the few batches since the snapshot, however long the history.
 """
 
+import json
+import math
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from salesmart.operators.frames import stack
 from salesmart.operators.joins import skew_join, with_keys_of
 from salesmart.sources import files, tables
 from salesmart.sources.warehouse import MissingTableError
 
+# The session setting that says about how many rows a bucket of a keyed table holds.
+BUCKET_ROWS = "spark.salesmart.bucketRows"
+_DEFAULT_BUCKET_ROWS = "500000"
+
 _BATCH = "_batch"
 _CLEARED = "_cleared"
+_BUCKET = "bucket"
 _INITIAL_LOAD = -1
 
 
+def bucket_rows(spark: SparkSession) -> int:
+    """The number of rows that one bucket is meant to hold."""
+    return int(spark.conf.get(BUCKET_ROWS, _DEFAULT_BUCKET_ROWS))
+
+
 class BatchLog:
     """An append-only table: the rows of all completed batches."""
 
@@ -31,124 +48,212 @@ class BatchLog:
         """Where one batch is stored."""
         return f"{self.path}/batch={batch_id}"
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The completed batches in ascending order, optionally only those below ``before``."""
-        markers = files.matching(self.spark, f"{self.path}/batch=*/{tables.MARKER}")
-        ids = (int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
-        return sorted(batch_id for batch_id in ids if before is None or batch_id < before)
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is completely stored."""
+        return tables.is_complete(self.spark, self.folder(batch_id))
+
+    def next_batch_id(self) -> int:
+        """The number of completed batches, found by bisection instead of listing them all."""
+        stored, step = 0, 1
+        while self.has(step - 1):
+            stored, step = step, 2 * step
+        while step := step // 2:
+            stored += step * self.has(stored + step - 1)
+        return stored
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is stored already, and return its stored rows."""
-        if not tables.is_complete(self.spark, self.folder(batch_id)):
+        if not self.has(batch_id):
+            if batch_id and not self.has(batch_id - 1):
+                raise MissingTableError(f"{self.path} lacks the batch before number {batch_id}.")
             tables.write_table(rows, self.folder(batch_id))
         return self.read([batch_id])
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        batch_ids = self.batch_ids() if batch_ids is None else batch_ids
+        batch_ids = range(self.next_batch_id()) if batch_ids is None else batch_ids
         if not batch_ids:
             raise MissingTableError(f"No batch has been stored in {self.path} yet.")
         return tables.read_tables(self.spark, *map(self.folder, batch_ids))
 
-    def before(self, batch_id: int) -> DataFrame | None:
-        """The rows of all earlier batches; None if there are no such batches."""
-        earlier = self.batch_ids(before=batch_id)
-        return self.read(earlier) if earlier else None
+
+@dataclass(frozen=True)
+class _Snapshot:
+    """All rows up to a batch. ``homes`` names, for each bucket with rows, the write that has it."""
+
+    batch_id: int
+    schema: dict
+    n_rows: int
+    homes: list[str | None]
 
 
-class KeyedTable:
-    """A table in which each batch replaces all the rows of the keys it names.
+class KeyedLog:
+    """An append-only table whose rows can be looked up by key. Null keys equal each other.
 
-    Null keys equal each other. Readers combine the latest snapshot with the batches after it,
-    and a new snapshot is written once ``snapshot_every`` batches have gathered. Nothing is ever
-    removed; :meth:`superseded` lists the folders that a retention job may clear.
+    Once ``snapshot_every`` batches have gathered, the buckets that they touch are rewritten. All
+    are rewritten, into more buckets, only when the table has doubled. Nothing is ever removed;
+    :meth:`superseded` lists the folders that a retention job may clear.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 32
+        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 8
     ) -> None:
+        self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
-        self._snapshots = BatchLog(spark, f"{path}/snapshots")
         self._changes = BatchLog(spark, f"{path}/changes")
 
-    def load(self, rows: DataFrame) -> None:
+    def load(self, rows: DataFrame, about_rows: int | None = None) -> None:
         """Store the starting rows, unless the table has been started already."""
-        if self._parts() == ([], []):
-            self._snapshots.append(_INITIAL_LOAD, _stamped(rows, _INITIAL_LOAD))
-
-    def replace(self, batch_id: int, rows: DataFrame, clear: DataFrame | None = None) -> None:
-        """Replace the rows of every key found in ``rows`` or ``clear`` by those in ``rows``."""
-        change = _stamped(rows, batch_id)
-        if clear is not None:
-            cleared = _stamped(clear.select(*self.keys), batch_id, cleared=True)
-            change = change.unionByName(cleared, allowMissingColumns=True)
-        self._changes.append(batch_id, change)
+        if not self.is_started():
+            n_buckets = self._buckets_for(rows.count() if about_rows is None else about_rows)
+            self._write_snapshot(_INITIAL_LOAD, rows, [None] * n_buckets, untouched_rows=0)
 
-        _, pending = self._parts()
-        if len(pending) >= self.snapshot_every:
-            self._snapshots.append(pending[-1], _stamped(self.read(), pending[-1]))
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store a batch unless it is stored already, and return its stored rows."""
+        return self._store(batch_id, _stamped(rows, batch_id))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        rows = self.before(None)
+        rows = self.before(self.next_batch_id())
         if rows is None:
             raise MissingTableError(f"No batch has been stored in {self.path} yet.")
         return rows
 
-    def before(self, batch_id: int | None, keys_of: DataFrame | None = None) -> DataFrame | None:
+    def before(self, batch_id: int, keys_of: DataFrame | None = None) -> DataFrame | None:
         """The rows as they stood before a batch; None if the table had not been started.
 
-        ``keys_of`` limits the result to the keys that occur in that frame.
+        ``keys_of`` limits the result to the keys that occur in that frame, which is read twice.
         """
         snapshot, pending = self._parts(batch_id)
-        folders = [*map(self._snapshots.folder, snapshot), *map(self._changes.folder, pending)]
-        if not folders:
+        if not snapshot and not pending:
             return None
-
-        def read(some: list[str]) -> DataFrame:
-            rows = tables.read_tables(self._changes.spark, *some)
-            if keys_of is None:
-                return rows
-            return with_keys_of(rows, keys_of, self.keys, null_safe=True)
-
-        rows = read(folders)
-        if len(folders) > 1:
-            latest = read(folders[1:]).groupBy(*self.keys).agg(F.max(_BATCH).alias("_latest"))
-            rows = skew_join(rows, latest, self.keys, "left", null_safe=True)
-            rows = rows.where(F.col(_BATCH) == F.coalesce("_latest", _BATCH)).drop("_latest")
-        return rows.where(~F.col(_CLEARED)).drop(_BATCH, _CLEARED)
-
-    def batch_ids(self) -> list[int]:
-        """The stored batches in ascending order."""
-        return self._changes.batch_ids()
+        parts = [self._changes.read(pending)] if pending else []
+        if snapshot:
+            parts.append(self._read_buckets(snapshot, self._touched(snapshot, keys_of)))
+        if keys_of is not None:
+            parts = [with_keys_of(part, keys_of, self.keys, null_safe=True) for part in parts]
+        overlaps = len(pending) + bool(snapshot) > 1
+        return _unstamped(self._standing(stack(parts), parts[0]) if overlaps else parts[0])
+
+    def is_started(self, before: int = 1) -> bool:
+        """Whether a load, or a batch with a number below ``before``, has been stored."""
+        return bool(self._snapshot_at(_INITIAL_LOAD)) or before > 0 and self._changes.has(0)
 
     def next_batch_id(self) -> int:
         """The number after that of the latest batch."""
-        snapshot, pending = self._parts()
-        return max([_INITIAL_LOAD, *snapshot, *pending]) + 1
+        return self._changes.next_batch_id()
 
     def written_in(self, batch_id: int) -> DataFrame:
         """The rows that one batch put into the table."""
-        return self._changes.read([batch_id]).where(~F.col(_CLEARED)).drop(_BATCH, _CLEARED)
+        return _unstamped(self._changes.read([batch_id]))
 
     def superseded(self) -> list[str]:
         """Folders needed neither by readers nor by a repeat of the latest batch."""
-        kept, _ = self._parts(self.next_batch_id() - 1)
+        following = self.next_batch_id()
+        kept, latest = (self._parts(batch_id)[0] for batch_id in (following - 1, following))
         if not kept:
             return []
-        return [
-            *map(self._snapshots.folder, self._snapshots.batch_ids(before=kept[0])),
-            *map(self._changes.folder, self._changes.batch_ids(before=kept[0] + 1)),
-        ]
+        in_use = {*kept.homes, *latest.homes}
+        writes = files.matching(self.spark, f"{self.path}/buckets/version-*")
+        names = (folder.rpartition("/")[2] for folder in writes)
+        unused = [f"{self.path}/buckets/{name}" for name in names if name not in in_use]
+        return [*unused, *map(self._changes.folder, range(kept.batch_id + 1))]
+
+    def _standing(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """The stamped rows that the pending changes among them leave in force."""
+        return rows
+
+    def _store(self, batch_id: int, change: DataFrame) -> DataFrame:
+        stored = self._changes.append(batch_id, change)
+        snapshot, pending = self._parts(batch_id + 1)
+        if len(pending) >= self.snapshot_every:
+            self._fold(snapshot, pending)
+        return _unstamped(stored)
+
+    def _fold(self, snapshot: _Snapshot | None, pending: range) -> None:
+        changes = self._changes.read(pending)
+        snapshot = snapshot or _Snapshot(_INITIAL_LOAD, changes.schema.jsonValue(), 0, [None])
+        needed = self._buckets_for(snapshot.n_rows + changes.count())
+        if needed >= 2 * len(snapshot.homes):
+            touched, homes = self._touched(snapshot, None), [None] * needed
+        else:
+            touched = self._touched(snapshot, changes)
+            homes = [None if n in touched else home for n, home in enumerate(snapshot.homes)]
+        old = self._read_buckets(snapshot, touched)
+        merged = _unstamped(self._standing(changes.unionByName(old), changes))
+        self._write_snapshot(pending[-1], merged, homes, snapshot.n_rows - old.count())
+
+    def _write_snapshot(
+        self, batch_id: int, rows: DataFrame, homes: list[str | None], untouched_rows: int
+    ) -> None:
+        """Write rows into their buckets. The other buckets stay in the ``homes`` they have."""
+        stamped = _stamped(rows, batch_id)
+        # Rebalancing gives each bucket one file, but lets a hot key's bucket have several.
+        dealt = stamped.withColumn(_BUCKET, self._bucket(len(homes))).hint("rebalance", _BUCKET)
+        written = tables.write_table(dealt, f"{self.path}/buckets", partition_by=[_BUCKET])
+        sizes = dict(written.read(self.spark).groupBy(_BUCKET).count().collect())
+        homes = [written.name if n in sizes else home for n, home in enumerate(homes)]
+        n_rows = untouched_rows + sum(sizes.values())
+        snapshot = _Snapshot(batch_id, stamped.schema.jsonValue(), n_rows, homes)
+        files.write_text(self.spark, self._snapshot_path(batch_id), json.dumps(asdict(snapshot)))
+
+    def _read_buckets(self, snapshot: _Snapshot, buckets: set[int]) -> DataFrame:
+        homes, schema = snapshot.homes, StructType.fromJson(snapshot.schema)
+        folders = (f"{self.path}/buckets/{homes[n]}/{_BUCKET}={n}" for n in buckets if homes[n])
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _touched(self, snapshot: _Snapshot, keys_of: DataFrame | None) -> set[int]:
+        """The buckets that a frame's keys fall into; without a frame, all."""
+        n_buckets = len(snapshot.homes)
+        if keys_of is None or n_buckets == 1:
+            return set(range(n_buckets))
+        return {n for (n,) in keys_of.select(self._bucket(n_buckets)).distinct().collect()}
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets))
+
+    def _buckets_for(self, n_rows: int) -> int:
+        return max(1, math.ceil(n_rows / bucket_rows(self.spark)))
+
+    def _parts(self, before: int) -> tuple[_Snapshot | None, range]:
+        """The latest snapshot before a batch, if any, and the batches between the two."""
+        for covered in range(before - 1, _INITIAL_LOAD - 1, -1):
+            if snapshot := self._snapshot_at(covered):
+                return snapshot, range(covered + 1, before)
+        return None, range(before)
+
+    def _snapshot_at(self, batch_id: int) -> _Snapshot | None:
+        path = self._snapshot_path(batch_id)
+        if not files.exists(self.spark, path):
+            return None
+        return _Snapshot(**json.loads(files.read_text(self.spark, path)))
+
+    def _snapshot_path(self, batch_id: int) -> str:
+        return f"{self.path}/snapshots/{batch_id}.json"
 
-    def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the batches that follow it."""
-        snapshot = self._snapshots.batch_ids(before)[-1:]
-        covered = max(snapshot, default=_INITIAL_LOAD)
-        return snapshot, [n for n in self._changes.batch_ids(before) if n > covered]
+
+class KeyedTable(KeyedLog):
+    """A table in which each batch replaces all the rows of the keys it names."""
+
+    def replace(self, batch_id: int, rows: DataFrame, clear: DataFrame | None = None) -> None:
+        """Replace the rows of every key found in ``rows`` or ``clear`` by those in ``rows``."""
+        change = _stamped(rows, batch_id)
+        if clear is not None:
+            cleared = _stamped(clear.select(*self.keys), batch_id, cleared=True)
+            change = change.unionByName(cleared, allowMissingColumns=True)
+        self._store(batch_id, change)
+
+    def _standing(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        latest = changes.groupBy(*self.keys).agg(F.max(_BATCH).alias("_latest"))
+        rows = skew_join(rows, latest, self.keys, "left", null_safe=True)
+        return rows.where(F.col(_BATCH) == F.coalesce("_latest", _BATCH)).drop("_latest")
 
 
 def _stamped(rows: DataFrame, batch_id: int, cleared: bool = False) -> DataFrame:
     return rows.withColumns({_BATCH: F.lit(batch_id).cast("long"), _CLEARED: F.lit(cleared)})
+
+
+def _unstamped(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_CLEARED)).drop(_BATCH, _CLEARED)

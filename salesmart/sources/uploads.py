@@ -15,6 +15,7 @@ from salesmart.functions.csv_text import (
     split_fields,
     split_records,
 )
+from salesmart.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 
@@ -63,7 +64,8 @@ def split_uploads(uploads: DataFrame, columns: Sequence[str]) -> tuple[DataFrame
     """The good records, as ``file_id`` and the columns in text, and the quarantine.
 
     The quarantine has ``file_id``, ``record_number`` (from 1; null for a whole file), the
-    ``reason`` and the ``rejected_text``.
+    ``reason`` and the ``rejected_text``. Both come from one stored table, so that each upload is
+    parsed once.
     """
     opened = _opened(uploads, columns)
     is_accepted = F.col("status") == ACCEPTED
@@ -91,11 +93,11 @@ def split_uploads(uploads: DataFrame, columns: Sequence[str]) -> tuple[DataFrame
         position = F.array_position("header", name).cast("int") - 1
         return field_value(F.get("fields", position)).alias(name)
 
-    good = judged.where("reason IS NULL").select("file_id", *map(value, columns))
-    quarantine = judged.where("reason IS NOT NULL").select(
-        "file_id",
-        "record_number",
-        "reason",
-        F.coalesce("record", "rejected_file").alias("rejected_text"),
+    is_good = F.col("reason").isNull()
+    rejected = F.when(~is_good, F.coalesce("record", "rejected_file")).alias("rejected_text")
+    verdict = ["file_id", "record_number", "reason"]
+    stored = materialize(judged.select(*verdict, rejected, *map(value, columns)))
+    return (
+        stored.where(is_good).select("file_id", *columns),
+        stored.where(~is_good).select(*verdict, "rejected_text"),
     )
-    return good, quarantine

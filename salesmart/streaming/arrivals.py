@@ -1,13 +1,10 @@
-"""Dropping redelivered rows from a stream, and fetching what belongs to a micro-batch."""
+"""Dropping redelivered rows from a stream."""
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from salesmart.operators.joins import null_safe_join
-
-# The largest batch whose key hashes, of eight bytes each, are broadcast.
-_MAX_BROADCAST_ROWS = 1_000_000
+from salesmart.sources.batch_tables import KeyedLog
 
 
 def each_key_once(stream: DataFrame, key: str) -> DataFrame:
@@ -24,33 +21,11 @@ def each_key_once(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
 
 
-class BatchFilter:
-    """Cuts large tables down to the rows that a micro-batch may need, without a shuffle.
-
-    It can leave rows in but never takes a needed one out, so a join or grouping must follow. A
-    batch too large to broadcast, such as a first load, leaves the tables whole.
-    """
-
-    def __init__(self, batch: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> None:
-        self._batch = batch
-        self._is_small = batch.count() <= max_rows
-
-    def narrow(self, table: DataFrame, *keys: str) -> DataFrame:
-        """At least those rows of a table whose keys occur in the batch; nulls equal each other."""
-        if not self._is_small:
-            return table
-        hashes = self._batch.select(F.xxhash64(*keys).alias("_hash")).distinct()
-        return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
-
-
-def unseen_rows(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """The distinct rows of a batch that are not among the distinct rows ``seen`` earlier.
+def unseen_rows(batch: DataFrame, batch_id: int, seen: KeyedLog) -> DataFrame:
+    """The distinct rows of a batch that no earlier batch has put into ``seen``.
 
     For wide rows this is cheaper than streaming state, which would keep a copy of every row on
     the executors for good.
     """
-    rows = batch.distinct()
-    if seen is None:
-        return rows
-    candidates = BatchFilter(batch).narrow(seen, *batch.columns)
-    return null_safe_join(rows, candidates, batch.columns, "left_anti")
+    rows, earlier = batch.distinct(), seen.before(batch_id, keys_of=batch)
+    return rows if earlier is None else null_safe_join(rows, earlier, batch.columns, "left_anti")

@@ -9,27 +9,23 @@ from salesmart.functions.columns import row_count
 from salesmart.operators.checks import count_failures
 from salesmart.operators.frames import gather
 from salesmart.operators.joins import skew_join
+from salesmart.plans.mart.dimensions import build_dim_date
 from salesmart.plans.mart.facts import join_fact
-from salesmart.plans.quality.mart_tests import (
-    FACT_KEY,
-    TESTED_COLUMNS,
-    dimension_keys,
-    fact_tests,
-    with_status,
-)
+from salesmart.plans.quality.mart_tests import FACT_KEY, TESTED_COLUMNS, fact_tests, with_status
 from salesmart.session import run_together
+from salesmart.sources.lookups import StagedLookups
 from salesmart.sources.schemas import EXPORTS
 from salesmart.sources.scratch import materialize
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.arrivals import BatchFilter, unseen_rows
+from salesmart.streaming.arrivals import unseen_rows
 from salesmart.streaming.job import StreamJob, accumulate
 
 
-def _order_tables(staging: Staging, items: DataFrame) -> list[DataFrame]:
+def _order_tables(static: StagedLookups, items: DataFrame) -> list[DataFrame]:
     """The typed orders, payments and reviews that a batch's items may need."""
-    needed, names = BatchFilter(items), ("orders", "order_payments", "order_reviews")
-    return [needed.narrow(staging.typed(name), "order_id") for name in names]
+    names = ("orders", "order_payments", "order_reviews")
+    return [static.matching(name, "order_id", items) for name in names]
 
 
 class FactAppendJob(StreamJob):
@@ -39,8 +35,8 @@ class FactAppendJob(StreamJob):
 
     def __init__(self, warehouse: Warehouse, staging: Staging) -> None:
         super().__init__(warehouse)
-        self.staging = staging
-        self.items = self.log("received_items")
+        self.static = self.lookups(staging)
+        self.items = self.keyed_log("received_items", *EXPORTS["order_items"].raw_names)
         self.fact = self.log("fact_order_item")
         self.unmatched = self.log("unmatched_items")
 
@@ -50,11 +46,11 @@ class FactAppendJob(StreamJob):
 
     def receive(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Log the rows that have not arrived before, however long ago."""
-        return self.items.append(batch_id, unseen_rows(batch, self.items.before(batch_id)))
+        return self.items.append(batch_id, unseen_rows(batch, batch_id, self.items))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Enrich the new items and append them."""
-        orders, payments, reviews = _order_tables(self.staging, batch)
+        orders, payments, reviews = _order_tables(self.static, batch)
         items, known = EXPORTS["order_items"].typed(batch), orders.select("order_id").distinct()
         outputs = {
             self.fact: join_fact(items, orders.distinct(), payments, reviews),
@@ -79,8 +75,8 @@ class QualityReportJob(StreamJob):
 
     def __init__(self, warehouse: Warehouse, staging: Staging) -> None:
         super().__init__(warehouse)
-        self.staging = staging
-        self.key_counts = self.log("key_counts")
+        self.static = self.lookups(staging)
+        self.key_counts = self.keyed_log("key_counts", *FACT_KEY.columns)
         self.results = self.keyed_table("test_results", "test_name")
 
     def prepare(self, items: DataFrame) -> DataFrame:
@@ -89,26 +85,26 @@ class QualityReportJob(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add the failures among the batch's fact rows to the stored results."""
-        rows = join_fact(batch, *_order_tables(self.staging, batch))
+        rows = join_fact(batch, *_order_tables(self.static, batch))
         fact = materialize(rows.select(*TESTED_COLUMNS))
-        needed, dimensions = BatchFilter(fact), dimension_keys(self.staging)
+        dimensions = {"dim_date": self.static.derived("dim_date", "orders", build_dim_date)}
         for entity in ("customer", "product", "seller"):
-            dimensions[f"dim_{entity}"] = needed.narrow(dimensions[f"dim_{entity}"], f"{entity}_id")
+            dimensions[f"dim_{entity}"] = self.static.matching(f"{entity}s", f"{entity}_id", fact)
         row_tests = [test for test in fact_tests(dimensions) if test is not FACT_KEY]
-        duplicates = self._new_duplicates(fact, needed, batch_id)
+        duplicates = self._new_duplicates(fact, batch_id)
         accumulate(self.results, batch_id, count_failures(fact, row_tests).union(duplicates))
 
     def result(self) -> DataFrame:
         """Each test's failing rows and status."""
         return with_status(self.results.read())
 
-    def _new_duplicates(self, fact: DataFrame, needed: BatchFilter, batch_id: int) -> DataFrame:
+    def _new_duplicates(self, fact: DataFrame, batch_id: int) -> DataFrame:
         """The number of keys whose second row is in this batch."""
         key = FACT_KEY.columns
         counted = fact.groupBy(*key).agg(row_count().alias("rows"))
         counts = self.key_counts.append(batch_id, counted).withColumn("earlier", F.lit(0))
-        if (history := self.key_counts.before(batch_id)) is not None:
-            seen = needed.narrow(history, *key).withColumn("earlier", F.col("rows"))
+        if (history := self.key_counts.before(batch_id, keys_of=counts)) is not None:
+            seen = history.withColumn("earlier", F.col("rows"))
             counts = gather(key, counts, seen).agg(
                 F.sum("rows").alias("rows"), F.sum("earlier").alias("earlier")
             )

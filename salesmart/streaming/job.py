@@ -14,8 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators.frames import gather
 from salesmart.session import session_settings
-from salesmart.sources.batch_tables import BatchLog, KeyedTable
+from salesmart.sources.batch_tables import BatchLog, KeyedLog, KeyedTable
+from salesmart.sources.lookups import StagedLookups
 from salesmart.sources.scratch import materialize, scratch_scope
+from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
 
 STREAMS_LAYER = "streams"
@@ -111,6 +113,14 @@ class StreamJob(ABC):
         """One of the job's append-only tables."""
         return BatchLog(self.spark, f"{self.folder}/{name}")
 
+    def keyed_log(self, name: str, *keys: str) -> KeyedLog:
+        """One of the job's append-only tables in which later batches look up keys."""
+        return KeyedLog(self.spark, f"{self.folder}/{name}", keys)
+
+    def lookups(self, staging: Staging) -> StagedLookups:
+        """The job's access to the static tables."""
+        return StagedLookups(staging, f"{self.folder}/lookups")
+
     def keyed_table(self, name: str, *keys: str) -> KeyedTable:
         """One of the job's updatable tables."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
@@ -127,7 +137,7 @@ def accumulate(
 
     Columns are summed unless ``combine`` names another aggregate for them.
     """
-    if totals.before(batch_id) is not None:
+    if totals.is_started(before=batch_id):
         increments = materialize(increments)
         measures = [name for name in increments.columns if name not in totals.keys]
         increments = gather(totals.keys, increments, totals.before(batch_id, increments)).agg(

@@ -1,15 +1,13 @@
 """Streams of order changes: each order's current state, and alerts for orders that stall."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import row_count
 from salesmart.operators.frames import overall
-from salesmart.operators.joins import with_keys_of
 from salesmart.operators.ordered import OrderedGroups, following
 from salesmart.plans.changes.history import status_changes
 from salesmart.plans.changes.upsert import CHANGE_ORDER
-from salesmart.sources.scratch import materialize
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.arrivals import each_key_once
@@ -55,8 +53,10 @@ class OrderStateJob(StreamJob):
 class StalledOrdersJob(StreamJob):
     """Keeps an alert for each open change that nothing follows within ``patience_days``.
 
-    Time is the greatest ``changed_at`` seen, not the wall clock. A late change can close a gap
-    anywhere in an order's past and withdraw its alert, so all changes are kept in ``changes``.
+    Time is the greatest ``changed_at`` seen, not the wall clock, and is one stored row. A late
+    change can close a gap anywhere in an order's past and withdraw its alert, so all changes are
+    kept in ``changes``. An order's latest open change is stored as an alert in advance, which
+    comes into force when the clock passes its deadline; time alone therefore rewrites nothing.
     """
 
     name = "stalled_orders"
@@ -64,7 +64,8 @@ class StalledOrdersJob(StreamJob):
     def __init__(self, warehouse: Warehouse, patience_days: int = 7) -> None:
         super().__init__(warehouse)
         self.patience_days = patience_days
-        self.changes = self.log("changes")
+        self.changes = self.keyed_log("changes", "order_id")
+        self.clock = self.log("clock")
         self.alerts = self.keyed_table("alerts", "order_id")
 
     def prepare(self, updates: DataFrame) -> DataFrame:
@@ -72,30 +73,28 @@ class StalledOrdersJob(StreamJob):
         return each_key_once(status_changes(updates), "update_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Re-examine the orders that changed, and those whose patience this batch used up."""
-        is_open = F.col("status").isin(*OPEN_STATUSES)
-        deadline = F.col("changed_at") + F.make_dt_interval(F.lit(self.patience_days))
-        history = self.changes.append(batch_id, batch)
-        now, outdated = overall(history, F.max("changed_at")), None
-
-        if (earlier := self.changes.before(batch_id)) is not None:
-            then = overall(earlier, F.max("changed_at"))
-            now = F.greatest(now, then)
-            timed_out = earlier.where(is_open & (deadline >= then) & (deadline < now))
-            affected = materialize(batch.union(timed_out).select("order_id").distinct())
-            history = with_keys_of(history.union(earlier), affected, "order_id")
-            outdated = self.alerts.before(batch_id, keys_of=affected)
+        """Re-examine the orders that changed, then advance the clock."""
+        history, times = self.changes.append(batch_id, batch), batch.select("changed_at")
+        if batch_id:
+            history = history.unionByName(self.changes.before(batch_id, keys_of=batch))
+            times = times.union(self.clock.read([batch_id - 1]))
 
         sequenced = OrderedGroups.of(history, ["order_id"], CHANGE_ORDER)
-        gaps = sequenced.with_columns(resolved_at=following("changed_at")).rows
-        stalled = gaps.where(is_open & (F.coalesce("resolved_at", now) > deadline)).selectExpr(
+        gaps = sequenced.with_columns(resolved_at=following("changed_at")).rows.selectExpr(
             "update_id", "order_id", "status", "changed_at AS stalled_since", "resolved_at"
         )
-        self.alerts.replace(batch_id, stalled, clear=outdated)
+        may_stall = F.col("resolved_at").isNull() | (F.col("resolved_at") > self._deadline())
+        alerts = gaps.where(F.col("status").isin(*OPEN_STATUSES) & may_stall)
+        self.alerts.replace(batch_id, alerts, clear=self.alerts.before(batch_id, keys_of=batch))
+        self.clock.append(batch_id, times.agg(F.max("changed_at").alias("now")))
 
     def result(self) -> DataFrame:
         """The standing alerts; ``resolved_at`` is null while the order is still waiting."""
-        return self.alerts.read()
+        now = overall(self.clock.read(range(self.clock.next_batch_id())[-1:]), F.max("now"))
+        return self.alerts.read().where(F.coalesce("resolved_at", now) > self._deadline())
+
+    def _deadline(self) -> Column:
+        return F.col("stalled_since") + F.make_dt_interval(F.lit(self.patience_days))
 
 
 def stream_order_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

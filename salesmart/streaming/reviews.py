@@ -11,7 +11,7 @@ from salesmart.sources.schemas import EXPORTS
 from salesmart.sources.staging import Staging
 from salesmart.sources.uploads import split_uploads
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.arrivals import BatchFilter, unseen_rows
+from salesmart.streaming.arrivals import unseen_rows
 from salesmart.streaming.job import StreamJob, accumulate
 
 
@@ -61,7 +61,7 @@ class OrderReviewMatchJob(StreamJob):
     def __init__(self, warehouse: Warehouse, within_days: int = 30) -> None:
         super().__init__(warehouse)
         self.within_days = within_days
-        self.arrivals = self.log("arrivals")
+        self.arrivals = self.keyed_log("arrivals", "order_id")
         self.matches = self.log("matches")
         self.unreviewed = self.keyed_table("unreviewed", "order_id")
 
@@ -72,15 +72,13 @@ class OrderReviewMatchJob(StreamJob):
 
     def receive(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Log every review, and each order the first time that it arrives."""
-        earlier = self.arrivals.before(batch_id)
-        orders = unseen_rows(_orders_in(batch), None if earlier is None else _orders_in(earlier))
+        orders = unseen_rows(_orders_in(batch), batch_id, self.arrivals)
         return self.arrivals.append(batch_id, stack([orders, _reviews_in(batch)]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Find the pairs in which the order, the review or both are new."""
         found = [self._match(batch, batch)]
-        if (earlier := self.arrivals.before(batch_id)) is not None:
-            earlier = BatchFilter(batch).narrow(earlier, "order_id")
+        if (earlier := self.arrivals.before(batch_id, keys_of=batch)) is not None:
             found += [self._match(batch, earlier), self._match(earlier, batch)]
         matches = self.matches.append(batch_id, stack(found))
 

@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from salesmart.functions.columns import row_count
 from salesmart.functions.dates import date_of, year_month
 from salesmart.operators.joins import lookup
+from salesmart.sources.lookups import StagedLookups
 from salesmart.sources.schemas import EXPORTS
 from salesmart.sources.scratch import materialize
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.arrivals import BatchFilter, each_key_once
+from salesmart.streaming.arrivals import each_key_once
 from salesmart.streaming.job import StreamJob, accumulate
 
 
-def _with_state(orders: DataFrame, staging: Staging) -> DataFrame:
+def _with_state(orders: DataFrame, static: StagedLookups) -> DataFrame:
     """Add ``customer_state`` to a stored batch."""
-    customers = BatchFilter(orders).narrow(staging.typed("customers"), "customer_id")
+    customers = static.matching("customers", "customer_id", orders)
     return lookup(orders, customers, "customer_id", "customer_state")
 
 
@@ -27,7 +28,7 @@ class StateRevenueJob(StreamJob):
 
     def __init__(self, warehouse: Warehouse, staging: Staging) -> None:
         super().__init__(warehouse)
-        self.staging = staging
+        self.static = self.lookups(staging)
         self.totals = self.keyed_table("totals", "year_month", "customer_state")
 
     def prepare(self, payments: DataFrame) -> DataFrame:
@@ -39,12 +40,12 @@ class StateRevenueJob(StreamJob):
         paid = batch.groupBy("order_id").agg(
             row_count().alias("payments"), F.sum("payment_value").alias("revenue")
         )
-        orders = BatchFilter(batch).narrow(self.staging.typed("orders"), "order_id").select(
+        orders = self.static.matching("orders", "order_id", batch).select(
             "order_id", "customer_id", year_month("order_purchase_ts").alias("year_month")
         )
         dated = paid.join(orders.distinct(), "order_id").where("year_month IS NOT NULL")
         increments = (
-            _with_state(materialize(dated), self.staging)
+            _with_state(materialize(dated), self.static)
             .groupBy(*self.totals.keys)
             .agg(F.sum("payments").alias("payments"), F.sum("revenue").alias("revenue"))
         )
@@ -62,7 +63,7 @@ class OrderWindowsJob(StreamJob):
 
     def __init__(self, warehouse: Warehouse, staging: Staging, window_days: int = 7) -> None:
         super().__init__(warehouse)
-        self.staging = staging
+        self.static = self.lookups(staging)
         self.window_days = window_days
         self.counts = self.keyed_table("counts", "window_start", "window_end", "customer_state")
 
@@ -75,7 +76,7 @@ class OrderWindowsJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Count per day first, so that days and not orders are copied into their windows."""
         midnight = date_of("order_purchase_ts").cast("timestamp_ntz").alias("midnight")
-        daily = _with_state(batch, self.staging).groupBy(midnight, "customer_state").count()
+        daily = _with_state(batch, self.static).groupBy(midnight, "customer_state").count()
         window = F.window("midnight", f"{self.window_days} days", "1 day")
         windows = daily.withColumn("window", window)
         increments = windows.groupBy(

@@ -4,13 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from salesmart.session import DEFAULT_SETTINGS, build_session, run_together, session_settings
-from salesmart.sources import files
-from salesmart.sources.batch_tables import BatchLog, KeyedTable
+from salesmart.sources import files, tables
+from salesmart.sources.batch_tables import BUCKET_ROWS, BatchLog, KeyedLog, KeyedTable
 from salesmart.sources.scratch import materialize, scratch_scope, shared_folder
-from salesmart.sources.warehouse import MissingTableError, Warehouse
+from salesmart.sources.warehouse import MissingTableError, TableWriteError, Warehouse
 from tests.support import assert_same_rows, rows_of
 
 
@@ -41,6 +42,23 @@ def test_a_table_whose_write_broke_counts_as_missing(spark, tmp_path):
         warehouse.require("layer.things", "layer.other")
 
 
+def test_a_failed_replacement_leaves_the_old_table_to_every_reader(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), prefix="atomic_")
+    opened_earlier = warehouse.write("layer.things", spark.range(2))
+    breaking = spark.range(9).selectExpr("if(id < 8, id, raise_error('broken')) id")
+    with pytest.raises(TableWriteError, match="layer.things"):
+        warehouse.write("layer.things", breaking)
+    by_folder = spark.read.parquet(warehouse.version("layer.things").folder)
+    for reader in (warehouse.read("layer.things"), spark.table("atomic_layer.things"), by_folder):
+        assert_same_rows(rows_of(reader), [(0,), (1,)])
+    assert tables.superseded(spark, warehouse.path("layer.things")) == []
+
+    warehouse.write("layer.things", spark.range(7, 8))
+    assert rows_of(spark.table("atomic_layer.things")) == [(7,)]
+    assert opened_earlier.count() == 2
+    assert len(tables.superseded(spark, warehouse.path("layer.things"))) == 1
+
+
 def test_a_run_keeps_only_the_tables_that_it_completed_itself(spark, tmp_path):
     def write(run_id, n):
         warehouse = Warehouse(spark, str(tmp_path), run_id=run_id)
@@ -67,8 +85,9 @@ def test_a_log_takes_each_batch_once_and_hides_unfinished_ones(spark, tmp_path):
 
     log.append(1, frame(spark, ("b", 4)))
     assert_same_rows(rows_of(log.read()), [("a", 1), ("b", 4)])
-    assert rows_of(log.before(1)) == [("a", 1)]
-    assert log.before(0) is None
+    assert rows_of(log.read([0])) == [("a", 1)]
+    with pytest.raises(MissingTableError, match="before number 3"):
+        log.append(3, frame(spark))
 
 
 @pytest.mark.parametrize("snapshot_every", [2, 32])
@@ -93,9 +112,39 @@ def test_a_keyed_table_follows_a_dictionary(spark, tmp_path, snapshot_every):
         current = [row for row in current if row[0] not in {*cleared, *dict(rows)}] + rows
         assert_same_rows(rows_of(table.read()), current)
 
-    superseded = {str(Path(folder).relative_to(tmp_path)) for folder in table.superseded()}
-    before_snapshot = {"snapshots/batch=-1", "changes/batch=0", "changes/batch=1"}
-    assert superseded == (before_snapshot if snapshot_every == 2 else set())
+    superseded = [str(Path(folder).relative_to(tmp_path))[:15] for folder in table.superseded()]
+    before_snapshot = ["buckets/version", "changes/batch=0", "changes/batch=1"]
+    assert superseded == (before_snapshot if snapshot_every == 2 else [])
+    needed = table.before(3).inputFiles() + table.read().inputFiles()
+    assert not any(folder in file for folder in table.superseded() for file in needed)
+
+
+@pytest.mark.parametrize("kind", [KeyedLog, KeyedTable])
+def test_what_a_batch_reads_does_not_grow_with_the_history(spark, tmp_path, kind):
+    table, reads = kind(spark, str(tmp_path), ["id"], snapshot_every=4), []
+    with session_settings(spark, {BUCKET_ROWS: "150"}):
+        for batch_id in range(36):
+            table.append(batch_id, spark.range(100 * batch_id, 100 * batch_id + 100, 1, 1))
+            if batch_id % 4 == 2:
+                wanted = spark.range(1, 100 * batch_id + 2, 100 * batch_id, 1)
+                found = table.before(batch_id + 1, keys_of=wanted)
+                assert_same_rows(rows_of(found), rows_of(wanted))
+                paths = [urlparse(file).path for file in found.inputFiles()]
+                reads.append((len(paths), sum(pq.read_metadata(path).num_rows for path in paths)))
+
+    # Three pending batches, and for each of the two keys a bucket of at most twice its size.
+    assert all(n_files <= 5 and n_rows <= 3 * 100 + 2 * 330 for n_files, n_rows in reads)
+    assert table.read().count() == 3600
+
+
+def test_folding_rewrites_only_the_buckets_that_changed(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], snapshot_every=1)
+    with session_settings(spark, {BUCKET_ROWS: "100"}):
+        table.load(spark.range(1000))
+        loaded = set(table.read().inputFiles())
+        table.replace(0, spark.range(0), clear=spark.range(1))
+    assert len(loaded) == 10 and len(loaded & set(table.read().inputFiles())) == 9
+    assert table.read().count() == 999
 
 
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):

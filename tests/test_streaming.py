@@ -12,23 +12,18 @@ from pyspark.errors import StreamingQueryException
 from salesmart.definitions import sql_definition
 from salesmart.plans.staging.review_files import REVIEW_COLUMNS
 from salesmart.session import session_settings
+from salesmart.sources.batch_tables import BUCKET_ROWS
+from salesmart.sources.lookups import StagedLookups
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.arrivals import BatchFilter, each_key_once
+from salesmart.streaming.arrivals import each_key_once
 from salesmart.streaming.items import FactAppendJob, QualityReportJob
 from salesmart.streaming.job import STATE_PARTITIONS, state_partitions
 from salesmart.streaming.order_changes import OrderStateJob, StalledOrdersJob, stream_stalled_orders
 from salesmart.streaming.reviews import OrderReviewMatchJob, ReviewFilesJob, stream_review_files
 from salesmart.streaming.totals import OrderWindowsJob, StateRevenueJob
 from tests.brute_force import read_upload
-from tests.support import (
-    assert_matches_sql,
-    assert_same_rows,
-    raw_table,
-    read_raw,
-    rows_of,
-    write_raw,
-)
+from tests.support import assert_matches_sql, raw_table, read_raw, rows_of, write_raw
 
 # Each job's streamed tables, and whether it also reads static ones.
 INPUTS = {
@@ -187,9 +182,17 @@ def test_a_flood_of_copies_does_not_reach_the_state(spark, tmp_path):
     assert state.customMetrics["numDroppedDuplicateRows"] < 10
 
 
-def test_a_batch_narrows_a_table_only_if_it_is_small_enough_to_broadcast(spark):
-    batch = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
-    rows = [("a",), (None,), ("b",)]
-    table = spark.createDataFrame(rows, "key string")
-    assert_same_rows(rows_of(BatchFilter(batch, max_rows=3).narrow(table, "key")), rows[:2])
-    assert_same_rows(rows_of(BatchFilter(batch, max_rows=2).narrow(table, "key")), rows)
+def test_a_small_batch_reads_one_bucket_of_a_static_table_until_that_is_replaced(spark, tmp_path):
+    def lookup(status):
+        if status:
+            orders = [{"order_id": str(n), "order_status": status} for n in range(1000)]
+            write_raw(tmp_path, orders=orders)
+        static = StagedLookups(Staging(spark, str(tmp_path)), str(tmp_path / "lookups"))
+        found = static.matching("orders", "order_id", spark.sql("SELECT '7' AS order_id"))
+        return rows_of(found.select("order_id", "order_status")), found.inputFiles()
+
+    with session_settings(spark, {BUCKET_ROWS: "100"}):
+        rows, (bucket,) = lookup("created")
+        assert rows == [("7", "created")] and spark.read.parquet(bucket).count() < 150
+        assert lookup(None) == (rows, [bucket])
+        assert lookup("delivered")[0] == [("7", "delivered")]
