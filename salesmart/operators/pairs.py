@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import or_zero, row_count
 from salesmart.operators.groups import split_by_size
-from salesmart.operators.joins import skew_join
+from salesmart.operators.joins import skew_join, with_keys_of
 from salesmart.sources.scratch import materialize
 
 
@@ -15,6 +15,7 @@ def repeated_pairs(members: DataFrame, min_baskets: int = 2, tile_size: int = 25
     ``members`` holds distinct, non-null ``basket`` and ``item`` values and is read several
     times, so pass a stored table.
 
+    Items in fewer than ``min_baskets`` baskets can be in no such pair and are removed first.
     A basket of at most ``tile_size`` items is matched with itself, at a bounded cost per item.
     Larger ones go through prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): they are ordered
     by size, and every item is withheld from the largest one that it lies in. Two items that
@@ -24,7 +25,7 @@ def repeated_pairs(members: DataFrame, min_baskets: int = 2, tile_size: int = 25
     """
     if min_baskets < 2:
         raise ValueError("min_baskets must be at least 2.")
-    small, bulk = split_by_size(members.select("basket", "item"), ["basket"], tile_size)
+    small, bulk = split_by_size(frequent_members(members, min_baskets), ["basket"], tile_size)
     meetings = small.toDF("basket", "item_a").join(small.toDF("basket", "item_b"), "basket")
     if bulk is None:
         pairs = _counted(meetings)
@@ -38,6 +39,12 @@ def repeated_pairs(members: DataFrame, min_baskets: int = 2, tile_size: int = 25
     return pairs.where(F.col("baskets") >= min_baskets)
 
 
+def frequent_members(members: DataFrame, min_baskets: int) -> DataFrame:
+    """The stored ``basket`` and ``item`` rows of the items that lie in enough baskets."""
+    frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets)
+    return materialize(with_keys_of(members.select("basket", "item"), frequent, "item"))
+
+
 def _counted(meetings: DataFrame) -> DataFrame:
     ordered = meetings.where("item_a < item_b")
     return ordered.groupBy("item_a", "item_b").agg(row_count().alias("baskets"))

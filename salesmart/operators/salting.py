@@ -9,6 +9,7 @@ import json
 import math
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 HotKeys = Mapping[str | None, int]
 
 _SAMPLED_ROWS_PER_PARTITION = 200
+# Salts land in partitions at random, so each must be a small part of one.
+_SALTS_PER_PARTITION = 16
 
 
 def find_hot_keys(table: DataFrame, key: str, about_rows: int) -> HotKeys:
@@ -30,7 +33,8 @@ def find_hot_keys(table: DataFrame, key: str, about_rows: int) -> HotKeys:
     # The rollup's total comes first: it has the greatest count, and a null key among equals.
     commonest = counts.orderBy(F.desc("count"), key).take(2 * partitions + 1)
     filled = {value: rows / commonest[0]["count"] * partitions for value, rows in commonest[1:]}
-    return {value: math.ceil(4 * share) for value, share in filled.items() if share > 0.5}
+    hot = {value: share for value, share in filled.items() if share > 0.5}
+    return {value: math.ceil(_SALTS_PER_PARTITION * share) for value, share in hot.items()}
 
 
 def salted_join(
@@ -70,9 +74,20 @@ def _salt_count(key: str, hot: HotKeys) -> Column:
 def _salted(
     spread: DataFrame, copied: DataFrame, name: str, salts: Column
 ) -> tuple[DataFrame, DataFrame]:
-    # The partition's number tells identical rows apart, and unlike a random number or a row's
-    # position it stays the same when a lost task is run again.
     return (
-        spread.withColumn(name, F.spark_partition_id() % salts),
+        spread.withColumn(name, F.pmod(_row_identity(spread), salts).cast("int")),
         copied.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
+
+
+def _row_identity(rows: DataFrame) -> Column:
+    """A hash that tells identical rows apart, and stays the same when a lost task is run again.
+
+    That is the row's place in its Parquet file. Rows without one have been through a shuffle,
+    which has spread them already, and take their partition's number.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.spark_partition_id()
+    return F.xxhash64(origin["file_path"], origin["row_index"])

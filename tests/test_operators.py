@@ -22,12 +22,14 @@ from salesmart.operators.ordered import (
     running_max,
     running_sum,
 )
-from salesmart.operators.pairs import repeated_pairs
+from salesmart.operators.pairs import frequent_members, repeated_pairs
 from salesmart.operators.percentiles import Percentile, exact_percentiles, median
 from salesmart.operators.salting import find_hot_keys, salted_join
+from salesmart.plans.mart.facts import build_fact
 from salesmart.session import session_settings
+from salesmart.sources.staging import Staging
 from tests.brute_force import components_of, ridge_effects
-from tests.support import assert_same_rows, final_plan, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of, write_raw
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -82,6 +84,22 @@ def test_identical_rows_of_a_hot_key_are_found_and_spread(spark):
     assert max(size for _, size, _ in tasks) < 15_000
 
 
+@pytest.mark.parametrize("flooded", ["order_items", "orders"])
+def test_a_run_of_copies_in_one_file_is_spread_over_the_fact_join(spark, tmp_path, flooded):
+    tables = dict.fromkeys(["order_items", "orders"], [{"order_id": str(n)} for n in range(40_000)])
+    tables[flooded] = [{"order_id": "7"}] * 20_000 + tables[flooded]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        fact = build_fact(Staging(spark, write_raw(tmp_path, **tables)))
+        sizes = [size for _, size in rows_of(fact.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 60_000 and max(sizes) < 2 * 60_000 / 24
+
+
+def test_items_in_one_basket_only_are_never_paired(spark):
+    members = spark.range(600).selectExpr("id % 3 AS basket", "if(id < 6, id div 3, id) AS item")
+    assert {item for (item,) in rows_of(frequent_members(members, 2).select("item"))} == {0, 1}
+    assert rows_of(repeated_pairs(members)) == [(0, 1, 3)]
+
+
 def test_salting_both_sides_gives_the_rows_of_a_plain_join(spark):
     odd = 'a "quoted\\" 🙂'
     keys = ["both", "both", "left", "right", odd, "", None]
