@@ -4,62 +4,103 @@ Most states see too few orders a day to show a trend or a weekly rhythm of their
 as a whole is therefore forecast first, and then shared out among the states.
 """
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import or_zero, row_count
-from salesmart.operators.frames import overall
+from salesmart.operators.frames import gather, overall
 from salesmart.plans.mart.dimensions import with_customer
 from salesmart.plans.mart.orders import unique_orders
 from salesmart.sources.scratch import materialize
 from salesmart.sources.staging import Staging
 
-_RHYTHM_WEEKS = 52
-_TREND_WEEKS = 16
-# A week this many times above or below the median is taken for a promotion or an outage.
-_UNUSUAL = 1.75
-_SHARE_HALF_LIFE_DAYS = 180
 
+@dataclass(frozen=True)
+class Memory:
+    """How fast the past fades. Every day counts, with a weight that halves at these ages in days.
 
-def market_forecast(history: np.ndarray, horizon: int) -> np.ndarray:
-    """Continue a gap-free daily series by its recent trend and its weekly rhythm."""
-    if len(history) < 14:
-        return np.full(horizon, history.mean() if len(history) else 0.0)
-    weeks = history[len(history) % 7 :].reshape(-1, 7)
-    totals = weeks.sum(axis=1)
+    A week that is ``unusual`` times above or below the median of the ``neighbours`` on either
+    side is taken for a promotion or an outage, and enters the trend at that median.
+    """
+
+    trend_half_life: float = 42
+    rhythm_half_life: float = 365
+    share_half_life: float = 180
+    unusual: float = 1.75
+    neighbours: int = 4
+
+
+DEFAULT_MEMORY = Memory()
+
+
+def _fading(age: Column, half_life: float) -> Column:
+    return F.pow(0.5, age / half_life)
+
+
+def market_forecast(past: DataFrame, horizon: int, memory: Memory = DEFAULT_MEMORY) -> Column:
+    """An array of the orders expected on each of the next days, as a scalar subquery.
+
+    ``past`` has ``orders`` by ``age`` in days, counted from 1; a missing day had none. A weighted
+    least-squares line continues the weekly totals, and each weekday gets its usual share of a week.
+    Past the first aggregation there is only one row per week.
+    """
+    week, weekday = F.col("week"), F.pmod(-F.col("age"), 7)
+    days = past.withColumn("week", F.floor((F.col("age") - 1) / 7))
+    span = past.agg(F.max("age").alias("oldest"))
+    calendar = span.withColumn("week", F.explode(F.expr("sequence(0, (oldest - 1) div 7)")))
+    by_weekday = (or_zero(F.sum(F.when(weekday == n, F.col("orders")))) for n in range(7))
+    weeks = gather("week", days, calendar).agg(
+        F.array(*by_weekday).alias("by_weekday"),
+        or_zero(F.sum("orders")).alias("orders"),
+        F.least((F.max("oldest") - 7 * week) / 7, F.lit(1.0)).alias("covered"),
+    )
+
+    total = F.col("orders") / F.col("covered")
+    nearby = Window.orderBy("week").rowsBetween(-memory.neighbours, memory.neighbours)
+    typical = F.percentile(total, 0.5).over(nearby)
+    is_usual = (typical == 0) | total.between(typical / memory.unusual, typical * memory.unusual)
+    weeks = weeks.withColumn("level", F.when(is_usual, total).otherwise(typical))
+
+    weight = _fading(7 * week, memory.trend_half_life) * F.col("covered")
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    # A little added variance keeps the slope of a very short history near zero.
+    level, variance = F.col("level"), mean(week * week) - mean(week) ** 2 + 1 / F.sum(weight)
+    slope = (mean(week * level) - mean(week) * mean(level)) / variance
+
+    # Only whole weeks show the rhythm. One imagined flat week stands in for them at the start.
+    shows_rhythm = (F.col("covered") == 1) & (F.col("orders") > 0)
+    vote = F.when(shows_rhythm, _fading(7 * week, memory.rhythm_half_life))
+    votes = (F.sum(vote * F.try_divide(F.col("by_weekday")[n], "orders")) for n in range(7))
+    rhythm = F.array(*((or_zero(won) + 1 / 7) / (or_zero(F.sum(vote)) + 1) for won in votes))
+    now = mean(level) - slope * mean(week)
+    fitted = weeks.agg(now.alias("now"), slope.alias("slope"), rhythm.alias("rhythm"))
 
-    recent = totals[-_TREND_WEEKS:]
-    typical = np.median(recent)
-    usual = np.flatnonzero((recent <= typical * _UNUSUAL) & (recent * _UNUSUAL >= typical))
-    trend = np.polyfit(usual, recent[usual], 1) if len(usual) >= 4 and typical else [recent.mean()]
-    ahead = np.arange(horizon)
-    weekly = np.maximum(np.polyval(trend, len(recent) + ahead // 7), 0)
+    def expected(ahead: Column) -> Column:
+        weekly = F.col("now") - F.col("slope") * (F.floor(ahead / 7) + 1)
+        return F.greatest(weekly, F.lit(0.0)) * F.col("rhythm")[ahead % 7]
 
-    # A promotion is hard to tell from growth over a whole year, so every week weighs the same.
-    rhythm = (weeks / np.maximum(totals, 1)[:, None]).sum(axis=0) + 1 / 7
-    return weekly * (rhythm / rhythm.sum())[ahead % 7]
+    return fitted.select(F.transform(F.sequence(F.lit(0), F.lit(horizon - 1)), expected)).scalar()
 
 
-def forecast_states(daily: DataFrame, first_day: date, horizon: int) -> DataFrame:
-    """``forecast_orders`` per state and day from ``first_day`` on, using only earlier days.
+def forecast_states(
+    daily: DataFrame, first_day: date, horizon: int, memory: Memory = DEFAULT_MEMORY
+) -> DataFrame:
+    """``forecast_orders`` per state and day from ``first_day`` on, using all earlier days.
 
-    ``daily`` has ``customer_state``, ``date_key`` and ``orders``. Only the market's totals for
-    the past year, one number per day, leave Spark.
+    ``daily`` has ``customer_state``, ``date_key`` and ``orders``.
     """
-    age = F.datediff(F.lit(first_day), "date_key").alias("age")
-    past = daily.select("*", age).where("age > 0")
-    by_age = past.where(F.col("age") <= 7 * _RHYTHM_WEEKS).groupBy("age").sum("orders")
-    totals = dict(by_age.collect())
-    history = np.array([totals.get(age, 0) for age in range(max(totals, default=0), 0, -1)])
-    market = F.lit(market_forecast(history, horizon).tolist())
-
-    weight = F.sum(F.col("orders") * F.pow(0.5, F.col("age") / _SHARE_HALF_LIFE_DAYS))
+    past = daily.withColumn("age", F.datediff(F.lit(first_day), "date_key")).where("age > 0")
+    weight = F.sum(F.col("orders") * _fading(F.col("age"), memory.share_half_life))
     states = past.groupBy("customer_state").agg(weight.alias("weight"))
-    shares = states.withColumn("share", or_zero(F.try_divide("weight", overall(past, weight))))
-    return shares.select("*", F.posexplode(market).alias("ahead", "market")).select(
+    share = or_zero(F.try_divide("weight", overall(past, weight)))
+    shares = states.withColumns({"share": share, "days": market_forecast(past, horizon, memory)})
+    return shares.select("*", F.posexplode("days").alias("ahead", "market")).select(
         "customer_state",
         F.date_add(F.lit(first_day), "ahead").alias("date_key"),
         (F.col("share") * F.col("market")).alias("forecast_orders"),

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import or_zero, row_count
+from salesmart.functions.columns import or_zero
 from salesmart.functions.dates import hours_between
 from salesmart.operators.frames import in_order
 from salesmart.operators.joins import skew_join, with_keys_of
@@ -76,16 +76,25 @@ def daily_volume_anomalies(
     """Find the days with far more or fewer orders than usual, such as a gap in the exports.
 
     Missing rows break no key or range test. A day is expected to bring the median of the same
-    weekday over the ``weeks`` before it, leaving out empty days so that a long gap does not
-    become the norm. It is reported if it departs from that by more than the fraction
-    ``min_change``, and by more than chance explains: three Poisson deviations.
+    weekday in the last ``weeks`` that had any orders, however far back, so a gap of any length is
+    reported in full. Near the start of the calendar, later weeks make up the number. A day is
+    reported if it departs from that by more than the fraction ``min_change``, and by more than
+    chance explains: three Poisson deviations.
     """
     staging = Staging(spark, data_dir)
     counts = unique_orders(staging).groupBy(F.col("purchase_date_key").alias("date_key")).count()
     days = build_dim_date(staging).join(counts, "date_key", "left")
 
-    earlier = Window.partitionBy("day_of_week").orderBy("date_key").rowsBetween(-weeks, -1)
-    usual = F.when(row_count().over(earlier) == weeks, F.percentile("count", 0.5).over(earlier))
+    weekday = Window.partitionBy("day_of_week").orderBy("date_key")
+    ever = weekday.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_earlier = F.count("count").over(weekday.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.withColumns({"filled": F.collect_list("count").over(ever), "place": n_earlier})
+
+    others = F.filter("filled", lambda _, place: (place != F.col("place")) | F.isnull("count"))
+    first = F.greatest(F.col("place") - weeks, F.lit(0)).cast("int")
+    days = days.withColumn("compared", F.sort_array(F.slice(others, first + 1, weeks)))
+    middle = (F.get("compared", F.shiftright(F.size("compared") - n, 1)) for n in (0, 1))
+    usual = sum(middle) / 2
     orders, expected = F.col("orders"), F.col("expected_orders")
     tolerance = F.greatest(3 * F.sqrt(expected + 1), expected * min_change)
     unusual = (

@@ -221,17 +221,30 @@ def test_forecast_beats_repeating_the_last_week_without_seeing_ahead(spark, data
     assert_same_rows(rows_of(postponed.drop("actual_orders")), unchanged)
 
 
-def test_market_forecast_follows_trend_and_rhythm_past_a_promotion():
+def continued(spark, history):
+    days = [(len(history) - n, float(orders)) for n, orders in enumerate(history)]
+    past = spark.createDataFrame(days, "age int, orders double").coalesce(1)
+    return np.array(spark.range(1).select(market_forecast(past, 28)).first()[0])
+
+
+def test_orders_of_years_ago_still_move_the_market_forecast(spark):
+    history = np.full(800, 100.0)
+    assert continued(spark, history) == pytest.approx(100)
+    history[:300:7] = 200
+    assert continued(spark, history) != pytest.approx(100, rel=0.02)
+
+
+def test_market_forecast_follows_trend_and_rhythm_past_a_promotion(spark):
     rhythm = np.array([3, 3, 3, 3, 4, 2, 2]) / 20
     series = np.outer(1000 + 10 * np.arange(34), rhythm).ravel()
     history = series[3:210].copy()
     history[-14:-7] *= 3
-    assert market_forecast(history, 28) == pytest.approx(series[210:], rel=0.02)
+    assert continued(spark, history) == pytest.approx(series[210:], rel=0.02)
 
 
 @pytest.mark.parametrize("history", [[], [4], [0] * 30, [9] + [0] * 60, list(range(99, 0, -1))])
-def test_market_forecast_is_never_negative_or_undefined(history):
-    assert (market_forecast(np.array(history), 28) >= 0).all()
+def test_market_forecast_is_never_negative_or_undefined(spark, history):
+    assert (continued(spark, history) >= 0).all()
 
 
 def test_a_saved_linear_model_fills_gaps_and_does_not_extrapolate(spark, tmp_path):
