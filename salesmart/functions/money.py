@@ -1,5 +1,7 @@
 """Amounts of money: whole cents and short labels."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,11 +15,29 @@ def cents(amount: ColumnOrName) -> Column:
     """The amount in whole cents, halves away from zero. Sums of cents are exact in any order.
 
     Decimal rounding is slow and matters only near a half cent, so it is kept for that case.
+    NaN and infinity give null, and an amount beyond 64 bits of cents raises an error.
     """
     amount = as_column(amount)
     nearest = F.rint(amount * 100)
     clear_cut = F.abs(amount * 100 - nearest) < 0.25
-    return F.when(clear_cut, nearest).otherwise(F.rint(F.round(amount, 2) * 100)).try_cast("long")
+    rounded = F.when(clear_cut, nearest).otherwise(F.rint(F.round(amount, 2) * 100))
+    return _if_in_range(amount, 2.0**63 / 100, rounded.cast("long"))
+
+
+def as_decimal(amount: ColumnOrName) -> Column:
+    """The amount to 14 decimal places, for sums that are exact in any order.
+
+    NaN and infinity give null, and an amount of 25 digits or more raises an error.
+    """
+    amount = as_column(amount)
+    return _if_in_range(amount, 1e24, amount.cast("decimal(38,14)"))
+
+
+def _if_in_range(amount: Column, limit: float, converted: Column) -> Column:
+    """A finite amount that does not fit must stop the job rather than vanish from a sum."""
+    complaint = F.format_string("The amount %s is too large to be summed exactly.", amount)
+    size = F.abs(amount)
+    return F.when(size < limit, converted).when(size < math.inf, F.raise_error(complaint))
 
 
 def two_decimals(total: Column, divisor: Column | int = 1) -> Column:
@@ -25,15 +45,19 @@ def two_decimals(total: Column, divisor: Column | int = 1) -> Column:
 
     Integer division decides the rounding, so it cannot be upset by an earlier one.
     """
-    hundredths = F.call_function("div", F.abs(total) * 200 + divisor, F.lit(divisor) * 2)
-    return F.when(F.lit(divisor) > 0, F.when(total < 0, -hundredths).otherwise(hundredths) / 100)
+    divisor = F.lit(divisor).cast("decimal(30,0)")
+    raised = F.floor(F.abs(total) * 200).cast("decimal(37,0)") + divisor
+    hundredths = ((raised - raised % (divisor * 2)) / (divisor * 2)).cast("double")
+    return F.when(divisor > 0, F.when(total < 0, 0 - hundredths).otherwise(hundredths) / 100)
 
 
 def currency_label(amount: ColumnOrName) -> Column:
     """A label scaled by magnitude, such as $7, $56K, $3.4M or $1.2B. Halves go to even."""
-    exact = as_column(amount).try_cast("decimal(26,2)")
+    # Eight places keep every real fraction of a cent and shed the noise of summing doubles.
+    exact = as_column(amount).try_cast("decimal(37,8)")
     number = F.bround(exact, 0).cast("string")
     for unit, decimals, suffix in _LABEL_SCALES:
-        scaled = F.concat(F.bround(exact / unit, decimals).cast("string"), F.lit(suffix))
+        rounded = F.bround(exact, decimals - round(math.log10(unit)))
+        scaled = F.concat(F.bround(rounded / unit, decimals).cast("string"), F.lit(suffix))
         number = F.when(F.abs(exact) >= unit, scaled).otherwise(number)
     return F.concat(F.lit("$"), number)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.columns import row_count, true_rate
 from salesmart.functions.dates import days_between
 from salesmart.functions.geo import distance_km
+from salesmart.operators.frames import stack
 from salesmart.operators.joins import skew_join
 from salesmart.operators.percentiles import Percentile, exact_percentiles, median
 from salesmart.plans.delivery.places import build_zip_centroids, with_position
@@ -51,18 +52,21 @@ def approx_delivery_percentiles(
     """Estimate the median and tail of delivery time per state and overall.
 
     Each task sends on one bounded quantile summary per state, so nothing is sorted. An
-    estimate's rank is off by at most ``rank_error`` of the group's orders.
+    estimate's rank is off by at most ``rank_error`` of the group's orders. The overall row
+    is there even without deliveries, with null percentiles.
     """
     fractions = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
     accuracy = round(1 / rank_error)
     estimates = F.percentile_approx("delivery_days", list(fractions.values()), accuracy)
-    groups = _delivered_orders(Staging(spark, data_dir)).rollup("customer_state")
-    summary = groups.agg(
+    even_if_empty = spark.range(1, numPartitions=1)
+    rows = stack([_delivered_orders(Staging(spark, data_dir)), even_if_empty])
+    summary = rows.rollup("customer_state").agg(
         F.when(F.grouping("customer_state") == 1, "all").otherwise("state").alias("level"),
-        row_count().alias("orders"),
+        F.count("delivery_days").alias("orders"),
         *(estimates[position].alias(name) for position, name in enumerate(fractions)),
     )
-    return summary.select("level", "customer_state", "orders", *fractions)
+    reported = summary.where("orders > 0 OR level = 'all'")
+    return reported.select("level", "customer_state", "orders", *fractions)
 
 
 def freight_by_distance(spark: SparkSession, data_dir: str, band_km: int = 100) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import row_count
 from salesmart.functions.dates import SECONDS_PER_DAY, seconds_between
-from salesmart.functions.money import two_decimals
+from salesmart.functions.money import as_decimal, two_decimals
 from salesmart.operators.frames import gather, in_order, stack
 from salesmart.plans.kpis.categories import top_category_names
 from salesmart.plans.kpis.retention import MAX_OFFSET, cohort_matrix_person
@@ -27,16 +27,17 @@ def state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staging = Staging(spark, data_dir)
     payments = staging.typed("order_payments").groupBy("order_id")
-    paid = payments.agg(F.sum(F.col("payment_value").try_cast("decimal(24,6)")).alias("paid"))
-    orders = unique_orders(staging).join(paid, "order_id", "left")
-    seconds = seconds_between("order_purchase_ts", "order_delivered_customer_ts")
-    customers = orders.groupBy("customer_id").agg(
+    paid = payments.agg(F.sum(as_decimal("payment_value")).alias("paid"))
+    took = seconds_between("order_purchase_ts", "order_delivered_customer_ts").alias("seconds")
+    orders = staging.typed("orders").select("order_id", "customer_id", took).distinct()
+    customers = orders.join(paid, "order_id", "left").groupBy("customer_id").agg(
         row_count().alias("orders"),
         F.sum("paid").alias("paid"),
-        F.count(seconds).alias("deliveries"),
-        F.sum(seconds).alias("seconds"),
+        F.count("seconds").alias("deliveries"),
+        F.sum("seconds").alias("seconds"),
     )
-    states = customers.join(unique_customers(staging), "customer_id").groupBy("customer_state")
+    buyers = unique_customers(staging, PERSON, "customer_state")
+    states = customers.join(buyers, "customer_id").groupBy("customer_state")
     mean_days = two_decimals(F.sum("seconds"), F.sum("deliveries") * SECONDS_PER_DAY)
     totals = states.agg(
         two_decimals(F.sum("paid")).alias("revenue"),

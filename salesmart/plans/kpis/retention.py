@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import year_month
 from salesmart.operators.cohorts import activity_rows, cohort_activity
 from salesmart.operators.frames import in_order
-from salesmart.plans.mart.orders import PERSON, purchase_days, unique_orders
+from salesmart.plans.mart.orders import PERSON, purchase_days
 from salesmart.sources.staging import Staging
 
 MAX_OFFSET = 12
@@ -15,7 +15,9 @@ MAX_OFFSET = 12
 def _customer_activity(staging: Staging, max_offset: int) -> DataFrame:
     """Cohorts of the fact's customer ids. It matters only that an order has items, not which."""
     with_items = staging.raw("order_items").select("order_id").distinct()
-    orders = unique_orders(staging).join(with_items, "order_id")
+    purchases = staging.typed("orders").select("order_id", "customer_id", "order_purchase_ts")
+    sources = ("orders", "order_items")
+    orders = staging.join(purchases, with_items, "order_id", "left_semi", sources=sources)
     return cohort_activity(orders, "customer_id", "order_purchase_ts", max_offset)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_of, each_day, year_month
 from salesmart.functions.text import label
-from salesmart.operators.frames import one_row_per_key, overall
+from salesmart.operators.frames import overall
 from salesmart.operators.joins import skew_join
 from salesmart.sources.staging import Staging
 
@@ -80,14 +80,14 @@ def calendar_span(staging: Staging) -> tuple[Column, Column]:
     )
 
 
-def unique_customers(staging: Staging) -> DataFrame:
-    """Each customer record once, for a plain join with rows already summed per customer."""
-    return one_row_per_key(staging.typed("customers"), "customer_id").drop("copies")
+def unique_customers(staging: Staging, *columns: str) -> DataFrame:
+    """Each ``customer_id`` once, with the named columns."""
+    return staging.typed("customers").select("customer_id", *columns).distinct()
 
 
 def with_customer(rows: DataFrame, staging: Staging, *columns: str) -> DataFrame:
     """Add columns of each order's customer; null if the customer is unknown."""
-    customers = unique_customers(staging).select("customer_id", *columns)
+    customers = unique_customers(staging, *columns)
     return staging.join(rows, customers, "customer_id", "left", sources=("orders", "customers"))
 
 

@@ -58,7 +58,7 @@ def purchase_days(staging: Staging) -> DataFrame:
     """
     day = date_of("order_purchase_ts").alias("purchase_date_key")
     days = staging.typed("orders").select("customer_id", day).distinct()
-    bought = days.join(unique_customers(staging), "customer_id")
+    bought = days.join(unique_customers(staging, PERSON), "customer_id")
     return bought.select(PERSON, "purchase_date_key").dropna()
 
 

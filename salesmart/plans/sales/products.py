@@ -70,9 +70,10 @@ def product_revenue_pareto(
 ) -> DataFrame:
     """Rank all products by revenue and class them A, B or C by cumulative share."""
     fact = read_fact(Staging(spark, data_dir), payments=False, reviews=False)
-    sales = fact.where(F.col("product_id").isNotNull() & (F.col("item_price") >= 0.01))
+    is_priced = (F.col("item_price") >= 0.01) & (F.col("item_price") < math.inf)
+    sales = fact.where(F.col("product_id").isNotNull() & is_priced)
     revenues = sales.groupBy("product_id").agg(F.sum(cents("item_price")).alias("revenue_cents"))
-    classed = abc_classes(revenues.dropna(), "product_id", a_percent, b_percent)
+    classed = abc_classes(revenues, "product_id", a_percent, b_percent)
     return classed.withColumnRenamed("rank", "product_rank")
 
 

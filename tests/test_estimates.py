@@ -125,9 +125,14 @@ def test_seller_effects_match_the_exact_ridge_solution(spark, data):
 
 @pytest.mark.parametrize(
     "name",
-    """approx_active_customers approx_delivery_percentiles approx_heavy_hitters copurchase_groups
+    """approx_active_customers approx_heavy_hitters copurchase_groups
     delivery_zones seller_delay_effects delivery_days_model low_review_risk category_imputation
     customer_segments product_recommendations order_forecast""".split(),
 )
 def test_nothing_is_estimated_from_empty_tables(spark, empty_data, name):
     assert rows_of(JOBS[name](spark, empty_data)) == []
+
+
+def test_the_overall_percentiles_are_listed_even_without_deliveries(spark, empty_data):
+    overall = ("all", None, 0, None, None, None)
+    assert rows_of(JOBS["approx_delivery_percentiles"](spark, empty_data)) == [overall]

@@ -20,10 +20,16 @@ def evaluate(spark, expression, schema, inputs):
 
 def test_cents_take_written_halves_away_from_zero(spark):
     expected = {19.9: 1990, 1.005: 101, -1.005: -101, 0.125: 13, 0.0049: 0, 2.675: 268}
-    expected |= dict.fromkeys([None, math.inf, math.nan, 1e300])
+    expected |= dict.fromkeys([None, math.inf, math.nan])
     assert evaluate(spark, money.cents("x"), "x double", expected) == expected
 
 
+@pytest.mark.parametrize("convert", [money.cents, money.as_decimal])
+def test_an_amount_too_large_to_sum_stops_the_job_instead_of_vanishing(spark, convert):
+    with pytest.raises(Exception, match="1.0E300 is too large"):
+        evaluate(spark, convert("x"), "x double", [1e300])
+
+
 def test_two_decimals_are_exact_at_and_near_a_half(spark):
     expected = {
         (Decimal("20.01"), 2): 10.01,
@@ -40,7 +46,7 @@ def test_currency_labels_scale_by_magnitude_and_take_halves_to_even(spark):
     expected = {
         **{7.4: "$7", 6.5: "$6", 999.6: "$1000", 1000.0: "$1K", 2500.0: "$2K", 3500.0: "$4K"},
         **{-56_400.0: "$-56K", 1e6: "$1.0M", 3_450_000.0: "$3.4M", 1.15e9: "$1.2B"},
-        **{1234e9: "$1234.0B", None: None},
+        **{7.496: "$7", 6.504: "$7", 2500.004: "$3K", 1234e9: "$1234.0B", None: None},
     }
     assert evaluate(spark, money.currency_label("x"), "x double", expected) == expected
 

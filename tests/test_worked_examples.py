@@ -79,6 +79,116 @@ def test_a_long_gap_and_a_peak_stand_out_but_sundays_and_the_recovery_do_not(rep
     assert found == [*((day, 0, 20.0, "drop") for day in gap), (peak, 60, 20.0, "spike")]
 
 
+def test_a_gap_of_twelve_weeks_and_one_in_the_second_week_are_reported_in_full(report):
+    days = [date(2018, 1, 1) + timedelta(days=n) for n in range(190)]
+    gaps = days[7:14] + days[90:174]
+    orders = [order(f"{day}/{n}", str(day)) for day in days if day not in gaps for n in range(20)]
+    found = report("daily_volume_anomalies", orders=orders)
+    assert found == [(day, 0, 20.0, "drop") for day in gaps]
+
+
+def test_each_data_test_counts_its_own_kind_of_failure(report):
+    def sold(order_id, position, product_id="p", seller_id="s", price="1"):
+        return item(order_id, product_id, price, position) | {"seller_id": seller_id}
+
+    results = report(
+        "qa_report",
+        orders=[order("a", "2018-01-01", "c"), order("undated", "soon", "stranger")],
+        order_items=[
+            *[sold("a", "1")] * 3,
+            *[sold("a", None, price="-1")] * 2,
+            *(sold("a", "2", "P"), sold("a", "3", None), sold("undated", "1", price=None)),
+            sold("no such order", "1", "gone", "gone", "-9"),
+        ],
+        order_reviews=[{"order_id": "a", "review_score": score} for score in ("10", "1", "n/a")],
+        customers=[{"customer_id": "c"}],
+        products=[{"product_id": "p"}] * 2,
+        sellers=[{"seller_id": "s"}],
+    )
+    assert sorted(results, key=lambda row: row[-1]) == [
+        ("seller_fk_exists", 0, "PASS", 1),
+        ("review_score_avg_in_1_to_5", 7, "FAIL", 2),
+        ("fact_pk_unique (order_id, order_item_id)", 2, "FAIL", 3),
+        ("no_negative_money", 2, "FAIL", 4),
+        ("product_fk_exists", 2, "FAIL", 5),
+        ("customer_fk_exists", 1, "FAIL", 6),
+        ("purchase_date_key_exists_in_dim_date", 1, "FAIL", 7),
+    ]
+
+
+def test_cohorts_count_month_borders_and_only_persons_count_orders_without_items(report):
+    market = buyers(
+        ann=["2018-01-31", "2018-02-01", "2018-02-28", "2019-01-01", "2019-02-01"],
+        bo=["2018-01-05", "2018-03-05"],
+    )
+    with_items = {row["order_id"] for row in market["orders"]} - {"bo2018-01-05"}
+    market["order_items"] = [item(order_id, "p") for order_id in with_items]
+
+    offsets = [("2018-01", 0, 1), ("2018-01", 1, 1), ("2018-01", 12, 1), ("2018-03", 0, 1)]
+    assert report("cohort_offsets", **market) == offsets
+    matrix = [("2018-01", 1, 1, *[0] * 10, 1), ("2018-03", 1, *[0] * 12)]
+    assert_same_rows(report("cohort_matrix", **market), matrix)
+    assert report("cohort_matrix_person", **market) == [(date(2018, 1, 1), [2, 1, 1, *[0] * 9, 1])]
+
+
+def paying(**payments_of):
+    """One order per payment, from each person's days and amounts. A person is also a state."""
+    market = buyers(**payments_of)
+    market["customers"] = [c | {"customer_state": c["customer_id"]} for c in market["customers"]]
+    market["order_payments"] = [
+        {"order_id": f"{who}{day}", "payment_value": amount}
+        for who, payments in payments_of.items()
+        for day, amount in payments.items()
+    ]
+    return market
+
+
+def test_state_totals_round_once_and_lose_no_amount(report):
+    market = paying(
+        fine={"2018-01-01": "1.0049996"}, huge={"2018-01-01": "1e18", "2018-01-02": "5"}
+    )
+    totals = [("huge", 1e18, 2, 1, 5e17, None), ("fine", 1.0, 1, 1, 1.0, None)]
+    assert report("state_totals", **market) == totals
+
+
+def test_february_29_is_compared_with_february_28(report):
+    market = paying(A={"2019-02-28": "1", "2019-03-01": "2", "2020-01-31": "4", "2020-02-29": "8"})
+    days = {row[1]: row[2:] for row in report("revenue_to_date", **market)}
+    assert len(days) == 367
+    assert days[date(2019, 3, 1)] == (200, 200, 300, None)
+    assert days[date(2020, 2, 27)] == (0, 0, 400, None)
+    assert days[date(2020, 2, 28)] == (0, 0, 400, 100)
+    assert days[date(2020, 2, 29)] == (800, 800, 1200, 100)
+
+
+def test_tied_buyers_get_equal_scores(report):
+    market = paying(
+        ann={"2018-01-01": "5"},
+        bo={"2018-01-01": "9"},
+        cy={"2018-01-11": "9"},
+        di={"2018-01-02": "10", "2018-01-11": "-1"},
+    )
+    expected = [
+        ("ann", 10, 1, 500, 1, 1, 1),
+        ("bo", 10, 1, 900, 1, 1, 2),
+        ("cy", 0, 1, 900, 3, 1, 2),
+        ("di", 0, 2, 900, 3, 4, 2),
+    ]
+    assert_same_rows(report("customer_rfm", **market), expected)
+
+
+def test_the_cube_keeps_null_groups_apart_from_subtotals(report):
+    market = paying(A={"2018-01-01": None, "2018-02-01": None})
+    market["orders"] = [*market["orders"][:2], order("lost", None)]
+    market["order_items"] = [item(row["order_id"], "p", "2") for row in market["orders"]]
+    cube = {row[:4]: row[4:] for row in report("sales_cube", **market)}
+    assert len(cube) == 2 * (3 + 3 + 2 + 1)
+    assert cube[7, None, None, None] == (3, 3, 1, 6.0)
+    assert cube[5, None, "A", None] == (2, 2, 1, 4.0)
+    for rolled_up in (1, 3, 5):
+        assert cube[rolled_up, None, None, None] == (1, 1, 0, 2.0)
+
+
 def test_the_change_audit_counts_only_what_the_winning_changes_alter(report):
     def change(update_id, row, is_deleted=False):
         times = dict.fromkeys(["changed_at", "received_at"], datetime(2018, 5, 1))
