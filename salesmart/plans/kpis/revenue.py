@@ -54,7 +54,7 @@ def year_month_rollup(spark: SparkSession, data_dir: str, year: int = 2018) -> D
     staging = Staging(spark, data_dir)
     if (fact := staging.built(FACT_TABLE)) is not None:
         return roll_up_year(fact, year)
-    return roll_up_year(fact_sums_by_order(staging), year, F.sum("fact_rows"))
+    return roll_up_year(fact_sums_by_order(staging, year), year, F.sum("fact_rows"))
 
 
 def monthly_revenue(

@@ -101,16 +101,20 @@ def stored_fact(staging: Staging, columns: Sequence[str] = FACT_COLUMNS) -> Data
     return stored.select(*columns)
 
 
-def fact_sums_by_order(staging: Staging) -> DataFrame:
+def fact_sums_by_order(staging: Staging, year: int | None = None) -> DataFrame:
     """What the fact adds up to within each order, computed without building the fact.
 
     ``fact_rows`` counts the order's fact rows; ``payment_total``, ``item_price`` and
     ``item_gross`` (price plus freight) are sums over them, and ``order_payment`` is the payment
-    counted once. This takes one shuffle and no join.
+    counted once. This takes one shuffle and no join. With a ``year``, the orders purchased in
+    other years are left out before that shuffle.
     """
+    orders = staging.typed("orders")
+    if year is not None:
+        orders = orders.where(F.year("order_purchase_ts") == year)
     per_order = gather(
         "order_id",
-        staging.typed("orders").withColumn("order_row", F.lit(1)),
+        orders.withColumn("order_row", F.lit(1)),
         staging.typed("order_items").withColumn("item_row", F.lit(1)),
         staging.typed("order_payments"),
     ).agg(

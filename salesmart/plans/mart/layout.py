@@ -1,9 +1,10 @@
 """A copy of the fact arranged for selective reads, which is what stands in for indexes.
 
 * Purchase months are folders, so a date range opens only its months.
-* Within them rows are sorted by date, seller and product, so Parquet's minimum and maximum
-  statistics skip the other days and sellers.
+* Within them rows are sorted by seller and product, so each seller and product lies in few row
+  groups, and Parquet's minimum and maximum statistics skip those of other sellers.
 * Bloom filters on customer, product and seller skip the row groups that lack a wanted id.
+* A row group is a small share of the fact at any size, since it is the unit that a read skips.
 """
 
 import statistics
@@ -17,7 +18,7 @@ from salesmart.functions.columns import row_count
 from salesmart.functions.dates import month_of
 from salesmart.operators.frames import gather, literal_rows
 from salesmart.plans.kpis.revenue import roll_up_year
-from salesmart.plans.mart.facts import FACT_TABLE, read_fact
+from salesmart.plans.mart.facts import FACT_TABLE, read_fact, stored_fact
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
 
@@ -26,12 +27,11 @@ ID_COLUMNS = ("customer_id", "product_id", "seller_id")
 
 _DATE = "purchase_date_key"
 _MONTH = "purchase_month"
-# The order's key comes last, which lets a busy day, seller or product span many files.
-_SORT_ORDER = (_MONTH, _DATE, "seller_id", "product_id", "order_id", "order_item_id")
-_BLOOM_FILTERS = {
-    "parquet.bloom.filter.adaptive.enabled": "true",
-    **{f"parquet.bloom.filter.enabled#{column}": "true" for column in ID_COLUMNS},
-}
+# The order's key comes last, which lets a busy seller or product span many files.
+_SORT_ORDER = (_MONTH, "seller_id", "product_id", "order_id", "order_item_id")
+_BLOOM_FILTERS = {f"parquet.bloom.filter.enabled#{column}": "true" for column in ID_COLUMNS}
+_LEAST_ROW_GROUPS = 200
+_ROW_GROUP_ROWS = (256, 500_000)
 
 
 class ArrangedFact:
@@ -42,13 +42,17 @@ class ArrangedFact:
 
     @classmethod
     def write(cls, fact: DataFrame, warehouse: Warehouse) -> "ArrangedFact":
-        """Replace the arranged copy."""
+        """Replace the arranged copy. The fact is read several times, so pass a stored one."""
+        fewest, most = _ROW_GROUP_ROWS
+        group_rows = min(max(fact.count() // _LEAST_ROW_GROUPS, fewest), most)
+        options = _BLOOM_FILTERS | {"parquet.block.row.count.limit": str(group_rows)}
+        options |= {f"parquet.bloom.filter.expected.ndv#{c}": str(group_rows) for c in ID_COLUMNS}
         arranged = (
             fact.withColumn(_MONTH, month_of(_DATE))
             .repartitionByRange(*_SORT_ORDER)
             .sortWithinPartitions(*_SORT_ORDER)
         )
-        warehouse.write(ARRANGED_FACT, arranged, partition_by=[_MONTH], options=_BLOOM_FILTERS)
+        warehouse.write(ARRANGED_FACT, arranged, partition_by=[_MONTH], options=options)
         return cls(warehouse)
 
     def all_rows(self) -> DataFrame:
@@ -146,7 +150,7 @@ def time_rollup(fact: DataFrame, arranged: ArrangedFact, year: int, runs: int =
 
 def fact_layout_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the fact arranged for selective reads, and answer sample lookups from that copy."""
-    fact = read_fact(Staging(spark, data_dir))
+    fact = stored_fact(Staging(spark, data_dir))
     return probe_lookups(ArrangedFact.write(fact, Warehouse.at(spark, out_dir)))
 
 

@@ -14,14 +14,25 @@ from salesmart.plans.kpis.columns import (
     choose_columns,
     summarize_revenue,
 )
-from salesmart.plans.mart.facts import FACT, build_fact, fact_wide_extract
+from salesmart.plans.kpis.dashboard import state_totals
+from salesmart.plans.kpis.retention import cohort_offsets
+from salesmart.plans.kpis.revenue import year_month_rollup
+from salesmart.plans.mart.facts import FACT, build_fact, fact_wide_extract, stored_fact
 from salesmart.plans.mart.layout import ArrangedFact, rollup_benchmark
 from salesmart.plans.mart.sample import SAMPLE_LAYER, sample_mart
 from salesmart.plans.mart.star import build_dimensions, open_mart
 from salesmart.plans.quality.mart_tests import fact_tests
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, defined_rows, rows_of, run_sql, sample_data, write_raw
+from tests.support import (
+    assert_same_rows,
+    defined_rows,
+    final_plan,
+    rows_of,
+    run_sql,
+    sample_data,
+    write_raw,
+)
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +73,26 @@ def test_an_id_lookup_skips_the_files_that_lack_it(spark, column):
     assert rows_scanned(found) < 4000
 
 
+def test_a_typical_seller_or_product_scans_under_a_tenth_of_the_fact(spark):
+    fact = stored_fact(Staging(spark, sample_data("sf0.1")))
+    arranged = ArrangedFact.write(fact, Warehouse.at(spark))
+    for column in ("seller_id", "product_id"):
+        sizes = rows_of(fact.dropna(subset=column).groupBy(column).count().orderBy("count", column))
+        typical, size = sizes[len(sizes) // 2]
+        found = arranged.with_value(column, typical)
+        assert size == found.count() <= rows_scanned(found) < fact.count() / 10
+
+
+def test_the_rollup_drops_other_years_before_its_first_shuffle(spark, data):
+    below_shuffles = final_plan(year_month_rollup(spark, data)).rpartition("Exchange")[2]
+    assert "2018" in below_shuffles
+
+
+@pytest.mark.parametrize("report", [state_totals, cohort_offsets])
+def test_copies_are_merged_without_sorting(spark, data, report):
+    assert "SortAggregate" not in final_plan(report(spark, data))
+
+
 def test_the_benchmark_times_the_same_rollup_on_both_layouts(spark, data):
     months = defined_rows(data, "year_month_rollup")
     totals = [sum(month[name] for month in months) for name in ("order_items", "revenue")]
@@ -115,7 +146,8 @@ def test_chart_data_is_replaced_in_plotting_order_and_leaves_the_mart_alone(spar
     for _ in range(2):
         write_chart_data(warehouse, warehouse)
 
-    revenues = pq.read_table(tmp_path / "charts/top_categories_revenue")["revenue"].to_pylist()
+    folder = warehouse.version("charts.top_categories_revenue").folder
+    revenues = pq.read_table(folder)["revenue"].to_pylist()
     assert len(revenues) == 15 and revenues == sorted(revenues)
     assert {path: path.stat().st_mtime_ns for path in (tmp_path / "mart").rglob("*")} == mart_files
 
