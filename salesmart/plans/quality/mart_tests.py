@@ -7,7 +7,7 @@ from salesmart.functions.columns import row_count
 from salesmart.operators import checks
 from salesmart.operators.checks import DataTest, ForeignKey, RowRule, UniqueKey
 from salesmart.plans.mart.dimensions import build_dim_date
-from salesmart.plans.mart.facts import FACT, read_fact
+from salesmart.plans.mart.facts import FACT, read_fact, stored_fact
 from salesmart.plans.mart.star import Mart
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
@@ -83,7 +83,7 @@ def dimension_keys(staging: Staging) -> dict[str, DataFrame]:
 
 
 def run_tests(mart: Mart) -> DataFrame:
-    """``test_name`` and ``failing_rows`` of the seven tests, from one scan of the fact."""
+    """``test_name`` and ``failing_rows`` of the seven tests on a mart with a stored fact."""
     return checks.count_failures(mart[FACT], fact_tests(mart))
 
 
@@ -114,7 +114,7 @@ def as_report(results: DataFrame) -> DataFrame:
 def qa_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the seven data tests, store their results, and report each as passed or failed."""
     staging = Staging(spark, data_dir)
-    mart = dimension_keys(staging) | {FACT: read_fact(staging)}
+    mart = dimension_keys(staging) | {FACT: stored_fact(staging, TESTED_COLUMNS)}
     return as_report(Warehouse.at(spark, out_dir).write(TEST_RESULTS, run_tests(mart)))
 
 
