@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.jobs import JOBS, JOBS_BY_SUBJECT
 from salesmart.plans.kpis.charts import write_chart_data
-from salesmart.plans.kpis.columns import NoUsableColumnError
+from salesmart.plans.kpis.columns import NoUsableColumnError, summarize_revenue
 from salesmart.plans.mart.facts import FACT
 from salesmart.plans.mart.layout import ArrangedFact, time_rollup
 from salesmart.plans.mart.star import open_mart
 from salesmart.plans.quality import mart_tests
 from salesmart.plans.refresh import publish_views, refresh
 from salesmart.session import build_session
-from salesmart.sources.csv_exports import HeaderError
+from salesmart.sources.csv_records import ExportError
 from salesmart.sources.scratch import scratch_scope
 from salesmart.sources.warehouse import MissingTableError, Warehouse
 
@@ -61,6 +61,13 @@ def _charts(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _columns(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Show which columns of a stored mart the charts would use, and the revenue they yield."""
+    mart = open_mart(Warehouse(spark, args.warehouse), FACT, "dim_date", "dim_product")
+    summarize_revenue(mart).show(truncate=False)
+    return 0
+
+
 def _arrange(spark: SparkSession, args: argparse.Namespace) -> int:
     """Arrange a stored mart's fact for selective reads, and time what that gains."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -139,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--file", metavar="TABLE=NAME", help="if not TABLE.csv", **assignments)
     command(_test, "warehouse")
     command(_charts, "warehouse")
+    command(_columns, "warehouse")
     command(_arrange, "warehouse").add_argument("--year", type=int, default=2018)
 
     sql = command(_sql, "warehouse")
@@ -169,7 +177,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("salesmart").setLevel(logging.INFO)
     spark = build_session()
-    unusable = (FileNotFoundError, HeaderError, MissingTableError, NoUsableColumnError)
+    unusable = (FileNotFoundError, ExportError, MissingTableError, NoUsableColumnError)
     try:
         with scratch_scope(spark):
             return args.handler(spark, args)

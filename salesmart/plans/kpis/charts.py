@@ -14,8 +14,9 @@ from salesmart.plans.kpis.columns import choose_columns, dated_fact
 from salesmart.plans.kpis.retention import MAX_OFFSET
 from salesmart.plans.kpis.revenue import revenue_by_month
 from salesmart.plans.mart.dimensions import build_dim_date, build_dim_product
-from salesmart.plans.mart.facts import FACT, FACT_TABLE, MART_LAYER, build_fact
+from salesmart.plans.mart.facts import FACT, MART_LAYER, build_fact
 from salesmart.plans.mart.star import open_mart
+from salesmart.sources import files
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
 
@@ -103,13 +104,11 @@ def store_chart_tables(staging: Staging, warehouse: Warehouse) -> dict[str, Data
 def kpi_chart_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the monthly revenue, top category and cohort datasets, and return them stacked.
 
-    If the data folder holds no current mart, the tables that the charts need are first stored
-    in a scratch warehouse.
+    A warehouse must hold a built mart; otherwise this fails at once and says how to build it. For
+    a plain folder of raw tables, what the charts need is first stored in a scratch warehouse.
     """
-    staging = Staging(spark, data_dir)
-    if staging.built(FACT_TABLE) is None:
+    staging, source = Staging(spark, data_dir), Warehouse(spark, data_dir)
+    if not staging.is_warehouse and not files.exists(spark, source.path(MART_LAYER)):
         source = Warehouse.at(spark)
         store_chart_tables(staging, source)
-    else:
-        source = Warehouse(spark, data_dir)
     return stack_chart_data(write_chart_data(source, Warehouse.at(spark, out_dir)))

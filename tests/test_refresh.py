@@ -15,6 +15,7 @@ from salesmart.plans.quality.mart_tests import TEST_RESULTS, raise_on_failures,
 from salesmart.plans.refresh import refresh
 from salesmart.plans.staging.load import load_staging
 from salesmart.sources.csv_exports import HeaderError
+from salesmart.sources.csv_records import ExportError
 from salesmart.sources.schemas import EXPORTS
 from salesmart.sources.warehouse import MissingTableError, Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, read_raw, rows_of
@@ -78,6 +79,20 @@ def test_one_unfit_export_stops_the_run_before_anything_is_written(spark, odd_ex
     assert steps == ["staging"] and not parquet_files(tmp_path)
 
 
+def test_a_failed_reload_keeps_the_staged_table_and_charts_ask_for_a_mart(spark, tmp_path):
+    exports, root = write_exports(tmp_path / "exports", CLEAN_MARKET), str(tmp_path / "out")
+    load_staging(spark, exports, root)
+    with open(f"{exports}/orders.csv", "a", encoding="utf-8") as file:
+        file.write("a,short,row\n")
+    with pytest.raises(ExportError, match="orders.csv"):
+        load_staging(spark, exports, root)
+
+    for orders in (Warehouse(spark, root).read("stg.orders"), spark.table("stg.orders")):
+        assert rows_of(orders.select("order_id")) == [("o",)]
+    with pytest.raises(MissingTableError, match="mart.fact_order_item.*Build it first"):
+        JOBS["kpi_chart_data"](spark, root)
+
+
 def test_a_stopped_refresh_resumes_and_ends_as_an_undisturbed_one(
     spark, odd_exports, odd_data, tmp_path
 ):
@@ -107,6 +122,8 @@ def test_a_stopped_refresh_resumes_and_ends_as_an_undisturbed_one(
         "typed_products": spark.table("stg_t.products"),
         "order_payment": spark.table("mart._order_payment"),
         "order_review": spark.table("mart._order_review"),
+        "conversion_audit": spark.table("qa.conversion_audit"),
+        "mart_reconciliation": spark.table("qa.mart_reconciliation"),
         "test_results": with_status(warehouse.read(TEST_RESULTS)),
     }
     for name in ("state_totals", "monthly_revenue", "top_categories", "kpi_chart_data", "qa_gate"):
@@ -119,7 +136,7 @@ def test_a_stopped_refresh_resumes_and_ends_as_an_undisturbed_one(
 def test_reports_read_the_stored_fact_until_newer_exports_are_loaded(spark, tmp_path):
     def rollup():
         months = JOBS["year_month_rollup"](spark, root)
-        return rows_of(months), {Path(file).parents[1].name for file in months.inputFiles()}
+        return rows_of(months), {Path(file).parents[2].name for file in months.inputFiles()}
 
     root = str(tmp_path / "warehouse")
     refresh(write_exports(tmp_path / "first", CLEAN_MARKET), Warehouse(spark, root))
@@ -134,14 +151,15 @@ def test_a_report_without_tests_passes_the_gate(spark):
     raise_on_failures(spark.createDataFrame([], "test_name string, failing_rows long"))
 
 
-def test_the_command_line_builds_and_serves_a_clean_mart(spark, tmp_path, capsys):
+def test_the_command_line_builds_and_serves_a_clean_mart(spark, tmp_path, capsys, caplog):
     exports = write_exports(tmp_path / "exports", CLEAN_MARKET, "shop_{}.csv")
     names = [f"--file={name}=shop_{name}.csv" for name in EXPORTS]
     mart, saved = str(tmp_path / "mart"), str(tmp_path / "saved")
 
     assert cli.main(["refresh", exports, mart, *names]) == 0
-    for command in ("test", "charts", "arrange"):
+    for command in ("test", "charts", "columns", "arrange"):
         assert cli.main([command, mart]) == 0
+    assert "date date_key, revenue payment_total and category category_en" in caplog.text
     assert "FAIL" not in capsys.readouterr().out
 
     statement = "SELECT sum(payment_total) FROM mart.fact_order_item_arranged"
