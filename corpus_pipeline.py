@@ -18,7 +18,7 @@ from salesmart.llm.secret_scan import redact_secrets
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or have no language for half of their words.
+    """Drop texts that are null, have no letter, or have no language for 40% of their words.
 
     The languages are learned from the rows whose ``lang`` is not null. Other rows pass unchanged,
     repeated ones included.

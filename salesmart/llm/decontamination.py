@@ -43,6 +43,11 @@ class SpacedSeeds:
         if self.tolerance(self.window) < self.substitutions:
             raise ValueError("These masks would miss some overlaps.")
 
+    @property
+    def least_words(self) -> int:
+        """The length of the shortest text that has a seed."""
+        return min(map(len, self.masks))
+
     def tolerance(self, words: int) -> int:
         """The substitutions, up to the allowed number, that cannot hide so many words; or -1."""
         placements = [
@@ -79,8 +84,8 @@ def find_overlaps(
     The benchmark's seeds and the hits are broadcast if a count shows at most
     ``max_broadcast_rows`` of them, and are otherwise joined by shuffles that split hot keys.
     """
-    items = benchmark.select(_row_key("item_id").alias("item"), _words().alias("words")).distinct()
-    items = store(items)
+    items = benchmark.select(_row_key("item_id").alias("item"), _words().alias("words"))
+    items = store(items.where(F.size("words") >= seeds.least_words).distinct())
     item_seeds = _seeded(items, seeds).select(
         "seed", "item", F.col("at").alias("item_at"), F.size("words").alias("item_length")
     )
@@ -159,7 +164,7 @@ def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         kept = (F.get("words", at + place) for place, bit in enumerate(mask) if bit == "1")
         return F.when(at + len(mask) <= n_words, F.xxhash64(F.lit(int(mask, 2)), *kept))
 
-    places = texts.withColumn("at", F.explode(_up_to(n_words - min(map(len, seeds.masks)))))
+    places = texts.withColumn("at", F.explode(_up_to(n_words - seeds.least_words)))
     return places.withColumn("seed", F.explode(F.array(*map(seed, seeds.masks))))
 
 

@@ -121,10 +121,11 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumn("lang_spans", map_texts(partial(_spans, model), result_type))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """The rows, unchanged, in which one language is expected to have ``min_score`` of the words.
 
-    A model that knows no language cannot judge that, and rejects only the texts without letters.
+    The default keeps a text that is evenly split between two languages. A model that knows no
+    language cannot judge, and rejects only the texts without letters.
     """
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))

@@ -113,7 +113,7 @@ def drop_near_duplicates(
 
 
 def _linked_groups(distinct: DataFrame, texts: DataFrame, rules: _Rules) -> list[DataFrame]:
-    """The mergers of the two rounds of comparisons, to be applied in this order."""
+    """The mergers of the two passes of comparisons, to be applied in this order."""
     members = store(_bucket_members(distinct, rules)).withColumn("component", F.col("doc_id"))
     ids = broadcast_if_small(members.select("doc_id").distinct(), members.count())
     sketches = distinct.join(ids, "doc_id").drop("n_shingles")

@@ -63,15 +63,16 @@ def test_switches_of_language_are_placed_within_a_few_words(spark, model, phrase
 
 def test_odd_rows_get_a_verdict_and_only_those_without_a_language_go(spark, model, phrases):
     rows = [*enumerate(ODD_TEXTS), (None, (phrases["de"] + " ") * 5000)]
-    docs = documents(spark, [*rows, (9, " ".join(phrases.values()))])
+    mixed = [(9, " ".join(phrases.values())), (10, f"{phrases['en']} {phrases['fr']}")]
+    docs = documents(spark, rows + mixed)
     identified = identify_language(docs, model).select("doc_id", "lang_pred", "score")
     found = {row[0]: row[1:] for row in rows_of(identified)}
     assert {n for n in found if found[n] == ("und", 0.0)} == {0, 1, 2, 4}
     assert found[None][0] == "de" and found[5][0] in model.languages and found[6] == found[7]
 
     kept = keep_identified(docs, model)
-    assert kept.columns == docs.columns and found[9][1] < 0.5
-    assert_same_rows(rows_of(kept.select("doc_id")), [(n,) for n in found if found[n][1] >= 0.5])
+    assert kept.columns == docs.columns and found[9][1] < 0.4 < found[10][1] < 0.6
+    assert_same_rows(rows_of(kept.select("doc_id")), [(n,) for n in found if found[n][1] >= 0.4])
 
 
 @pytest.mark.parametrize(
