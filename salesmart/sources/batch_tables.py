@@ -150,16 +150,17 @@ class KeyedLog:
         return _unstamped(self._changes.read([batch_id]))
 
     def superseded(self) -> list[str]:
-        """Folders needed neither by readers nor by a repeat of the latest batch."""
+        """Data folders needed neither by readers nor by a repeat of the latest batch."""
         following = self.next_batch_id()
         kept, latest = (self._parts(batch_id)[0] for batch_id in (following - 1, following))
         if not kept:
             return []
-        in_use = {*kept.homes, *latest.homes}
-        writes = files.matching(self.spark, f"{self.path}/buckets/version-*")
-        names = (folder.rpartition("/")[2] for folder in writes)
-        unused = [f"{self.path}/buckets/{name}" for name in names if name not in in_use]
-        return [*unused, *map(self._changes.folder, range(kept.batch_id + 1))]
+        # The batches' markers stay, since they are what counts the batches.
+        in_use, unused = {*kept.homes, *latest.homes}, []
+        for table in (f"{self.path}/buckets", *map(self._changes.folder, range(kept.batch_id + 1))):
+            names = tables.version_names(self.spark, table)
+            unused += [f"{table}/{name}" for name in names if name not in in_use]
+        return unused
 
     def _standing(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """The stamped rows that the pending changes among them leave in force."""

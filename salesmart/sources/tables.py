@@ -79,11 +79,16 @@ def read_tables(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.schema(versions[0].schema).parquet(*(version.folder for version in versions))
 
 
+def version_names(spark: SparkSession, path: str) -> list[str]:
+    """The version folders below a table's path, whether current, replaced or unfinished."""
+    return [folder.rpartition("/")[2] for folder in files.matching(spark, f"{path}/version-*")]
+
+
 def superseded(spark: SparkSession, path: str) -> list[str]:
     """The other version folders, which a retention job may clear while no job uses the table."""
     current = current_version(spark, path)
-    folders = files.matching(spark, f"{path}/version-*")
-    return [folder for folder in folders if not (current and folder.endswith(current.name))]
+    folders = (f"{path}/{name}" for name in version_names(spark, path))
+    return [folder for folder in folders if not current or folder != current.folder]
 
 
 def _described(path: str, marker: dict) -> Version:

@@ -115,7 +115,8 @@ def test_a_keyed_table_follows_a_dictionary(spark, tmp_path, snapshot_every):
     superseded = [str(Path(folder).relative_to(tmp_path))[:15] for folder in table.superseded()]
     before_snapshot = ["buckets/version", "changes/batch=0", "changes/batch=1"]
     assert superseded == (before_snapshot if snapshot_every == 2 else [])
-    needed = table.before(3).inputFiles() + table.read().inputFiles()
+    markers = map(str, tmp_path.rglob(tables.MARKER))
+    needed = [*table.before(3).inputFiles(), *table.read().inputFiles(), *markers]
     assert not any(folder in file for folder in table.superseded() for file in needed)
 
 
