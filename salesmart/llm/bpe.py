@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salesmart.llm.arrays import between, flatten, is_blank, unflatten
-from salesmart.llm.bpe_prefixes import Memo, PrefixEncoder
+from salesmart.llm.bpe_prefixes import PrefixEncoder
 from salesmart.llm.frames import map_texts, slices, with_fields
 
 # The two supported ways to split text into words: one drops white space, the other keeps it.
@@ -34,8 +34,8 @@ _SQUEEZE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": "
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
-_SLICE_BYTES = 4 << 20
-_REMEMBERED_CHUNKS = 500_000
+# How much a task remembers of the chunks of text that it has encoded, with their ids.
+_REMEMBERED_BYTES = 16 << 20
 
 
 class BpeCodec:
@@ -67,7 +67,7 @@ class BpeCodec:
             raise ValueError("The vocabulary lacks a byte or the result of a merge.")
         self._ids = [vocabulary[token] for token in tokens]
         self._encoder = PrefixEncoder(len(symbols), merges)
-        self._encoded_chunks = Memo(self._encode_chunk, _REMEMBERED_CHUNKS)
+        self._known_chunks = self._known_ids = pa.array([], pa.large_binary())
 
         # Without a decoder, the tokens are shown as they are stored, with spaces between them.
         self._separator, shown = (b"", self._bytes) if spec["decoder"] else (b" ", str.encode)
@@ -79,10 +79,7 @@ class BpeCodec:
         """The ids of each text, packed as little-endian unsigned 32-bit integers."""
         data, offsets = flatten(texts)
         bounds = _chunk_bounds(data, offsets)
-        chunks = unflatten(data, bounds).dictionary_encode()
-        distinct = chunks.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        encoded = pa.array([self._encoded_chunks[chunk] for chunk in distinct], pa.large_binary())
-        packed, chunk_offsets = flatten(encoded.take(chunks.indices))
+        packed, chunk_offsets = flatten(self._encode_chunks(unflatten(data, bounds)))
         return unflatten(packed, chunk_offsets[np.searchsorted(bounds, offsets)]).cast(pa.binary())
 
     def decode(self, packed_ids: pa.Array) -> pa.Array:
@@ -96,6 +93,20 @@ class BpeCodec:
         joined = pc.binary_join(lists, pa.scalar(self._separator, pa.large_binary())).to_pylist()
         return pa.array((text.decode(errors="replace") for text in joined), pa.string())
 
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of each chunk. Only chunks that the task has not met yet are encoded."""
+        if self._known_chunks.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            # Frequent chunks are met early, so the older half is the one worth keeping.
+            half = len(self._known_chunks) // 2
+            self._known_chunks, self._known_ids = self._known_chunks[:half], self._known_ids[:half]
+        n_known = len(self._known_chunks)
+        numbered = pa.concat_arrays([self._known_chunks, chunks]).dictionary_encode()
+        new = numbered.dictionary[n_known:].cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        new_ids = pa.array(map(self._encode_chunk, new), pa.large_binary())
+        self._known_chunks = numbered.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(numbered.indices[n_known:])
+
     def _encode_chunk(self, chunk: str) -> bytes:
         if self._special_starts.isdisjoint(chunk):
             return self._encode_plain(chunk)
@@ -129,7 +140,7 @@ def encode(docs: DataFrame, codec: BpeCodec) -> DataFrame:
 
     A training loader reads them with ``numpy.frombuffer(token_ids, "<u4")``.
     """
-    token_ids = map_texts(codec.encode, "binary", max_bytes=_SLICE_BYTES)
+    token_ids = map_texts(codec.encode, "binary")
     return _counted(docs.withColumn("token_ids", token_ids))
 
 
@@ -149,7 +160,7 @@ def encode_and_decode(docs: DataFrame, codec: BpeCodec) -> DataFrame:
         packed = codec.encode(texts)
         return pa.StructArray.from_arrays([packed, codec.decode(packed)], ["token_ids", "decoded"])
 
-    both = map_texts(round_trip, "token_ids binary, decoded string", max_bytes=_SLICE_BYTES)
+    both = map_texts(round_trip, "token_ids binary, decoded string")
     return _counted(with_fields(docs, both))
 
 

@@ -9,9 +9,10 @@ what precedes it. Storing that token for every prefix takes time linear in the w
 from collections.abc import Callable, Hashable, Iterable, Sequence
 
 _NO_TOKEN = -1
+_REMEMBERED_PAIRS = 170_000
 
 
-class Memo(dict):
+class _Memo(dict):
     """The results of a function by argument, forgotten whenever they reach a number."""
 
     def __init__(self, function: Callable, max_entries: int) -> None:
@@ -35,7 +36,7 @@ class PrefixEncoder:
         self._n_symbols = n_symbols
         self._halves = [None] * n_symbols + list(merges)
         self._merged = {pair: token for token, pair in enumerate(merges, n_symbols)}
-        self._compatible = Memo(self._is_compatible, 200_000)
+        self._compatible = _Memo(self._is_compatible, _REMEMBERED_PAIRS)
 
         # A token that does not encode as itself is in no encoding, so it gets no spelling.
         spellings = {symbol: (symbol,) for symbol in range(n_symbols)}

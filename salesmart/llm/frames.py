@@ -7,7 +7,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName
@@ -18,6 +18,8 @@ from salesmart.sources.scratch import materialize
 SLICE_BYTES = 1 << 20
 MAX_BROADCAST_ROWS = 500_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts. A run exceeds ``max_bytes`` by at most one text."""
@@ -37,11 +39,20 @@ def map_texts(
     text: ColumnOrName = "text",
     max_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """Apply a function of many whole texts, none of them null, to a column in bounded slices."""
+    """Apply a function of many whole texts, none of them null, to a column in bounded slices.
+
+    Unless the session sets the size of Arrow batches, it is lowered to a few slices. Every running
+    task holds several copies of a batch outside the heap, which adds up at Spark's 64 MB.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 4 * SLICE_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from (function(texts[rows]) for rows in slices(texts, max_bytes))
+        # The worker lives on and serves other stages.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(whole_text(text))
 
