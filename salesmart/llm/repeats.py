@@ -51,7 +51,8 @@ _PIECE = np.dtype(
 )
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _PIECES_AT_ONCE = 500_000
-_SHARD_BYTES = 1 << 20
+# Sorting takes some 130 bytes per byte, so by default only shards well above this size spill.
+_SHARD_BYTES = 768 << 10
 _HASHED_BYTES_AT_ONCE = 1 << 18
 
 
@@ -60,7 +61,7 @@ def remove_repeats(
     min_bytes: int = 100,
     *,
     max_anchor_pieces: int = 20_000,
-    sort_memory_bytes: int = 64 << 20,
+    sort_memory_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the ``removed`` spans and the ``kept`` bytes.
 
@@ -172,7 +173,7 @@ def _repeats(pieces: DataFrame, window: int, memory_bytes: int) -> DataFrame:
 
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(Spool(folder, memory_bytes)) as spool:
-            blocks = _by_slice(strings, batches, max(1, memory_bytes // (8 * window)), "bytes")
+            blocks = _by_slice(strings, batches, max(1, memory_bytes // (16 * window)), "bytes")
             for places in _gathered(_later_places(sort_suffixes(blocks, window, spool), window)):
                 yield _as_runs(places)
 
@@ -232,11 +233,11 @@ def _pieces(window: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 
 def _anchors(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all substrings of about a third of a window, and each window's leftmost least."""
+    """Hashes of all substrings of half a window's length, and each window's leftmost least."""
     hashes, length = mix(eight_bytes(data) + 1), 8
-    while 6 * length <= window:
-        hashes = hashes[:-length] * (0x9E3779B97F4A7C15 + length) + hashes[length:]
-        length *= 2
+    while (step := min(length, window // 2 - length)) > 0:
+        hashes = hashes[:-step] * (0x9E3779B97F4A7C15 + length) + hashes[step:]
+        length += step
     least, compared = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
     while step := min(compared, window - length + 1 - compared):
         least = np.minimum(least[:-step], least[step:])

@@ -3,6 +3,7 @@
 from collections import deque
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -40,7 +41,7 @@ class Spool:
 
     def block_length(self, dtype: np.dtype) -> int:
         """How many records to work on at a time."""
-        return max(1, self._memory_bytes // 16 // dtype.itemsize)
+        return max(1, self._memory_bytes // 32 // dtype.itemsize)
 
     def put(self, records: np.ndarray) -> Chunk:
         """Take over an array."""
@@ -78,7 +79,8 @@ class Spool:
             self._remove(path)
 
     def _spill(self) -> None:
-        self._system, folder = FileSystem.from_uri(self._folder)
+        address = quote(self._folder, safe=":/@").replace("s3a://", "s3://", 1)
+        self._system, folder = FileSystem.from_uri(address if ":/" in address else self._folder)
         path = f"{folder}/spill-{uuid4().hex}"
         with self._system.open_output_stream(path) as file:
             self._unread_chunks[path] = len(self._held)
@@ -109,15 +111,19 @@ class PriorityQueue:
         return bool(self._buckets)
 
     def push(self, records: np.ndarray) -> None:
-        """Add records, in their order."""
-        places = np.searchsorted(self._bounds, records["key"], "right") - 1
-        order = np.argsort(places.astype(np.min_scalar_type(len(self._bounds))), kind="stable")
+        """Take over records, in their order."""
+        if self._bounds[-1] - self._bounds[0] < len(self._bounds):
+            places = records["key"] - self._bounds[0]
+        else:
+            places = np.searchsorted(self._bounds, records["key"], "right") - 1
+        places = places.astype(np.min_scalar_type(len(self._bounds)))
+        order = np.argsort(places, kind="stable")
         places = places[order]
         firsts = np.flatnonzero(changes(places))
         lows, cuts = self._bounds[places[firsts]].tolist(), [*firsts.tolist(), len(order)]
         for low, start, end in zip(lows, cuts, cuts[1:]):
-            chunk = self._spool.put(records.take(order[start:end]))
-            self._buckets.setdefault(low, deque()).append(chunk)
+            part = records if len(lows) == 1 else records.take(order[start:end])
+            self._buckets.setdefault(low, deque()).append(self._spool.put(part))
 
     def pop(self) -> tuple[np.ndarray, int]:
         """A block of the least records, and the key below which the queue now holds none."""

@@ -224,7 +224,7 @@ def _sweep(
     each_key_apart = text.n_symbols <= 256
     queue = PriorityQueue(text.spool, range(least, end + 3) if each_key_apart else (least, end + 2))
     for tuples in seeds:
-        tuples["key"] = _keys(tuples, np.arange(len(tuples)), tuples["depth"], direction) + 1
+        tuples["key"] = _keys(tuples, tuples["depth"], direction) + 1
         queue.push(tuples)
 
     prefixes = _CommonPrefixes(text.n_symbols, max_common) if max_common else None
@@ -241,16 +241,20 @@ def _sweep(
         yield tuples
 
 
-def _keys(tuples: np.ndarray, rows: np.ndarray, depths: np.ndarray, direction: int) -> np.ndarray:
-    return tuples["segment"][rows, depths] * np.int64(2 * direction)
+def _keys(tuples: np.ndarray, depths: np.ndarray, direction: int) -> np.ndarray:
+    """The key of the symbol at some depth of each tuple's segment."""
+    segment_type, offset = tuples.dtype.fields["segment"]
+    size = segment_type.base.itemsize
+    segments = np.arange(offset // size, tuples.nbytes // size, tuples.itemsize // size)
+    return tuples.view(segment_type.base).take(segments + depths) * np.int64(2 * direction)
 
 
 def _inducers(tuples: np.ndarray, direction: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows that induce their predecessor, and its key."""
-    rows = np.flatnonzero(tuples["depth"] > 0)
-    keys = _keys(tuples, rows, tuples["depth"][rows] - 1, direction)
-    induces = np.flatnonzero(keys >= tuples["key"][rows])
-    return rows[induces], keys[induces]
+    depths = tuples["depth"] - 1
+    keys = _keys(tuples, depths, direction)
+    rows = np.flatnonzero((depths >= 0) & (keys >= tuples["key"]))
+    return rows, keys[rows]
 
 
 def _predecessors(tuples: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
