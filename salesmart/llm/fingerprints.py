@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName
 from salesmart.llm.arrays import eight_bytes, flatten, hash_spans, mix, owners, ranges, unflatten
-from salesmart.llm.frames import map_texts
+from salesmart.llm.frames import slices, whole_text
 
 _WINDOW = 7
 _LEAST_BLOCK_SIZE = 3
@@ -34,7 +34,12 @@ def fingerprint(text: ColumnOrName = "text") -> Column:
     Equal texts have equal fingerprints, and a null or empty text has ``3::``. A signature has
     at most 128 letters however long the text is, and every byte counts towards one of them.
     """
-    return map_texts(fingerprints_of, "string", text, max_bytes=1 << 18)
+
+    # Spark runs any number of plain batch functions, unlike iterating ones, in one Python worker.
+    def of_batch(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([fingerprints_of(texts[rows]) for rows in slices(texts, 1 << 18)])
+
+    return F.arrow_udf(of_batch, "string")(whole_text(text))
 
 
 def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
