@@ -157,8 +157,9 @@ def _unsettled(members: DataFrame) -> DataFrame:
 def _without_loners(members: DataFrame, candidates: DataFrame, rules: _Rules) -> DataFrame:
     """Thin out buckets with many probes, which a common passage causes, without losing a link.
 
-    A document can be linked to another group only if the threshold's share of its shingles occurs
-    in other groups. Counting those is linear work, where comparing a crowd would be quadratic.
+    Only those of a document's shingles that are *shared* with other groups can lie in a link's
+    intersection, and the union also holds the partner's unshared ones. Counting both is linear
+    work, and rules out single documents as well as whole families that fall just short of a link.
     """
     crowded = store(_block_counts(members, rules).where("probe_blocks > 2"))
     if crowded.isEmpty():
@@ -171,11 +172,24 @@ def _without_loners(members: DataFrame, candidates: DataFrame, rules: _Rules) ->
 
     spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS wide"))
     common = skew_join(shingles, spread.where("wide"), "shingle", "left_semi")
-    numerator, denominator = rules.threshold.as_integer_ratio()
-    counted = common.groupBy("doc_id", "n_shingles").count()
-    linkable = counted.where(F.col("count") * denominator >= F.col("n_shingles") * numerator)
+    shared = common.groupBy("doc_id").agg(row_count().alias("shared"))
+    linkable = _within_reach(skew_join(crowd.drop("is_probe"), shared, "doc_id"), rules)
     others = skew_join(members, crowded, "bucket", "left_anti")
-    return store(others.unionByName(with_keys_of(crowd, linkable, "doc_id")))
+    return store(others.unionByName(_unsettled(linkable)))
+
+
+def _within_reach(members: DataFrame, rules: _Rules) -> DataFrame:
+    """The members whose ``shared`` shingles would do for a link with the bucket's best partner."""
+    numerator, denominator = rules.threshold.as_integer_ratio()
+    size, shared = F.col("n_shingles"), F.col("shared")
+
+    def reaches_threshold(least_union: Column) -> Column:
+        return shared * denominator >= least_union * numerator
+
+    hopeful = store(members.where(reaches_threshold(size)))
+    fewest = hopeful.groupBy("bucket").agg(F.min(size - shared).alias("unshared"))
+    bounded = skew_join(hopeful, fewest, "bucket")
+    return bounded.where(reaches_threshold(size + F.col("unshared"))).drop("shared", "unshared")
 
 
 def _block_counts(members: DataFrame, rules: _Rules) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from salesmart.llm import near_duplicates
 from salesmart.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from salesmart.llm.queries import near_duplicate_groups
 from salesmart.llm.setsketch import JointEstimate, merge, sketch
@@ -91,3 +92,26 @@ def test_dropping_keeps_one_row_per_group_and_all_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(rows_of(kept.select("doc_id", "text")), [rows[0], *rows[3:]])
+
+
+@pytest.mark.parametrize(("own_words", "linked"), [(20, True), (21, False)])
+def test_two_families_are_compared_only_if_a_link_is_within_reach(
+    spark, monkeypatch, own_words, linked
+):
+    """With 20 words of their own, the last documents of the families have a similarity of 0.8."""
+    passage, texts = random_words(164, seed=40), []
+    for family in (41, 42):
+        words = passage + random_words(own_words, seed=family)
+        texts += [[*words, f"signature{n}"] for n in range(59)] + [words]
+
+    compared, find_links = [], near_duplicates._links
+
+    def counting(members, *arguments):
+        compared.append(members.select("doc_id").distinct().count())
+        return find_links(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    groups = group_near_duplicates(docs, block_shingles=4_000).groupBy("component_id").count()
+    assert dict(rows_of(groups)) == ({0: 120} if linked else {0: 60, 60: 60})
+    assert compared[-1] == (2 if linked else 0)
