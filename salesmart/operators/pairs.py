@@ -8,6 +8,8 @@ from salesmart.operators.groups import split_by_size
 from salesmart.operators.joins import skew_join, with_keys_of
 from salesmart.sources.scratch import materialize
 
+_ENDS = ("item_a", "item_b")
+
 
 def repeated_pairs(members: DataFrame, min_baskets: int = 2, tile_size: int = 256) -> DataFrame:
     """The pairs ``item_a < item_b`` in at least ``min_baskets`` baskets, with that exact count.
@@ -23,10 +25,55 @@ def repeated_pairs(members: DataFrame, min_baskets: int = 2, tile_size: int = 25
     settles that last one. The largest basket of all is thus emptied, and any other bulk order
     keeps only the items that also lie in a larger one.
     """
+    return _repeated(*_small_meetings(members, min_baskets, tile_size), min_baskets, tile_size)
+
+
+def connecting_pairs(members: DataFrame, min_baskets: int = 2, tile_size: int = 256) -> DataFrame:
+    """Pairs ``item_a < item_b`` that connect the same items as :func:`repeated_pairs` do.
+
+    Items that lie in the very same large baskets, and in enough of them, are all linked with each
+    other. Each is paired only with the smallest of them, which stands in for it from then on. A
+    bulk order that is placed twice thus costs one pair per item instead of the square.
+    """
+    meetings, bulk = _small_meetings(members, min_baskets, tile_size)
+    if bulk is None:
+        return _repeated(meetings, None, min_baskets, tile_size).drop("baskets")
+
+    stand_ins = materialize(_stand_ins(bulk, min_baskets))
+    pairs = _counted(meetings)
+    for end in _ENDS:
+        pairs = skew_join(pairs, stand_ins.withColumnRenamed("item", end), end, "left")
+        pairs = pairs.withColumn(end, F.coalesce("stand_in", end)).drop("stand_in")
+    # Pairs with the same stand-ins share the same large baskets, so the strongest speaks for all.
+    ordered = pairs.groupBy(F.least(*_ENDS).alias("item_a"), F.greatest(*_ENDS).alias("item_b"))
+    strongest = ordered.agg(F.max("baskets").alias("baskets"))
+
+    thinned = materialize(skew_join(bulk, stand_ins, "item", "left_anti"))
+    links = _repeated(strongest, thinned, min_baskets, tile_size).drop("baskets")
+    return links.unionByName(stand_ins.select("stand_in", "item").toDF(*_ENDS))
+
+
+def frequent_members(members: DataFrame, min_baskets: int) -> DataFrame:
+    """The stored ``basket`` and ``item`` rows of the items that lie in enough baskets."""
+    frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets)
+    return materialize(with_keys_of(members.select("basket", "item"), frequent, "item"))
+
+
+def _small_meetings(
+    members: DataFrame, min_baskets: int, tile_size: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The meetings of frequent items in small baskets, and the members of large ones, if any."""
     if min_baskets < 2:
         raise ValueError("min_baskets must be at least 2.")
     small, bulk = split_by_size(frequent_members(members, min_baskets), ["basket"], tile_size)
-    meetings = small.toDF("basket", "item_a").join(small.toDF("basket", "item_b"), "basket")
+    first, second = (small.withColumnRenamed("item", end) for end in _ENDS)
+    return first.join(second, "basket").select(*_ENDS, F.lit(1).alias("baskets")), bulk
+
+
+def _repeated(
+    meetings: DataFrame, bulk: DataFrame | None, min_baskets: int, tile_size: int
+) -> DataFrame:
+    """The pairs that have enough ``baskets`` in the meetings and the large baskets together."""
     if bulk is None:
         pairs = _counted(meetings)
     else:
@@ -39,15 +86,18 @@ def repeated_pairs(members: DataFrame, min_baskets: int = 2, tile_size: int = 25
     return pairs.where(F.col("baskets") >= min_baskets)
 
 
-def frequent_members(members: DataFrame, min_baskets: int) -> DataFrame:
-    """The stored ``basket`` and ``item`` rows of the items that lie in enough baskets."""
-    frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets)
-    return materialize(with_keys_of(members.select("basket", "item"), frequent, "item"))
+def _stand_ins(bulk: DataFrame, min_baskets: int) -> DataFrame:
+    """Each ``item`` with a smaller ``stand_in`` in the same baskets, judged by 128 bits of hash."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2)))
+    items = bulk.groupBy("item").agg(digest.alias("digest"), row_count().alias("baskets"))
+    frequent = items.where(F.col("baskets") >= min_baskets)
+    smallest = frequent.groupBy("digest").agg(F.min("item").alias("stand_in"))
+    alike = skew_join(frequent, smallest, "digest")
+    return alike.where("item != stand_in").select("item", "stand_in")
 
 
 def _counted(meetings: DataFrame) -> DataFrame:
-    ordered = meetings.where("item_a < item_b")
-    return ordered.groupBy("item_a", "item_b").agg(row_count().alias("baskets"))
+    return meetings.where("item_a < item_b").groupBy(*_ENDS).agg(F.sum("baskets").alias("baskets"))
 
 
 def _tiled_meetings(members: DataFrame, tile_size: int) -> DataFrame:
@@ -69,7 +119,7 @@ def _tiled_meetings(members: DataFrame, tile_size: int) -> DataFrame:
 
     # A broadcast would leave all tiles of a basket in the task that read it.
     matched = side("a", "b").join(side("b", "a").hint("merge"), ["basket", "tile_a", "tile_b"])
-    return matched.drop("tile_a", "tile_b")
+    return matched.select(*_ENDS, F.lit(1).alias("baskets"))
 
 
 def _with_withheld(pairs: DataFrame, withheld: DataFrame, bulk: DataFrame) -> DataFrame:

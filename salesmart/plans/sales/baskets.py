@@ -11,7 +11,7 @@ from salesmart.functions.text import UNKNOWN
 from salesmart.operators.components import connected_components
 from salesmart.operators.frames import overall
 from salesmart.operators.joins import skew_join
-from salesmart.operators.pairs import repeated_pairs
+from salesmart.operators.pairs import connecting_pairs, repeated_pairs
 from salesmart.plans.mart.dimensions import with_category
 from salesmart.sources.scratch import materialize
 from salesmart.sources.staging import Staging
@@ -56,7 +56,7 @@ def copurchase_groups(spark: SparkSession, data_dir: str, min_orders: int = 2) -
     smallest product id, and a product without links is a group of its own.
     """
     members = _basket_members(Staging(spark, data_dir))
-    linked = connected_components(repeated_pairs(members, min_orders).drop("baskets"))
+    linked = connected_components(connecting_pairs(members, min_orders))
     groups = linked.groupBy("component").agg(
         F.min("node").alias("group_id"), row_count().alias("group_size")
     )

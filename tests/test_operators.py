@@ -22,7 +22,7 @@ from salesmart.operators.ordered import (
     running_max,
     running_sum,
 )
-from salesmart.operators.pairs import frequent_members, repeated_pairs
+from salesmart.operators.pairs import connecting_pairs, frequent_members, repeated_pairs
 from salesmart.operators.percentiles import Percentile, exact_percentiles, median
 from salesmart.operators.salting import find_hot_keys, salted_join
 from salesmart.plans.mart.facts import build_fact
@@ -224,6 +224,27 @@ def test_a_basket_of_twenty_billion_pairs_is_counted_without_listing_them(spark)
     assert rows_of(pairs.groupBy(F.expr("item_b - item_a"), "baskets").count()) == [(1, 2, 100_000)]
 
 
+@pytest.mark.parametrize("min_baskets", [2, 3])
+def test_connecting_pairs_join_what_all_repeated_pairs_join(spark, min_baskets):
+    rng = random.Random(8)
+    bulk = [range(start, start + rng.randint(15, 45)) for start in range(0, 300, 14)]
+    small = [rng.sample(range(start, start + 12), 3) for start in rng.choices(range(330), k=60)]
+    baskets = [sorted(items) for items in bulk + small]
+    members = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    frame = spark.createDataFrame(members, "basket int, item int")
+
+    counts = Counter(pair for items in baskets for pair in combinations(items, 2))
+    linked = [pair for pair, count in counts.items() if count >= min_baskets]
+    found = rows_of(connecting_pairs(frame, min_baskets, tile_size=4))
+    assert sorted(map(sorted, components_of(found))) == sorted(map(sorted, components_of(linked)))
+    assert len(components_of(linked)) > 1 and len(found) < len(linked) / 2
+
+
+def test_a_bulk_order_placed_twice_is_connected_by_one_pair_per_item(spark):
+    twice = spark.range(400_000).selectExpr("id % 2 AS basket", "id DIV 2 AS item")
+    assert rows_of(connecting_pairs(twice).groupBy("item_a").count()) == [(0, 199_999)]
+
+
 def test_components_of_a_long_chain_a_hub_and_small_groups(spark):
     rng = random.Random(6)
     chain = [(n, n + 1) for n in range(1500)]
