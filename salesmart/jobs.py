@@ -3,9 +3,9 @@
 from salesmart.models import delivery, forecast, imputation, recommendations, review_risk, segments
 from salesmart.plans.changes import audit, history, restatement, upsert
 from salesmart.plans.customers import activity, growth, value
-from salesmart.plans.delivery import fulfilment, places, sellers, transit
+from salesmart.plans.delivery import fulfilment, places, sellers, track_record, transit
 from salesmart.plans.kpis import categories, charts, dashboard, retention, revenue
-from salesmart.plans.mart import dimensions, facts, layout, orders, sample, star
+from salesmart.plans.mart import dimensions, facts, layout, orders, sample, star, surrogate_keys
 from salesmart.plans.quality import anomalies, mart_tests, quarantine, reconciliation, repairs
 from salesmart.plans.sales import baskets, bridge, cube, payments, products
 from salesmart.plans.staging import load, review_files, typed
@@ -42,6 +42,7 @@ JOBS_BY_SUBJECT = {
         layout.fact_layout_write,
         layout.rollup_benchmark,
         sample.sample_mart,
+        surrogate_keys.surrogate_key_mart,
     ),
     "Data quality": (
         mart_tests.qa_report,
@@ -105,6 +106,7 @@ JOBS_BY_SUBJECT = {
         fulfilment.review_score_by_delay,
         sellers.seller_scorecard,
         sellers.seller_delay_effects,
+        track_record.seller_track_record,
     ),
     "Order changes": (
         upsert.orders_upsert,

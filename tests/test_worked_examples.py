@@ -247,3 +247,34 @@ def test_the_revenue_bridge_adds_up(report):
         order_items=[*earlier, *later, item("2016", "new", "99")],
     )
     assert bridge == [("unknown", 1300, 2000, 600, 700, 300, 4300)]
+
+
+@pytest.mark.parametrize("max_copied_answers", [1, 100])
+def test_a_track_record_holds_only_what_was_known_before_the_sale(report, max_copied_answers):
+    def sale(order_id, bought, delivered, promised=None):
+        return order(
+            order_id,
+            f"2018-01-{bought}",
+            order_delivered_customer_date=f"2018-01-{delivered}",
+            order_estimated_delivery_date=promised and f"2018-01-{promised}",
+        )
+
+    orders = [sale("a", 1, 3, 2), sale("b", 3, 4), sale("c", 3, 2, 9), sale("d", 8, 9, 9)]
+    answers = [("a", "1", 2), ("a", "1", 2), ("a", "4", 3), ("b", "n/a", 5), ("c", "5", 1)]
+    records = report(
+        "seller_track_record",
+        {"max_copied_answers": max_copied_answers},
+        orders=orders * 2,
+        order_items=[dict(order_id=name, seller_id="s") for name in "aabcd"],
+        order_reviews=[
+            dict(order_id=name, review_score=score, review_answer_timestamp=f"2018-01-{day}")
+            for name, score, day in answers
+        ],
+    )
+    expected = [
+        ("a", "s", datetime(2018, 1, 1), 0, 0, None, 0, None),
+        ("b", "s", datetime(2018, 1, 3), 1, 0, None, 2, 1.0),
+        ("c", "s", datetime(2018, 1, 3), 1, 0, None, 2, 1.0),
+        ("d", "s", datetime(2018, 1, 8), 3, 2, 1.0, 3, 2.0),
+    ]
+    assert_same_rows(records, expected)
