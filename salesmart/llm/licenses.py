@@ -2,8 +2,9 @@
 
 The words around each legal cue form a candidate block. It is compressed once on its own and once
 with each template as a raw Zstandard dictionary. A template that saves many bytes shares wording
-with the block, so the templates are ranked by their savings, and the winners are confirmed by
-listing exactly which words differ. Case, punctuation, comment marks and line breaks are ignored.
+with the block, so the templates are ranked by their savings and confirmed in that order, by listing
+exactly which words differ. One is passed over only if it cannot match or cannot beat a confirmed
+one. Case, punctuation, comment marks and line breaks are ignored.
 """
 
 import re
@@ -36,7 +37,6 @@ _DECISIVE = re.compile(_NAMES)
 # In a short notice or after "version", numbers are no bullets and small words carry the meaning.
 _DECISIVE_IN_BRIEF = re.compile(rf"{_NAMES}|v?\d[\d.]*|not?|never|all|rights|reserved|under")
 _SHORT_NOTICE_WORDS = 20
-_WINNERS = 6
 # Lower levels parse greedily, which can lose more bytes than a short notice saves.
 _COMPRESSION_LEVEL = 16
 # Zstandard seeks no match in the last bytes of its input, so blocks and templates end in filler.
@@ -152,18 +152,23 @@ class LicenseScanner:
         block = _joined(words)
         alone = self._no_template.compressed_size(block)
         savings = [(alone - template.compressed_size(block), template) for template in family]
-        winners = sorted(savings, key=lambda saving: -saving[0])[:_WINNERS]
-        compared = (self._confirm(template, words, saved) for saved, template in winners)
-        return min(
-            filter(None, compared),
-            key=lambda notice: ((notice.start - notice.end) * notice.similarity**3, notice.license),
-            default=None,
-        )
-
-    def _confirm(self, template: _Template, words: list[str], saved_bytes: int) -> Notice | None:
-        expected, present = template.words, set(words)
+        present, confirmed, best_weight = set(words), [], 0.0
+        # Close relatives of an unlisted wording may lead the ranking, so it is followed to its end.
+        for saved, template in sorted(savings, key=lambda saving: -saving[0]):
+            shared = sum(word in present for word in template.words)
+            if not shared or _most_weight(len(template.words), shared) < best_weight:
+                continue
+            if notice := self._confirm(template, words, shared, saved):
+                confirmed.append(notice)
+                best_weight = max(best_weight, _weight(notice))
+        return min(confirmed, key=lambda notice: (-_weight(notice), notice.license), default=None)
+
+    def _confirm(
+        self, template: _Template, words: list[str], shared: int, saved_bytes: int
+    ) -> Notice | None:
+        expected = template.words
         slack = int(len(expected) * (1 / self._min_similarity - 1) * 2)
-        if sum(word not in present for word in expected) > slack:
+        if len(expected) - shared > slack:
             return None
 
         # The longest common run places the template in the block, and the rest is aligned there.
@@ -191,6 +196,16 @@ class LicenseScanner:
         return Notice(template.license, *span, saved_bytes, similarity, differences)
 
 
+def _weight(notice: Notice) -> float:
+    return (notice.end - notice.start) * notice.similarity**3
+
+
+def _most_weight(n_words: int, shared: int) -> float:
+    """The highest weight that a template can reach if only ``shared`` of its words are present."""
+    span = max(shared, n_words / 2)
+    return span * (2 * shared / (n_words + span)) ** 3
+
+
 def _spelled(word: str) -> str:
     return word.lower().replace("licenc", "licens")
 

@@ -54,6 +54,23 @@ def test_notices_that_follow_each_other_are_all_found():
         assert [notice.license for notice in SCANNER.scan(text)] == names * 2
 
 
+# The credit line and the prose are made up for the test.
+UNLISTED = "Photo licensed under a Creative Commons Attribution 2.0 License."
+NONSENSE = "die den in. Achsch der chungen der ungte, einverbeheit die, einberung"
+
+
+@pytest.mark.parametrize(
+    ("text", "name"),
+    [
+        (f"{UNLISTED} Code released under the MIT License.", "MIT"),
+        (f"{UNLISTED} All rights reserved.", "LicenseRef-All-Rights-Reserved"),
+        (f"{NONSENSE}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ],
+)
+def test_a_notice_is_found_however_many_templates_compress_better(text, name):
+    assert [(notice.license, notice.similarity) for notice in SCANNER.scan(text)] == [(name, 1)]
+
+
 def test_a_template_that_no_cue_leads_to_is_refused():
     with pytest.raises(ValueError, match="Own"):
         LicenseScanner({"Own": ["Do as you like."]})
