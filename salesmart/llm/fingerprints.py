@@ -3,7 +3,7 @@
 A rolling hash of the last seven bytes decides where pieces end, so an edit moves only the
 boundaries near it. Each piece gives one letter of a signature. A fingerprint reads
 ``block size:signature:signature at twice the block size``, where the block size is the mean
-length of a piece and follows from the text's length.
+length of a piece. It follows from the text's length, and is doubled until both signatures fit.
 """
 
 import string
@@ -24,6 +24,7 @@ _TARGET_LETTERS = 64
 _MOST_LETTERS = 128
 _LONGEST_PIECE = 4
 _LONGEST_REPEAT = 3
+_LONGEST_CYCLE = 8
 _COMMON_RUN = 4
 _BASE64 = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 
@@ -32,7 +33,7 @@ def fingerprint(text: ColumnOrName = "text") -> Column:
     """The fingerprint of a whole text's UTF-8 bytes.
 
     Equal texts have equal fingerprints, and a null or empty text has ``3::``. A signature has
-    at most 128 letters however long the text is, and every byte counts towards one of them.
+    at most 128 letters however long the text is, and they span the whole text.
     """
 
     # Spark runs any number of plain batch functions, unlike iterating ones, in one Python worker.
@@ -52,22 +53,27 @@ def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.arrow_udf(compare_all, "double")(left, right)
 
 
-def fingerprints_of(texts: pa.Array) -> pa.Array:
-    """The fingerprint of each text."""
+def fingerprints_of(texts: pa.Array, further_doublings: int = 0) -> pa.Array:
+    """The fingerprint of each text. Those with too many letters are cut again, more coarsely."""
     data, offsets = flatten(texts)
     lengths = np.diff(offsets)
     doublings = np.ceil(np.log2(np.maximum(lengths / (_LEAST_BLOCK_SIZE * _TARGET_LETTERS), 1)))
-    block_sizes = np.uint64(_LEAST_BLOCK_SIZE) << doublings.astype(np.uint64)
+    block_sizes = np.uint64(_LEAST_BLOCK_SIZE << further_doublings) << doublings.astype(np.uint64)
 
     rolling = _rolling_hashes(data, offsets)
     trigger = np.repeat(np.iinfo(np.uint64).max // block_sizes, lengths)
     fine = np.flatnonzero(rolling < trigger)
     coarse = fine[rolling[fine] < trigger[fine] // 2]
-    signatures = (
+    signatures = [
         _signatures(data, offsets, _piece_bounds(offsets, last_bytes + 1, factor * block_sizes))
         for factor, last_bytes in ((1, fine), (2, coarse))
-    )
-    return pc.binary_join_element_wise(pa.array(block_sizes).cast(pa.string()), *signatures, ":")
+    ]
+    digests = pc.binary_join_element_wise(pa.array(block_sizes).cast(pa.string()), *signatures, ":")
+    too_long = pc.greater(pc.max_element_wise(*map(pc.binary_length, signatures)), _MOST_LETTERS)
+    if not too_long.true_count:
+        return digests
+    coarser = fingerprints_of(texts.filter(too_long), further_doublings + 1)
+    return pc.replace_with_mask(digests, too_long, coarser)
 
 
 def compare(left: str, right: str) -> float:
@@ -115,16 +121,19 @@ def _piece_bounds(offsets: np.ndarray, cuts: np.ndarray, block_sizes: np.ndarray
 
 
 def _signatures(data: np.ndarray, offsets: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """One letter per piece, but the tail of a run of equal pieces or of too many shares one."""
+    """One letter per piece, but the tail of a run of one piece or one short cycle shares one."""
     hashes = hash_spans(data, bounds[:-1], bounds[1:])
     piece_offsets = np.searchsorted(bounds, offsets)
-    first_piece = piece_offsets[owners(piece_offsets)]
-
-    has_letter = np.arange(len(hashes)) - first_piece < _LONGEST_REPEAT
-    for back in range(1, _LONGEST_REPEAT + 1):
-        has_letter[back:] |= hashes[back:] != hashes[:-back]
-    so_far = np.cumsum(has_letter)
-    lettered = np.flatnonzero(has_letter & (so_far - so_far[first_piece] < _MOST_LETTERS))
+    pieces = np.arange(len(hashes))
+    place_in_text = pieces - piece_offsets[owners(piece_offsets)]
+
+    has_letter = np.ones(len(hashes), bool)
+    for cycle in range(1, _LONGEST_CYCLE + 1):
+        differs = place_in_text < cycle
+        differs[cycle:] |= hashes[cycle:] != hashes[:-cycle]
+        repeated = pieces - np.maximum.accumulate(pieces * differs)
+        has_letter &= repeated <= (_LONGEST_REPEAT - 1) * cycle
+    lettered = np.flatnonzero(has_letter)
 
     letters = np.frombuffer(_BASE64.encode(), np.uint8)[np.add.reduceat(hashes, lettered) >> 58]
     return unflatten(letters, np.searchsorted(lettered, piece_offsets)).cast(pa.string())

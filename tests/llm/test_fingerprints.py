@@ -4,6 +4,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -52,6 +53,23 @@ def test_likeness_survives_insertions_and_a_change_of_block_size():
     assert compare(of(text), of(text[:1000])) == 0
 
 
+@pytest.mark.parametrize(
+    ("line", "seed", "block_size"),
+    [("{words}\n", 27, "96"), ("{words} {number}\n", 79, "192")],
+    ids=["cycle", "numbered"],
+)
+def test_the_letters_reach_past_a_start_with_very_many_pieces(line, seed, block_size):
+    words = " ".join(random_words(4, seed))
+    start = "".join(line.format(words=words, number=number) for number in range(110))
+    text, other = (start + " ".join(random_words(250, ending)) for ending in (1, 2))
+    assert compare(of(text), of(other)) < 0.8 < compare(of(text), of("Inserted. " + text))
+
+    size, *signatures = of(text).split(":")
+    assert size == block_size and max(map(len, signatures)) <= 128
+    texts = ["short", text, None, other, words]
+    assert fingerprints_of(pa.array(texts)).to_pylist() == list(map(of, texts))
+
+
 def test_edited_sample_documents_are_nearer_than_other_ones():
     texts = [row["text"] for row in sample_rows("documents") if len(row["text"]) > 40]
     edited, unrelated = [], []
