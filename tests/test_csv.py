@@ -89,6 +89,20 @@ def test_an_oversized_record_is_not_gathered(spark, tmp_path, split_size):
         load(spark, tmp_path, "ab", split_size, max_record_bytes=5000)
 
 
+def test_sql_functions_split_even_a_very_long_record(spark, tmp_path):
+    message = 'a "b",\n' * 200_000
+    (tmp_path / "x.csv").write_text('a,b\na,b\n1,"' + message.replace('"', '""') + '"\n')
+    rows = CsvExport(spark, str(tmp_path), "ab").load(lambda rows: rows, expect_line_breaks=True)
+    assert_same_rows(rows_of(rows), [("a", "b"), ("1", message)])
+    assert "regexp_extract_all" in final_plan(rows)
+
+
+def test_a_malformed_record_fails_a_load_that_reads_no_column(spark, tmp_path):
+    (tmp_path / "x.csv").write_text("a,b\n1,2\n3\n")
+    with pytest.raises(ExportError, match=r"^A record does not have 2 .*/x\.csv$"):
+        load(spark, tmp_path, "ab", action=lambda rows: rows.count())
+
+
 def test_a_compressed_export_is_read(spark, tmp_path):
     (tmp_path / "x.csv.gz").write_bytes(gzip.compress(b'a,b\n"",2\n'))
     assert load(spark, tmp_path / "x.csv.gz", "a") == [(None, "2")]
