@@ -18,7 +18,7 @@ from salesmart.llm.licenses import scan_licenses
 from salesmart.llm.near_duplicates import group_near_duplicates
 from salesmart.llm.quality import score_quality
 from salesmart.llm.repeats import remove_repeats
-from salesmart.llm.secret_scan import SHAPES, find_secrets
+from salesmart.llm.secret_scan import KINDS, SHAPES, find_secrets
 
 _DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -79,13 +79,25 @@ def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the shaped."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the shaped.
+
+    The span of a shaped secret is its pattern's whole match, so an ``assign`` starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def whole_match(secret: Column) -> Column:
+        return F.struct(
+            (secret["start"] - secret["lead"]).alias("start"),
+            F.array_position(F.lit(list(KINDS)), secret["kind"]).alias("rank"),
+            secret["end"].alias("end"),
+            secret["kind"].alias("kind"),
+        )
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        matches = F.sort_array(F.transform(secrets, whole_match))
+        spans = F.transform(matches, lambda m: F.concat_ws(":", m["kind"], m["start"], m["end"]))
         return F.array_join(spans, ",")
 
     return find_secrets(read_table(spark, data_dir)).select(

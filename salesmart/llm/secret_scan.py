@@ -93,17 +93,23 @@ _LINE_END = re.compile(r"[ \t]*(?:[\r\n#;<]|\Z)")
 
 
 class Secret(NamedTuple):
-    """A span of a text in code points, end exclusive, and the name that it is assigned to."""
+    """A span of a text in code points, end exclusive, and the name that it is assigned to.
+
+    ``lead`` counts the code points that a pattern matched before the secret, as in ``token = "``.
+    """
 
     kind: str
     start: int
     end: int
     score: float = 1.0
     target: str | None = None
+    lead: int = 0
 
 
-_SPANS = "array<struct<kind: string, start: long, end: long, score: double, target: string>>"
-_SPAN_FIELDS = (pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.string())
+_SPANS = (
+    "array<struct<kind: string, start: long, end: long, score: double, target: string, lead: long>>"
+)
+_SPAN_FIELDS = (pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.string(), pa.int64())
 
 
 def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -138,7 +144,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", min_score: float = 0
 def scan(text: str, min_score: float = 0.5) -> list[Secret]:
     """The secrets of one text."""
     found = [
-        Secret(kind, *match.span(match.re.groups))
+        Secret(kind, *match.span(match.re.groups), lead=len(match[0]) - len(match[match.re.groups]))
         for kind, (pattern, least_length) in SHAPES.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[match.re.groups]) >= least_length

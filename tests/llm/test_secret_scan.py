@@ -16,7 +16,7 @@ VALUE = "n0t!Re@l#9"
 FRAGMENTS = [*"\"'=: \néf-", "Token", "api_key", "ſecret", "AKIA", "X1" * 4, "0a" * 6, "passwd="]
 
 
-def shapes_by_definition(text: str) -> list[tuple]:
+def shapes_by_definition(text: str, group: int = 1) -> list[tuple]:
     names = "(?ai:password|passwd|secret|token|api_?key)"
     rules = [
         ("assign", names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
@@ -24,7 +24,7 @@ def shapes_by_definition(text: str) -> list[tuple]:
         ("hex", "([0-9a-f]+)", 24),
     ]
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, pattern, least in rules
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -112,9 +112,28 @@ def test_odd_rows_are_scanned_and_redacted(spark):
 def test_sample_findings_follow_the_patterns(spark):
     expected = []
     for row in sample_rows("documents", "sf0.01"):
-        spans = shapes_by_definition(row["text"])
+        spans = shapes_by_definition(row["text"], group=0)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = map(listed.count, ("assign", "access", "hex"))
         digest = hashlib.sha256(listed.encode()).hexdigest()
         expected.append((row["doc_id"], *counts, digest, listed))
     assert_same_rows(rows_of(secret_findings(spark, sample_data("sf0.01"))), expected)
+
+
+def test_findings_list_whole_matches_by_their_start(spark, tmp_path):
+    access = "AKIA" + "X1" * 8
+    cases = [
+        ('🙂 Api_Key": "abc123"', (1, 0, 0), "assign:2:19", ""),
+        (f"token={'0a' * 12}", (1, 0, 1), "assign:0:30,hex:6:30", ""),
+        (f"{access}TOKEN={access}", (1, 2, 0), "access:0:25,assign:20:46,access:26:46", ""),
+        (f'secret=abc123 pwd="{VALUE}"', (1, 0, 0), "assign:0:13", ",literal:19:29"),
+        ("token=a", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    docs = documents(spark, [(n, case[0]) for n, case in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (n, *counts, hashlib.sha256(base.encode()).hexdigest(), base + added)
+        for n, (_, counts, base, added) in enumerate(cases)
+    ]
+    assert_same_rows(rows_of(secret_findings(spark, str(tmp_path))), expected)
