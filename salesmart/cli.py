@@ -97,6 +97,7 @@ def _job_parameters(job: Callable, given: dict[str, str]) -> dict[str, object]:
         name: str if parameter.default is None else _PARSERS[type(parameter.default)]
         for name, parameter in inspect.signature(job).parameters.items()
         if parameter.default is None or type(parameter.default) in _PARSERS
+        if parameter.annotation != DataFrame | None
     }
     try:
         return {name: parsers[name](text) for name, text in given.items()}

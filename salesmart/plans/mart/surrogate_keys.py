@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import or_zero
+from salesmart.functions.ids import pack_ids, unpack_ids
 from salesmart.operators.frames import literal_rows, stack
-from salesmart.operators.joins import skew_join
 from salesmart.operators.ordered import OrderedGroups, running_sum
+from salesmart.operators.sliced_lookup import KEEP_SLICES, sliced_lookup
 from salesmart.plans.mart.dimensions import build_dim_customer, build_dim_product, build_dim_seller
 from salesmart.plans.mart.facts import FACT, stored_fact
+from salesmart.session import session_settings
+from salesmart.sources.scratch import SLICE, materialize
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
 
@@ -42,21 +45,27 @@ class KeyedMart:
     def load(self, number: int, fact: DataFrame, records: Mapping[str, DataFrame]) -> None:
         """Add the new members of a load, update the known ones, and replace the fact.
 
-        ``fact`` is read several times, so pass a stored table. Records that share an id must be
-        identical. For a late export pass no rows: members stay, with their last attributes.
+        Pass ``fact`` as a stored table; unless it was stored in slices, it is copied into them.
+        Records that share an id must be identical. For a late export pass no rows: members stay,
+        with their last attributes.
 
         The dimensions are stored first, so the fact never holds a key that they lack, and a load
         that stopped or finished can be repeated. Loads must not run at the same time.
         """
+        if SLICE not in fact.columns:
+            fact = materialize(fact, sliced_rows=fact.count())
+        keys = {}
         for name in _DIMENSIONS:
             table, natural_id, key = f"{KEYED_LAYER}.dim_{name}", f"{name}_id", f"{name}_key"
             known = self._known_members(table, key, records[name], number)
             seen = stack(frame.select(natural_id) for frame in (records[name], fact))
             members = stack([known, _new_members(known, seen, key, number)])
             stored = self.warehouse.write(table, _described(members, records[name], natural_id))
-            keyed = skew_join(fact, stored.select(natural_id, key), natural_id, "left")
-            fact = keyed.select(*fact.columns, or_zero(key).alias(key))
-        self.warehouse.write(f"{KEYED_LAYER}.{FACT}", fact)
+            keys[natural_id] = stored.select(natural_id, key)
+        filled = {f"{name}_key": or_zero(f"{name}_key") for name in _DIMENSIONS}
+        with session_settings(fact.sparkSession, KEEP_SLICES):
+            keyed = sliced_lookup(fact, **keys).withColumns(filled)
+            self.warehouse.write(f"{KEYED_LAYER}.{FACT}", keyed)
 
     def members(self) -> DataFrame:
         """Every stored member, with the number of stored fact rows that bear its key."""
@@ -64,7 +73,8 @@ class KeyedMart:
 
         def of_dimension(name: str) -> DataFrame:
             key, members = f"{name}_key", self.warehouse.read(f"{KEYED_LAYER}.dim_{name}")
-            return members.join(fact.groupBy(key).count(), key, "left").select(
+            counted = pack_ids(members).join(fact.groupBy(key).count(), key, "left")
+            return unpack_ids(counted, members).select(
                 F.lit(name).alias("dimension"),
                 F.col(f"{name}_id").alias("natural_id"),
                 F.col(key).alias("member_key"),
@@ -86,9 +96,9 @@ class KeyedMart:
 def _new_members(known: DataFrame, seen: DataFrame, key: str, number: int) -> DataFrame:
     """A placeholder for each id that is seen for the first time, numbered on from the last key."""
     (last_key,) = known.agg(F.max(key)).first()
-    new_ids = seen.dropna().distinct().join(known, seen.columns, "left_anti")
-    ranked = OrderedGroups.of(new_ids, [], seen.columns).with_columns(rank=running_sum(F.lit(1)))
-    return ranked.rows.select(
+    new_ids = pack_ids(seen.dropna()).distinct().join(pack_ids(known), seen.columns, "left_anti")
+    ordered = OrderedGroups.all_sliced(unpack_ids(new_ids, seen), [], seen.columns)
+    return ordered.with_columns(rank=running_sum(F.lit(1))).rows.select(
         *seen.columns,
         (F.col("rank") + last_key).alias(key),
         F.lit(number).alias("first_load"),
@@ -99,15 +109,20 @@ def _new_members(known: DataFrame, seen: DataFrame, key: str, number: int) -> Da
 def _described(members: DataFrame, records: DataFrame, natural_id: str) -> DataFrame:
     """The members, with the attributes of their record where there is one."""
     attributes = [name for name in records.columns if name != natural_id]
-    arrived = records.distinct().select(natural_id, F.struct(*attributes).alias("record"))
+    # Unlike distinct, grouping leaves the records partitioned as the join needs them.
+    without_copies = F.collect_set(F.struct(*attributes)).alias("record")
+    arrived = pack_ids(records).groupBy(natural_id).agg(without_copies)
     record = F.col("record")
     latest = F.coalesce(record, F.struct(*attributes))
-    return (
-        members.join(arrived, natural_id, "left")
+    described = (
+        pack_ids(members)
+        .join(arrived, natural_id, "left")
+        .withColumn("record", F.explode_outer(record))
         .withColumn("is_placeholder", F.col("is_placeholder") & record.isNull())
         .withColumns({name: latest[name] for name in attributes})
         .drop("record")
     )
+    return unpack_ids(described, members)
 
 
 def surrogate_key_mart(
@@ -119,5 +134,5 @@ def surrogate_key_mart(
     ``first_load`` of the members that this one adds.
     """
     staging, mart = Staging(spark, data_dir), KeyedMart(Warehouse.at(spark, out_dir))
-    mart.load(load_number, stored_fact(staging), staged_records(staging))
+    mart.load(load_number, stored_fact(staging, sliced=True), staged_records(staging))
     return mart.members()

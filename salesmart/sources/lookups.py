@@ -3,13 +3,18 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from salesmart.operators.joins import with_keys_of
+from salesmart.operators.screening import has_few_keys, screen
 from salesmart.sources import tables
 from salesmart.sources.batch_tables import KeyedLog, bucket_rows
 from salesmart.sources.staging import Staging
 
 # A batch with this share of a table's rows, such as a first load, needs most of the table anyway.
 _LARGE_BATCH_SHARE = 0.1
+# With this many keys for each bucket, a batch would read 95% of the buckets.
+_MANY_KEYS_PER_BUCKET = 3
 
 
 class StagedLookups:
@@ -25,10 +30,16 @@ class StagedLookups:
     def matching(self, name: str, key: str, batch: DataFrame) -> DataFrame:
         """At least those typed rows of an export whose key occurs in a stored batch."""
         spark, about_rows = self._staging.spark, self._staging.row_count(name)
-        if about_rows <= bucket_rows(spark) or batch.count() >= _LARGE_BATCH_SHARE * about_rows:
-            return self._staging.typed(name)
+        typed, n_buckets = self._staging.typed(name), about_rows / bucket_rows(spark)
+        if n_buckets <= 1:
+            return typed
+        n_rows, n_keys = batch.agg(F.count("*"), F.approx_count_distinct(key)).first()
+        if n_rows >= _LARGE_BATCH_SHARE * about_rows or n_keys >= _MANY_KEYS_PER_BUCKET * n_buckets:
+            if has_few_keys(batch):
+                return with_keys_of(typed, batch, key, null_safe=True)
+            return screen(typed, batch, [key])[0]
         copy = KeyedLog(spark, self._path(f"{name}_by_{key}", name), [key])
-        copy.load(self._staging.typed(name), about_rows)
+        copy.load(typed, about_rows)
         return copy.before(0, keys_of=batch)
 
     def derived(self, name: str, source: str, build: Callable[[Staging], DataFrame]) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.definitions import self_contained, sql_definition
 from salesmart.operators.groups import MAX_GROUP_ROWS
@@ -110,6 +111,21 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     assert_same_rows(*((row.values() for row in table.to_pylist()) for table in (actual, expected)))
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action and return the bytes of the shuffle files that it leaves behind."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(str(folder)).rglob("shuffle_*.data")}
+
+    before, n_bytes = shuffle_files(), 0
+    action()
+    for file in shuffle_files() - before:
+        with suppress(FileNotFoundError):
+            n_bytes += file.stat().st_size
+    return n_bytes
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a frame and return the physical plan that adaptive execution settled on."""
     frame.collect()

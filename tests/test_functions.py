@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.functions import dates, geo, money, text
+from salesmart.functions import dates, geo, ids, money, text
 from tests.support import rows_of
 
 
@@ -98,3 +98,13 @@ def test_distances_on_the_sphere(spark):
     }
     schema = "a struct<lat: double, lng: double>, b struct<lat: double, lng: double>"
     assert evaluate(spark, geo.distance_km("a", "b"), schema, expected) == expected
+
+
+def test_packed_ids_stay_distinct_and_come_back_unchanged(spark):
+    near_hex = ["6A" * 16, "6a" * 16 + "\n", " " + "6a" * 16, "6a" * 15, "6g" * 16]
+    texts = ["6a" * 16, *near_hex, "j" * 16, " " + "j" * 15, "j" * 15, "é" * 8, "\0", "", None]
+    frame = spark.createDataFrame(list(enumerate(texts)), "row_id int, order_id string")
+    packed = ids.pack_ids(frame)
+    assert packed.first() == (0, b"j" * 16)
+    assert packed.select("order_id").distinct().count() == len(texts)
+    assert rows_of(ids.unpack_ids(packed, frame)) == list(enumerate(texts))

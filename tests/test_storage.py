@@ -12,7 +12,7 @@ from salesmart.sources import files, tables
 from salesmart.sources.batch_tables import BUCKET_ROWS, BatchLog, KeyedLog, KeyedTable
 from salesmart.sources.scratch import materialize, scratch_scope, shared_folder
 from salesmart.sources.warehouse import MissingTableError, TableWriteError, Warehouse
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, shuffled_bytes
 
 
 def frame(spark, *rows):
@@ -148,6 +148,25 @@ def test_folding_rewrites_only_the_buckets_that_changed(spark, tmp_path):
     assert table.read().count() == 999
 
 
+def test_reading_shuffles_only_the_rows_that_may_have_changed(spark, tmp_path, as_if_large):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.load(spark.range(20_000).selectExpr("md5(string(nullif(id, 0))) AS key", "0 AS n"))
+    table.replace(0, spark.range(100).selectExpr("md5(string(nullif(id, 0))) AS key", "1 AS n"))
+    counts = table.read().groupBy("n").count()
+    assert shuffled_bytes(spark, counts.collect) < 20_000 * 32 / 10
+    assert_same_rows(rows_of(counts), [(0, 19_900), (1, 100)])
+
+
+def test_tables_are_stored_in_zstd_unless_the_session_names_a_codec(spark):
+    def codec():
+        (file,) = Warehouse.at(spark).write("mart.one", spark.range(0, 1, 1, 1)).inputFiles()
+        return pq.read_metadata(urlparse(file).path).row_group(0).column(0).compression
+
+    assert codec() == "ZSTD"
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert codec() == "SNAPPY"
+
+
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     outside = stored_file(materialize(spark.range(3)))
     with scratch_scope(spark):

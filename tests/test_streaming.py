@@ -196,3 +196,15 @@ def test_a_small_batch_reads_one_bucket_of_a_static_table_until_that_is_replaced
         assert rows == [("7", "created")] and spark.read.parquet(bucket).count() < 150
         assert lookup(None) == (rows, [bucket])
         assert lookup("delivered")[0] == [("7", "delivered")]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_no_copy_is_made_for_a_batch_that_would_read_all_of_it(spark, tmp_path, broadcast_limit):
+    data = write_raw(tmp_path, orders=[{"order_id": str(n)} for n in range(1000)])
+    static = StagedLookups(Staging(spark, data), str(tmp_path / "lookups"))
+    batch = spark.range(50).selectExpr("string(id) AS order_id")
+    settings = {BUCKET_ROWS: "100", "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with session_settings(spark, settings):
+        found = rows_of(static.matching("orders", "order_id", batch).select("order_id"))
+    assert sorted(found) == sorted(rows_of(batch))
+    assert not (tmp_path / "lookups").exists()

@@ -1,8 +1,8 @@
 """Integer keys across loads that bring late, changed and vanished records."""
 
-from salesmart.plans.mart.surrogate_keys import surrogate_key_mart
+from salesmart.plans.mart.surrogate_keys import KeyedMart, surrogate_key_mart
 from salesmart.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, rows_of, write_raw
+from tests.support import assert_same_rows, rows_of, shuffled_bytes, write_raw
 
 
 def test_keys_last_and_a_late_record_fills_its_placeholder(spark, tmp_path):
@@ -32,3 +32,15 @@ def test_keys_last_and_a_late_record_fills_its_placeholder(spark, tmp_path):
 def test_empty_tables_give_only_the_members_of_the_null_id(spark, empty_data):
     expected = [(name, None, 0, 1, True, 0) for name in ("customer", "product", "seller")]
     assert_same_rows(rows_of(surrogate_key_mart(spark, empty_data)), expected)
+
+
+def test_keys_are_attached_without_shuffling_the_fact(spark, as_if_large):
+    names = ("customer", "product", "seller")
+    ids = [f"md5(string(id % 50)) AS {name}_id" for name in names]
+    fact = spark.range(40_000).selectExpr("sha2(string(id), 256) AS payload", *ids)
+    records = {name: spark.range(50).selectExpr(column, "id") for name, column in zip(names, ids)}
+    mart = KeyedMart(Warehouse.at(spark))
+
+    assert shuffled_bytes(spark, lambda: mart.load(1, fact, records)) < 40_000 * 64 / 4
+    sizes = mart.members().where("member_key > 0").select("fact_rows")
+    assert rows_of(sizes) == [(800,)] * 150
