@@ -29,7 +29,7 @@ from salesmart.plans.mart.facts import build_fact
 from salesmart.session import session_settings
 from salesmart.sources.staging import Staging
 from tests.brute_force import components_of, ridge_effects
-from tests.support import assert_same_rows, final_plan, rows_of, write_raw
+from tests.support import assert_same_rows, final_plan, rows_of, shuffled_bytes, write_raw
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -312,3 +312,12 @@ def test_data_tests_count_list_and_flag_the_same_failures(spark):
         9.0: "known,unique",
         0.0: "known",
     }
+
+
+def test_key_tests_shuffle_fewer_bytes_than_their_ids_have(spark):
+    frame = spark.range(40_000).selectExpr("md5(string(id % 39990)) AS order_id")
+    known = spark.range(5, 40_000).selectExpr("md5(string(id))")
+    tests = [checks.UniqueKey("once", ("order_id",)), checks.ForeignKey("known", "order_id", known)]
+    counts = checks.count_failures(frame, tests)
+    assert shuffled_bytes(spark, counts.collect) < 3 * 40_000 * 32
+    assert dict(rows_of(counts)) == {"once": 10, "known": 10}
